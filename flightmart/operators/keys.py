@@ -39,5 +39,5 @@ def with_dense_keys(df: DataFrame, key: str, after: int = 0, key_type: str = "bi
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum("_fm_n").over(before), F.lit(0)).alias("_fm_off"))
     keyed = tagged.join(F.broadcast(offsets), part == F.col(_PART))
-    value: Column = (F.lit(after) + F.col("_fm_off") + F.bitwise_and(F.col(_ROW), F.lit(_LOW_BITS)) + 1)
+    value: Column = (F.lit(after) + F.col("_fm_off") + F.col(_ROW).bitwiseAND(F.lit(_LOW_BITS)) + 1)
     return keyed.withColumn(key, value.cast(key_type)).drop(_ROW, _PART, "_fm_off")

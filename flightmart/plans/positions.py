@@ -267,3 +267,23 @@ SELECT response_id, ingested_at, body_time,
        CAST(trunc(epoch_us(ingested_at) / 1000000.0 - epoch_us(body_time) / 1000000.0) AS BIGINT) AS skew_seconds
 FROM t WHERE body_time IS NOT NULL
 """
+
+# Reference SQL (DuckDB): calendar rows of snapshot dates, seeded or built from the first snapshot time.
+RESOLVE_DATE_KEYS_SQL = """
+WITH d AS (
+  SELECT CAST(ingested_at AS DATE) AS full_date, min(ingested_at) AS t FROM state_snapshots
+  WHERE http_status = 200 GROUP BY CAST(ingested_at AS DATE)
+), k AS (
+  SELECT *, NOT (full_date BETWEEN DATE '2026-01-01' AND DATE '2030-12-31') AS is_new FROM d
+)
+SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_key, full_date, is_new,
+  CAST(year(full_date) AS INTEGER) AS year, CAST(quarter(full_date) AS INTEGER) AS quarter,
+  CAST(month(full_date) AS INTEGER) AS month, strftime(full_date, '%B') AS month_name,
+  CASE WHEN is_new THEN CAST(week(t) AS INTEGER) END AS week, CAST(day(full_date) AS INTEGER) AS day,
+  CAST(isodow(full_date) AS INTEGER) AS weekday_number,
+  CASE WHEN is_new THEN strftime(t, '%A') END AS weekday_name,
+  CASE WHEN is_new THEN CAST(hour(t) AS INTEGER) END AS hour,
+  CASE WHEN is_new THEN CAST(minute(t) AS INTEGER) END AS minute,
+  isodow(full_date) IN (6, 7) AS is_weekend
+FROM k
+"""

@@ -128,6 +128,33 @@ TABLES: dict[str, T.StructType] = {
         "flight_date date, distance_km double, flight_duration_min int, "
         "estimated_co2_kg decimal(10,2), predicted_delay_min int, prediction_probability decimal(5,2), "
         "prediction_model string, prediction_timestamp timestamp_ntz, snapshot_time timestamp_ntz"),
+    # Payloads that could not be loaded, with the reason.
+    "feed_rejects": _table("feed string, response_id bigint, http_status int, reason string, body string"),
+    # One metrics row per load: rows offered, stored, ignored as present, rejected as faults.
+    "load_metrics": _table(
+        "load string, segment string, offered bigint, inserted bigint, ignored bigint, rejected bigint, "
+        "recorded_at timestamp_ntz"),
+    # Which landed flight responses went into which staging segment.
+    "staged_responses": _table("response_id bigint, segment string"),
+    # High-water marks of incremental loads, e.g. the last staging id turned into facts.
+    "load_state": _table("job string, last_id bigint, recorded_at timestamp_ntz"),
+    # Current row per scheduled flight, maintained by upsert.
+    "current_flights": _table(
+        "airline_iata string, flight_number string, scheduled_departure timestamp_ntz, status string, "
+        "actual_departure timestamp_ntz, actual_arrival timestamp_ntz, departure_delay int, arrival_delay int, "
+        "n_versions bigint, last_id bigint, arrival_iata string, scheduled_arrival timestamp_ntz"),
+    # Newest observation per station, for dashboards.
+    "latest_weather": _table(
+        "station string, observation_time timestamp_ntz, response_id bigint, temperature double, "
+        "wind_speed double, visibility double, metar string"),
+    # Held-out quality of each trained delay model.
+    "model_metrics": _table(
+        "model string, n_train bigint, n_test bigint, mae double, baseline_mae double, auc double, "
+        "trained_at timestamp_ntz"),
+    # Closed one-hour windows of the state stream.
+    "hourly_airborne": _table(
+        "window_start timestamp_ntz, window_end timestamp_ntz, n_vectors bigint, n_airborne_aircraft bigint, "
+        "n_in_region bigint"),
     "live_flights": T.StructType([
         T.StructField("snapshot_time", T.TimestampNTZType()),
         T.StructField("flights_count", T.IntegerType()),

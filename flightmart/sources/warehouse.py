@@ -117,6 +117,16 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
+    def read_appended(self, name: str, prefix: str = "") -> DataFrame:
+        """Only the complete append segments of the current version whose name starts with ``prefix``."""
+        folder = self._append_dir(name, self.version(name))
+        paths = [f"{folder}/{s}" for s in self._children(folder)
+                 if s.startswith(prefix) and self._complete(f"{folder}/{s}")]
+        schema = schemas.TABLES[name]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     # -- writes --
     def conform(self, name: str, df: DataFrame) -> DataFrame:
         """Select the table's declared columns in order; missing ones become typed NULLs."""
