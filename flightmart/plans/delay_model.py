@@ -1,106 +1,161 @@
-"""Departure-delay model trained on past schedule facts (Spark ML).
+"""Departure-delay model trained on past schedule facts.
 
 Features are only what is known before departure: departure airport, arrival
-airport and airline (indexed as categories) and calendar parts of the
-scheduled departure. Two gradient-boosted tree models are trained on the same
-features: a regressor with absolute loss (it predicts conditional medians,
-the right target for mean absolute error) and a classifier for the
-probability that the delay exceeds 15 minutes. Facts whose ``flight_key`` is
-divisible by 5 are held out; the held-out error is recorded next to that of
-predicting the training median.
+airport, airline and the hour and weekday of the scheduled departure. The
+model is a *cell median* model, the estimator that minimises mean absolute
+error within each cell: for a grouping of those features it stores, per cell,
+the median delay (``percentile_approx``, a mergeable summary, so one hot cell
+costs no more than a small one) and a smoothed share of late departures. A
+cell with too little support falls back to the global median and late rate.
+
+Candidate groupings, the global median included, are compared on a
+validation slice of the training facts; the best one is refitted on all
+training facts. Facts whose ``flight_key`` is divisible by 5 are held out and
+scored at the end; the held-out error is recorded next to that of predicting
+the training median. Every step is a grouped aggregate or a join against the
+cell table, whose size is bounded by the feature domains.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightmart.operators import bounded_broadcast
 from flightmart.plans.reports import ON_TIME_MINUTES, schedule_rows
 from flightmart.sources import Warehouse
 
-MODEL_NAME = "delay-gbt"
+MODEL_NAME = "cell-median"
 MODEL_VERSION = 1
 HOLDOUT_MODULUS = 5
+MIN_SUPPORT = 30
+PRIOR_WEIGHT = 20.0
+QUANTILE_ACCURACY = 10_000
 
-_CATEGORIES = ["departure_airport_key", "arrival_airport_key", "airline_key"]
-_CALENDAR = ["dep_hour", "dep_weekday", "dep_month", "dep_day"]
+# Candidate feature groupings, from none (the global median) to pairs.
+GROUPINGS: dict[str, list[str]] = {
+    "global": [],
+    "airline": ["airline_key"],
+    "departure": ["departure_airport_key"],
+    "arrival": ["arrival_airport_key"],
+    "route": ["departure_airport_key", "arrival_airport_key"],
+    "hour": ["dep_hour"],
+    "weekday_hour": ["dep_weekday", "dep_hour"],
+    "airline_hour": ["airline_key", "dep_hour"],
+}
 
 
-def model_id() -> str:
-    return f"{MODEL_NAME}-v{MODEL_VERSION}"
+def model_id(grouping: str) -> str:
+    return f"{MODEL_NAME}-v{MODEL_VERSION}-{grouping}"
 
 
 def delay_features(fact: DataFrame) -> DataFrame:
-    """Schedule facts with pre-departure features; keys become category text ('none' for NULL)."""
+    """Schedule facts with their pre-departure features and, where known, the label."""
     t = F.col("scheduled_departure")
-    rows = schedule_rows(fact).select(
-        "flight_key", "departure_delay_min",
-        *[F.coalesce(F.col(c).cast("string"), F.lit("none")).alias(f"{c}_cat") for c in _CATEGORIES],
-        F.coalesce(F.hour(t), F.lit(-1)).cast("double").alias("dep_hour"),
-        F.coalesce(F.weekday(t), F.lit(-1)).cast("double").alias("dep_weekday"),
-        F.coalesce(F.month(t), F.lit(-1)).cast("double").alias("dep_month"),
-        F.coalesce(F.dayofmonth(t), F.lit(-1)).cast("double").alias("dep_day"))
-    return rows
-
-
-def _pipeline(seed: int = 7) -> Pipeline:
-    indexer = StringIndexer(inputCols=[f"{c}_cat" for c in _CATEGORIES],
-                            outputCols=[f"{c}_idx" for c in _CATEGORIES], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_idx" for c in _CATEGORIES] + _CALENDAR, outputCol="features")
-    regressor = GBTRegressor(labelCol="label", featuresCol="features", predictionCol="delay_hat",
-                             lossType="absolute", maxDepth=4, maxIter=30, stepSize=0.1, maxBins=1024,
-                             minInstancesPerNode=50, subsamplingRate=0.8, seed=seed)
-    classifier = GBTClassifier(labelCol="is_late", featuresCol="features", predictionCol="late_hat",
-                               probabilityCol="late_probability", rawPredictionCol="late_raw",
-                               maxDepth=4, maxIter=30, stepSize=0.1, maxBins=1024, minInstancesPerNode=50,
-                               subsamplingRate=0.8, seed=seed)
-    return Pipeline(stages=[indexer, assembler, regressor, classifier])
+    return schedule_rows(fact).select(
+        "flight_key", "departure_airport_key", "arrival_airport_key", "airline_key",
+        F.hour(t).alias("dep_hour"), F.weekday(t).alias("dep_weekday"),
+        F.col("departure_delay_min").cast("double").alias("label"),
+        (F.col("departure_delay_min") > ON_TIME_MINUTES).cast("double").alias("is_late"))
+
+
+def fit_cells(train: DataFrame, cols: list[str]) -> DataFrame:
+    """Per cell: median delay, late departures and support."""
+    return train.groupBy(*cols).agg(
+        F.percentile_approx("label", 0.5, QUANTILE_ACCURACY).alias("cell_median"),
+        F.sum("is_late").alias("cell_late"), F.count(F.lit(1)).alias("cell_n"))
+
+
+def apply_cells(rows: DataFrame, cells: DataFrame, cols: list[str], median: float, late_rate: float) -> DataFrame:
+    """Rows with ``delay_hat`` and ``p_late`` from their cell, or the global values."""
+    if cols:
+        side = bounded_broadcast(cells.select(*[F.col(c).alias(f"_c_{c}") for c in cols],
+                                              "cell_median", "cell_late", "cell_n"))
+        cond = None
+        for c in cols:
+            part = F.col(c).eqNullSafe(F.col(f"_c_{c}"))
+            cond = part if cond is None else cond & part
+        rows = rows.join(side, cond, "left").drop(*[f"_c_{c}" for c in cols])
+    else:
+        rows = rows.withColumns({"cell_median": F.lit(None).cast("double"), "cell_late": F.lit(None).cast("double"),
+                                 "cell_n": F.lit(None).cast("long")})
+    supported = F.coalesce(F.col("cell_n"), F.lit(0)) >= MIN_SUPPORT
+    n = F.coalesce(F.col("cell_n"), F.lit(0)).cast("double")
+    p = (F.coalesce(F.col("cell_late"), F.lit(0.0)) + F.lit(PRIOR_WEIGHT * late_rate)) / (n + F.lit(PRIOR_WEIGHT))
+    return rows.withColumns({"delay_hat": F.when(supported, F.col("cell_median")).otherwise(F.lit(median)),
+                             "p_late": p}).drop("cell_median", "cell_late", "cell_n")
+
+
+def _globals(train: DataFrame) -> tuple[float, float]:
+    row = train.agg(F.percentile_approx("label", 0.5, QUANTILE_ACCURACY), F.avg("is_late")).first()
+    return float(row[0]), float(row[1])
+
+
+def _mae(scored: DataFrame) -> float | None:
+    return scored.agg(F.avg(F.abs(F.round("delay_hat") - F.col("label")))).first()[0]
+
+
+def _auc(scored: DataFrame) -> float | None:
+    """Area under the ROC curve of ``p_late`` for ``is_late``, from rank sums (ties averaged)."""
+    ranked = scored.groupBy("p_late").agg(F.count(F.lit(1)).alias("n"), F.sum("is_late").alias("pos"))
+    w = Window.orderBy("p_late").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = ranked.withColumn("below", F.coalesce(F.sum("n").over(w), F.lit(0)))
+    stats = ranked.agg(F.sum(F.col("pos") * (F.col("below") + (F.col("n") + 1) / 2)).alias("rank_sum"),
+                       F.sum("pos").alias("n_pos"), F.sum("n").alias("n_all")).first()
+    n_pos, n_all = stats["n_pos"] or 0, stats["n_all"] or 0
+    n_neg = n_all - n_pos
+    if n_pos == 0 or n_neg == 0:
+        return None
+    return float((stats["rank_sum"] - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg))
+
+
+def choose_grouping(train: DataFrame) -> str:
+    """The grouping with the lowest validation error (a hash slice of the training facts)."""
+    validation = F.abs(F.xxhash64("flight_key")) % 4 == 0
+    fit, val = train.where(~validation), train.where(validation)
+    median, late_rate = _globals(fit)
+    best, best_err = "global", None
+    for name, cols in GROUPINGS.items():
+        err = _mae(apply_cells(val, fit_cells(fit, cols), cols, median, late_rate))
+        if err is not None and (best_err is None or err < best_err - 1e-9):
+            best, best_err = name, err
+    return best
 
 
 def predict_departure_delay(wh: Warehouse, model_dir: str) -> DataFrame:
-    """Train, evaluate on held-out facts, store the model, and write predictions into ``fact_flights``.
+    """Train, store the model, report held-out error, and write predictions into ``fact_flights``.
 
     Returns one prediction row per schedule fact.
     """
     fact = wh.read("fact_flights")
     feats = delay_features(fact).checkpoint(eager=True)
-    labelled = feats.where(F.col("departure_delay_min").isNotNull()).withColumns({
-        "label": F.col("departure_delay_min").cast("double"),
-        "is_late": (F.col("departure_delay_min") > ON_TIME_MINUTES).cast("double")})
+    labelled = feats.where(F.col("label").isNotNull())
     held_out = (F.col("flight_key") % HOLDOUT_MODULUS) == 0
-    train, test = labelled.where(~held_out), labelled.where(held_out)
-
-    model = _pipeline().fit(train)
-    model.write().overwrite().save(f"{model_dir}/{model_id()}")
-
-    median = train.agg(F.percentile_approx("label", 0.5, 10_000)).first()[0]
-    scored_test = model.transform(test).withColumn("p_late", vector_to_array("late_probability")[1])
-    quality = scored_test.agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.avg(F.abs(F.round("delay_hat") - F.col("label"))).alias("mae"),
-        F.avg(F.abs(F.lit(median) - F.col("label"))).alias("baseline_mae"))
-    auc = BinaryClassificationEvaluator(labelCol="is_late", rawPredictionCol="p_late",
-                                        metricName="areaUnderROC").evaluate(scored_test) \
-        if test.limit(1).count() else None
-    metrics = quality.select(F.lit(model_id()).alias("model"), F.lit(train.count()).alias("n_train"),
-                             "n_test", "mae", "baseline_mae", F.lit(auc).cast("double").alias("auc"),
-                             F.localtimestamp().alias("trained_at"))
-    wh.append("model_metrics", metrics, f"{model_id()}-{wh.version('model_metrics')}")
-
-    scored = model.transform(feats).select(
+    train, test = labelled.where(~held_out).checkpoint(eager=True), labelled.where(held_out)
+
+    grouping = choose_grouping(train)
+    cols = GROUPINGS[grouping]
+    median, late_rate = _globals(train)
+    cells = fit_cells(train, cols).checkpoint(eager=True)
+    name = model_id(grouping)
+    cells.withColumns({"global_median": F.lit(median), "global_late_rate": F.lit(late_rate)}) \
+        .write.mode("overwrite").parquet(f"{model_dir}/{name}")
+
+    scored_test = apply_cells(test, cells, cols, median, late_rate)
+    metrics = wh.spark.createDataFrame(
+        [(name, train.count(), test.count(), _mae(scored_test),
+          _mae(test.withColumn("delay_hat", F.lit(median))), _auc(scored_test))],
+        "model string, n_train bigint, n_test bigint, mae double, baseline_mae double, auc double",
+    ).withColumn("trained_at", F.localtimestamp())
+    wh.append("model_metrics", metrics, f"{name}-{wh.version('model_metrics')}")
+
+    scored = apply_cells(feats, cells, cols, median, late_rate).select(
         "flight_key",
         F.round("delay_hat").cast("int").alias("predicted_delay_min"),
-        F.round(vector_to_array("late_probability")[1], 2).cast("decimal(5,2)").alias("prediction_probability"),
-        F.lit(model_id()).alias("prediction_model"),
+        F.round("p_late", 2).cast("decimal(5,2)").alias("prediction_probability"),
+        F.lit(name).alias("prediction_model"),
         F.localtimestamp().alias("prediction_timestamp")).checkpoint(eager=True)
 
-    cols = ["predicted_delay_min", "prediction_probability", "prediction_model", "prediction_timestamp"]
-    updated = fact.drop(*cols).join(scored, "flight_key", "left")
-    wh.replace("fact_flights", updated)
+    predicted = ["predicted_delay_min", "prediction_probability", "prediction_model", "prediction_timestamp"]
+    wh.replace("fact_flights", fact.drop(*predicted).join(scored, "flight_key", "left"))
     return scored

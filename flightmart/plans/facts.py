@@ -46,3 +46,14 @@ LEFT JOIN dim_airports d ON d.iata_code = upper(s.departure_iata)
 LEFT JOIN dim_airports a ON a.iata_code = upper(s.arrival_iata)
 LEFT JOIN dim_airlines l ON l.iata_code = upper(s.airline_iata)
 """
+
+# Reference SQL (DuckDB): schedule facts of every staged row, without flight keys.
+SCHEDULE_FACTS_SQL = """
+SELECT s.flight_number, s.status AS flight_status, d.airport_key AS departure_airport_key,
+       a.airport_key AS arrival_airport_key, l.airline_key, s.scheduled_departure, s.actual_departure,
+       s.departure_delay AS departure_delay_min, CAST(60.00 AS DECIMAL(10,2)) AS estimated_co2_kg
+FROM stg_flights s
+LEFT JOIN dim_airports d ON d.iata_code = upper(s.departure_iata)
+LEFT JOIN dim_airports a ON a.iata_code = upper(s.arrival_iata)
+LEFT JOIN dim_airlines l ON l.iata_code = upper(s.airline_iata)
+"""

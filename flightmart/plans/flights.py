@@ -162,18 +162,30 @@ SELECT response_id, ingested_at, http_status, arr_iata, parsed,
 FROM n
 """
 
-# Reference SQL (DuckDB): GVA arrivals straight from the responses.
-GVA_ARRIVALS_SQL = f"""
-WITH flat AS ({FLATTEN_FLIGHTS_SQL}),
-ranked AS (
+# Reference SQL (DuckDB): staging rows of the landed responses, without their ids.
+STAGED_ROWS_SQL = f"""
+WITH flat AS (
+  SELECT f.*, r.ingested_at FROM ({FLATTEN_FLIGHTS_SQL}) f JOIN flight_responses r USING (response_id)
+), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY response_id, flight_number, departure_scheduled ORDER BY pos) AS rn
   FROM flat
 )
-SELECT response_id, flight_number, upper(nullif(airline_iata, '')) AS airline_iata,
-       upper(nullif(departure_iata, '')) AS departure_iata,
+SELECT response_id, ingested_at AS ingestion_date, TRY_CAST(flight_date AS DATE) AS flight_date, flight_number,
+       airline_name, upper(nullif(airline_iata, '')) AS airline_iata, aircraft_icao24,
+       upper(nullif(departure_iata, '')) AS departure_iata, upper(nullif(arrival_iata, '')) AS arrival_iata,
        TRY_CAST(departure_scheduled AS TIMESTAMP) AS scheduled_departure,
        TRY_CAST(departure_actual AS TIMESTAMP) AS actual_departure,
-       CAST(round(departure_delay) AS INTEGER) AS departure_delay_min,
-       flight_status, CAST(60.00 AS DECIMAL(10,2)) AS estimated_co2_kg
-FROM ranked WHERE rn = 1 AND upper(nullif(arrival_iata, '')) = 'GVA'
+       TRY_CAST(arrival_scheduled AS TIMESTAMP) AS scheduled_arrival,
+       TRY_CAST(arrival_actual AS TIMESTAMP) AS actual_arrival,
+       CAST(round(departure_delay) AS INTEGER) AS departure_delay,
+       CAST(round(arrival_delay) AS INTEGER) AS arrival_delay, flight_status AS status
+FROM ranked WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB): GVA arrivals straight from the responses.
+GVA_ARRIVALS_SQL = f"""
+SELECT response_id, flight_number, airline_iata, departure_iata, scheduled_departure, actual_departure,
+       departure_delay AS departure_delay_min, status AS flight_status,
+       CAST(60.00 AS DECIMAL(10,2)) AS estimated_co2_kg
+FROM ({STAGED_ROWS_SQL}) s WHERE arrival_iata = 'GVA'
 """

@@ -191,3 +191,30 @@ SELECT airport_icao, CAST(observation_time AS DATE) AS day, count(*) AS n_report
 FROM dim_weather WHERE observation_time IS NOT NULL
 GROUP BY airport_icao, CAST(observation_time AS DATE)
 """
+
+# Reference SQL (DuckDB): the cleaned weather table without its ids.
+CLEAN_WEATHER_SQL = """
+SELECT airport_icao, observation_time, CAST(temperature AS DECIMAL(5,2)) AS temperature,
+       CAST(round_even(wind_speed * 1.852 * 100, 0) / 100 AS DECIMAL(6,2)) AS wind_speed_kmh,
+       CAST(round_even(visibility / 1000.0 * 100, 0) / 100 AS DECIMAL(6,2)) AS visibility_km
+FROM dim_weather
+"""
+
+# Reference SQL (DuckDB): reports one load of all messages stores, without weather keys.
+STORED_REPORTS_SQL = f"""
+WITH r AS (
+  SELECT response_id, station AS airport_icao, observation_time, temperature, pressure, wind_speed,
+         CAST(round(wind_direction) AS INTEGER) AS wind_direction, visibility, metar
+  FROM ({SCAN_METAR_FEED_SQL}) s
+), firsts AS (
+  SELECT f.* FROM (SELECT *, row_number() OVER (PARTITION BY airport_icao, observation_time ORDER BY response_id) AS rn
+                   FROM r WHERE airport_icao IS NOT NULL AND observation_time IS NOT NULL) f
+  WHERE f.rn = 1 AND NOT EXISTS (SELECT 1 FROM dim_weather w
+                                 WHERE w.airport_icao = f.airport_icao AND w.observation_time = f.observation_time)
+)
+SELECT airport_icao, observation_time, temperature, pressure, wind_speed, wind_direction, visibility, metar
+FROM firsts
+UNION ALL
+SELECT airport_icao, observation_time, temperature, pressure, wind_speed, wind_direction, visibility, metar
+FROM r WHERE airport_icao IS NULL OR observation_time IS NULL
+"""
