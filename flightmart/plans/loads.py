@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flightmart.functions import date_key
 from flightmart.operators import asof_latest, bounded_broadcast, max_key, with_dense_keys
 from flightmart.plans import dimensions, facts, flights, positions, quality, reports, weather
-from flightmart.sources import Warehouse, parse_metar_bodies
+from flightmart.sources import Warehouse, parse_metar_bodies, spread
 
 WAREHOUSE_TABLES = ["stg_flights", "stg_avwx", "dim_airports", "dim_airlines", "dim_aircraft",
                     "dim_weather", "dim_date", "fact_flights", "live_flights"]
@@ -204,7 +204,7 @@ def load_weather(wh: Warehouse, envelopes: DataFrame, segment: str | None = None
     output instead of adding to it: the stored table is read without it.
     """
     segment = segment or new_segment("weather")
-    envelopes = envelopes.checkpoint(eager=True)
+    envelopes = spread(envelopes).checkpoint(eager=True)
     record_rejects(wh, "weather", envelopes, segment)
     rows = weather.weather_rows(weather.scan_metar_feed(envelopes))
     stored = weather.store_reports(rows, wh.read("dim_weather", exclude=(segment,)))
@@ -249,7 +249,7 @@ def load_positions(wh: Warehouse, envelopes: DataFrame, segment: str) -> DataFra
     same segment reads the warehouse without its own earlier output and
     replaces it, so nothing is stored twice. Returns the facts with ``icao24``.
     """
-    envelopes = envelopes.checkpoint(eager=True)
+    envelopes = spread(envelopes).checkpoint(eager=True)
     record_rejects(wh, "states", envelopes, segment)
     dates = positions.resolve_date_keys(envelopes, wh.read("dim_date", exclude=(segment,)))
     wh.append("dim_date", dates.where(F.col("is_new")).drop("is_new"), segment)

@@ -33,10 +33,22 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a batch frame over the cluster when it has fewer partitions than cores.
+
+    Landed payloads are few, large rows (a whole API response each), and a
+    file's row group cannot be split, so a small landing can arrive as one
+    partition and parse in one task. A large landing already has at least one
+    split per core and is left alone, so this never shuffles a big input.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_envelopes(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """Landed envelopes of a feed as a batch DataFrame."""
+    """Landed envelopes of a feed as a batch DataFrame, spread over the cores before parsing."""
     table, schema, _ = FEEDS[feed]
-    return spark.read.schema(schema).parquet(table_path(folder, table))
+    return spread(spark.read.schema(schema).parquet(table_path(folder, table)))
 
 
 def stream_envelopes(spark: SparkSession, feed: str, folder: str | None = None, *,
