@@ -70,6 +70,7 @@ def stage_flights(wh: Warehouse, responses: DataFrame, segment: str | None = Non
     """
     segment = segment or new_segment("stage")
     record_rejects(wh, "flights", responses, segment)
+    wh.append("call_report", quality.failed_responses({"flights": responses}), segment)
     todo = responses.join(staged_responses(wh), "response_id", "left_anti")
     good = todo.where(F.col("http_status") == 200)
     rows = flights.staging_rows(flights.flatten_flights(good, with_ingested_at=True))
@@ -166,16 +167,17 @@ def update_departure_weather(wh: Warehouse, stations: dict[str, str] | None = No
     weather keys in ``departure_weather_key``.
     """
     spark = wh.spark
-    mapping = spark.createDataFrame(list((stations or DEFAULT_STATIONS_BY_AIRPORT).items()),
-                                    "iata_code string, station string")
+    mapping_dict = stations or DEFAULT_STATIONS_BY_AIRPORT
+    mapping = spark.createDataFrame(list(mapping_dict.items()), "iata_code string, station string")
     fact = wh.read("fact_flights")
     airports = bounded_broadcast(wh.read("dim_airports").select(
         F.col("airport_key").alias("departure_airport_key"), "iata_code"))
     mapped = (reports.schedule_rows(fact).join(airports, "departure_airport_key")
               .join(F.broadcast(mapping), "iata_code")
               .select("flight_key", "station", "scheduled_departure"))
+    station_reports = wh.read("dim_weather").where(F.col("airport_icao").isin(sorted(set(mapping_dict.values()))))
     found = asof_latest(mapped, "flight_key", "station", "scheduled_departure",
-                        wh.read("dim_weather"), "weather_key", "airport_icao", "observation_time",
+                        station_reports, "weather_key", "airport_icao", "observation_time",
                         max_age_seconds).checkpoint(eager=True)
     updates = found.select("flight_key", F.col("weather_key").alias("_new_weather"), F.lit(True).alias("_mapped"))
     updated = (fact.join(updates, "flight_key", "left")
@@ -259,6 +261,12 @@ def load_positions(wh: Warehouse, envelopes: DataFrame, segment: str) -> DataFra
     wh.append("dim_aircraft", aircraft.where(F.col("is_new")).drop("is_new"), segment)
 
     keys = aircraft.select("icao24", "aircraft_key")
+    unnamed = decoded.where(F.col("icao24").isNull()).join(envelopes.select("response_id", "http_status"),
+                                                          "response_id")
+    wh.append("feed_rejects", unnamed.select(
+        F.lit("states").alias("feed"), "response_id", "http_status",
+        F.concat(F.lit("missing_icao24 at "), F.col("pos").cast("string")).alias("reason"),
+        F.lit(None).cast("string").alias("body")), f"states-vectors-{segment}")
     vectors = decoded.where(F.col("icao24").isNotNull()).withColumn("icao24", F.lower("icao24"))
     rows = vectors.join(bounded_broadcast(keys), "icao24").select(
         "icao24", "aircraft_key", date_key("ingested_at").alias("date_key"),

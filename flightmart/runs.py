@@ -86,6 +86,14 @@ def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read("load_metrics").select("offered", "inserted", "ignored", "rejected")
 
 
+def quarantine_bad_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every unloadable payload of the three feeds, with its reason, to ``feed_rejects``."""
+    wh, _ = _open(spark, tables_dir, "quarantine")
+    for feed in FEEDS:
+        loads.record_rejects(wh, feed, read_envelopes(spark, tables_dir, feed), "quarantine")
+    return wh.read_appended("feed_rejects").select("feed", "response_id", "http_status", "reason", "body")
+
+
 def create_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the warehouse tables in a new, empty warehouse (``tables_dir`` is not used as a seed)."""
     run = run_folder(spark, "create-warehouse")

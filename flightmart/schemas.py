@@ -128,6 +128,9 @@ TABLES: dict[str, T.StructType] = {
         "flight_date date, distance_km double, flight_duration_min int, "
         "estimated_co2_kg decimal(10,2), predicted_delay_min int, prediction_probability decimal(5,2), "
         "prediction_model string, prediction_timestamp timestamp_ntz, snapshot_time timestamp_ntz"),
+    # Feed calls per load and arrival day, with rate limiting counted apart.
+    "call_report": _table(
+        "feed string, day date, n_calls bigint, n_ok bigint, n_rate_limited bigint, n_other_failed bigint"),
     # Payloads that could not be loaded, with the reason.
     "feed_rejects": _table("feed string, response_id bigint, http_status int, reason string, body string"),
     # One metrics row per load: rows offered, stored, ignored as present, rejected as faults.
