@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from flightmart.functions import date_key
 from flightmart.operators import asof_latest, bounded_broadcast, max_key, with_dense_keys
 from flightmart.plans import dimensions, facts, flights, positions, quality, reports, weather
-from flightmart.sources import Warehouse, parse_metar_bodies, spread
+from flightmart.sources import (
+    Warehouse, parse_flight_bodies, parse_metar_bodies, parse_state_bodies, spread,
+)
 
 WAREHOUSE_TABLES = ["stg_flights", "stg_avwx", "dim_airports", "dim_airlines", "dim_aircraft",
                     "dim_weather", "dim_date", "fact_flights", "live_flights"]
@@ -69,18 +71,22 @@ def stage_flights(wh: Warehouse, responses: DataFrame, segment: str | None = Non
     the rows it covers.
     """
     segment = segment or new_segment("stage")
-    record_rejects(wh, "flights", responses, segment)
-    wh.append("call_report", quality.failed_responses({"flights": responses}), segment)
-    todo = responses.join(staged_responses(wh), "response_id", "left_anti")
-    good = todo.where(F.col("http_status") == 200)
-    rows = flights.staging_rows(flights.flatten_flights(good, with_ingested_at=True))
-    keyed = with_dense_keys(rows.drop("response_id", "pos"), "id",
-                            max_key(wh.read("stg_flights"), "id"), "bigint")
-    if keyed.isEmpty():
+    parsed = parse_flight_bodies(spread(responses)).persist()
+    try:
+        record_rejects(wh, "flights", parsed, segment)
+        wh.append("call_report", quality.failed_responses({"flights": parsed}), segment)
+        todo = parsed.join(staged_responses(wh), "response_id", "left_anti")
+        good = todo.where(F.col("http_status") == 200)
+        rows = flights.staging_rows(flights.flatten_flights(good, with_ingested_at=True))
+        keyed = with_dense_keys(rows.drop("response_id", "pos"), "id",
+                                max_key(wh.read("stg_flights"), "id"), "bigint")
+        if keyed.isEmpty():
+            return keyed.select(*flights.STAGING_COLUMNS)
+        wh.append("staged_responses", good.select("response_id").withColumn("segment", F.lit(segment)), segment)
+        wh.append("stg_flights", keyed, segment)
         return keyed.select(*flights.STAGING_COLUMNS)
-    wh.append("staged_responses", good.select("response_id").withColumn("segment", F.lit(segment)), segment)
-    wh.append("stg_flights", keyed, segment)
-    return keyed.select(*flights.STAGING_COLUMNS)
+    finally:
+        parsed.unpersist()
 
 
 # -- dimensions --
@@ -206,15 +212,18 @@ def load_weather(wh: Warehouse, envelopes: DataFrame, segment: str | None = None
     output instead of adding to it: the stored table is read without it.
     """
     segment = segment or new_segment("weather")
-    envelopes = spread(envelopes).checkpoint(eager=True)
-    record_rejects(wh, "weather", envelopes, segment)
-    rows = weather.weather_rows(weather.scan_metar_feed(envelopes))
-    stored = weather.store_reports(rows, wh.read("dim_weather", exclude=(segment,)))
-    wh.append("dim_weather", stored, segment)
-    offered = rows.count()
-    inserted = stored.count()
-    record_metrics(wh, load, segment, offered, inserted, envelopes.count() - offered)
-    return stored.select(*weather.STORED_COLUMNS)
+    parsed = parse_metar_bodies(spread(envelopes)).persist()
+    try:
+        record_rejects(wh, "weather", parsed, segment)
+        rows = weather.weather_rows(weather.scan_metar_feed(parsed))
+        stored = weather.store_reports(rows, wh.read("dim_weather", exclude=(segment,)))
+        wh.append("dim_weather", stored, segment)
+        counts = parsed.agg(F.count_if((F.col("http_status") == 200) & F.col("parsed")).alias("offered"),
+                            F.count(F.lit(1)).alias("total")).first()
+        record_metrics(wh, load, segment, counts["offered"], stored.count(), counts["total"] - counts["offered"])
+        return stored.select(*weather.STORED_COLUMNS)
+    finally:
+        parsed.unpersist()
 
 
 def clean_weather(wh: Warehouse) -> DataFrame:
@@ -251,7 +260,14 @@ def load_positions(wh: Warehouse, envelopes: DataFrame, segment: str) -> DataFra
     same segment reads the warehouse without its own earlier output and
     replaces it, so nothing is stored twice. Returns the facts with ``icao24``.
     """
-    envelopes = spread(envelopes).checkpoint(eager=True)
+    parsed = parse_state_bodies(spread(envelopes)).persist()
+    try:
+        return _load_positions(wh, parsed, segment)
+    finally:
+        parsed.unpersist()
+
+
+def _load_positions(wh: Warehouse, envelopes: DataFrame, segment: str) -> DataFrame:
     record_rejects(wh, "states", envelopes, segment)
     dates = positions.resolve_date_keys(envelopes, wh.read("dim_date", exclude=(segment,)))
     wh.append("dim_date", dates.where(F.col("is_new")).drop("is_new"), segment)

@@ -77,11 +77,15 @@ def check_foreign_keys(fact: DataFrame, dims: dict[str, DataFrame],
 
 
 def quarantine_bad_payloads(envelopes: dict[str, DataFrame]) -> DataFrame:
-    """Every landed payload that cannot be loaded, per feed, with its reason."""
+    """Every landed payload that cannot be loaded, per feed, with its reason.
+
+    Frames already parsed by a load (with a ``parsed`` column) are not parsed again.
+    """
     out = None
     for feed, df in envelopes.items():
+        readable = F.col("parsed") if "parsed" in df.columns else is_json_object(F.col("body"))
         reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
-                  .when(~is_json_object(F.col("body")), F.lit("unparseable")))
+                  .when(~readable, F.lit("unparseable")))
         part = df.select(F.lit(feed).alias("feed"), "response_id", "http_status", reason.alias("reason"), "body") \
             .where(F.col("reason").isNotNull())
         out = part if out is None else out.unionByName(part)

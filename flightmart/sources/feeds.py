@@ -79,7 +79,13 @@ def stream_envelopes(spark: SparkSession, feed: str, folder: str | None = None,
 
 
 def _parse(df: DataFrame, schema) -> DataFrame:
-    """Add ``j`` (the parsed body) and ``parsed`` (the body is a JSON object)."""
+    """Add ``j`` (the parsed body) and ``parsed`` (the body is a JSON object).
+
+    A frame that already carries both columns is returned as it is, so a load
+    can parse once, persist, and hand the same frame to several steps.
+    """
+    if "j" in df.columns and "parsed" in df.columns:
+        return df
     j = F.from_json("body", schema, {"columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN, "mode": "PERMISSIVE"})
     out = df.withColumn("j", j)
     return out.withColumn(
