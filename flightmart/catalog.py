@@ -201,3 +201,15 @@ def quarantine_bad_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def failed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.failed_responses(_all_envelopes(spark, tables_dir))
+
+
+def route_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.route_delay_trend(_fact(spark, tables_dir), _dim(spark, tables_dir, "dim_airports"))
+
+
+def airport_daily_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.airport_daily_movements(_fact(spark, tables_dir), _dim(spark, tables_dir, "dim_airports"))
+
+
+def station_report_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.station_report_coverage(_dim(spark, tables_dir, "dim_weather"))

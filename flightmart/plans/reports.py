@@ -94,6 +94,36 @@ def top_delayed_routes(fact: DataFrame, dim_airports: DataFrame, k: int = 20, mi
                       "avg_delay_min")
 
 
+def route_delay_trend(fact: DataFrame, dim_airports: DataFrame) -> DataFrame:
+    """Weekly mean departure delay per route, and its change against the route's previous week with flights.
+
+    The window runs per route over weekly aggregates, so a route holding a
+    third of all flights still has only one row per week in its window.
+    """
+    rows = (schedule_rows(fact).where(F.col("scheduled_departure").isNotNull())
+            .join(_airports(dim_airports, "departure_airport_key", "departure_iata"), "departure_airport_key")
+            .join(_airports(dim_airports, "arrival_airport_key", "arrival_iata"), "arrival_airport_key"))
+    weekly = rows.groupBy("departure_iata", "arrival_iata",
+                          F.to_date(F.date_trunc("week", "scheduled_departure")).alias("week")).agg(
+        F.count(F.lit(1)).alias("n_flights"), F.avg("departure_delay_min").alias("avg_delay_min"))
+    previous = F.lag("avg_delay_min").over(Window.partitionBy("departure_iata", "arrival_iata").orderBy("week"))
+    return weekly.withColumn("previous_avg_delay_min", previous) \
+        .withColumn("change_min", F.col("avg_delay_min") - F.col("previous_avg_delay_min"))
+
+
+def airport_daily_movements(fact: DataFrame, dim_airports: DataFrame) -> DataFrame:
+    """Scheduled departures and arrivals per known airport and day, both roles from one scan."""
+    roles = F.explode(F.array(
+        F.struct(F.col("departure_airport_key").alias("airport_key"), F.lit(True).alias("is_departure")),
+        F.struct(F.col("arrival_airport_key").alias("airport_key"), F.lit(False).alias("is_departure"))))
+    moves = (schedule_rows(fact).where(F.col("scheduled_departure").isNotNull())
+             .select(F.to_date("scheduled_departure").alias("day"), roles.alias("r"))
+             .select("day", "r.*"))
+    airports = bounded_broadcast(dim_airports.select("airport_key", "iata_code"))
+    return moves.join(airports, "airport_key").groupBy("iata_code", "day").agg(
+        F.count_if("is_departure").alias("n_departures"), F.count_if(~F.col("is_departure")).alias("n_arrivals"))
+
+
 def aircraft_daily_activity(fact: DataFrame) -> DataFrame:
     """Per aircraft and day: sightings, airborne sightings, top altitude, first and last sighting."""
     return position_rows(fact).groupBy("aircraft_key", "date_key").agg(
@@ -297,3 +327,34 @@ SELECT flight_number, scheduled_departure, count(*) AS n_rows, count(DISTINCT st
        min(id) AS first_id, max(id) AS last_id
 FROM stg_flights GROUP BY flight_number, scheduled_departure HAVING count(*) > 1
 """
+
+# Reference SQL (DuckDB): weekly delay per route with the change against the previous week.
+ROUTE_DELAY_TREND_SQL = """
+WITH w AS (
+  SELECT d.iata_code AS departure_iata, a.iata_code AS arrival_iata,
+         CAST(date_trunc('week', f.scheduled_departure) AS DATE) AS week, count(*) AS n_flights,
+         avg(f.departure_delay_min) AS avg_delay_min
+  FROM fact_flights f
+  JOIN dim_airports d ON d.airport_key = f.departure_airport_key
+  JOIN dim_airports a ON a.airport_key = f.arrival_airport_key
+  WHERE f.snapshot_time IS NULL AND f.scheduled_departure IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT *, lag(avg_delay_min) OVER (PARTITION BY departure_iata, arrival_iata ORDER BY week) AS previous_avg_delay_min,
+       avg_delay_min - lag(avg_delay_min) OVER (PARTITION BY departure_iata, arrival_iata ORDER BY week) AS change_min
+FROM w
+"""
+
+# Reference SQL (DuckDB): departures and arrivals per airport and day.
+AIRPORT_DAILY_MOVEMENTS_SQL = """
+WITH m AS (
+  SELECT departure_airport_key AS airport_key, CAST(scheduled_departure AS DATE) AS day, 1 AS d, 0 AS a
+  FROM fact_flights WHERE snapshot_time IS NULL AND scheduled_departure IS NOT NULL
+  UNION ALL
+  SELECT arrival_airport_key, CAST(scheduled_departure AS DATE), 0, 1
+  FROM fact_flights WHERE snapshot_time IS NULL AND scheduled_departure IS NOT NULL
+)
+SELECT p.iata_code, m.day, sum(m.d) AS n_departures, sum(m.a) AS n_arrivals
+FROM m JOIN dim_airports p ON p.airport_key = m.airport_key
+GROUP BY p.iata_code, m.day
+"""

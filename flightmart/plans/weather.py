@@ -122,6 +122,19 @@ def cleaned_weather(dim_weather: DataFrame) -> DataFrame:
         metres_to_km("visibility").try_cast("decimal(6,2)").alias("visibility_km"))
 
 
+SLOTS_PER_DAY = 48
+
+
+def station_report_coverage(dim_weather: DataFrame) -> DataFrame:
+    """Per station and day: stored reports and how many of the 48 half-hour slots they cover."""
+    t = F.col("observation_time")
+    slot = F.hour(t) * 2 + F.floor(F.minute(t) / 30)
+    return (dim_weather.where(F.col("airport_icao").isNotNull() & t.isNotNull())
+            .groupBy("airport_icao", F.to_date(t).alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_reports"), F.countDistinct(slot).alias("n_slots"))
+            .withColumn("coverage", F.col("n_slots") / F.lit(float(SLOTS_PER_DAY))))
+
+
 def weather_daily_by_station(dim_weather: DataFrame) -> DataFrame:
     """Daily summary per station, metric units, unrounded."""
     return (dim_weather.where(F.col("observation_time").isNotNull())
@@ -218,3 +231,12 @@ UNION ALL
 SELECT airport_icao, observation_time, temperature, pressure, wind_speed, wind_direction, visibility, metar
 FROM r WHERE airport_icao IS NULL OR observation_time IS NULL
 """
+
+# Reference SQL (DuckDB): half-hour slot coverage of stored reports per station and day.
+STATION_REPORT_COVERAGE_SQL = """
+SELECT airport_icao, CAST(observation_time AS DATE) AS day, count(*) AS n_reports,
+       count(DISTINCT hour(observation_time) * 2 + floor(minute(observation_time) / 30)) AS n_slots,
+       count(DISTINCT hour(observation_time) * 2 + floor(minute(observation_time) / 30)) / 48.0 AS coverage
+FROM dim_weather WHERE airport_icao IS NOT NULL AND observation_time IS NOT NULL
+GROUP BY airport_icao, CAST(observation_time AS DATE)
+"""
