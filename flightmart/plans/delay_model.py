@@ -18,6 +18,8 @@ cell table, whose size is bounded by the feature domains.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -139,7 +141,7 @@ def predict_departure_delay(wh: Warehouse, model_dir: str) -> DataFrame:
     cells = fit_cells(train, cols).checkpoint(eager=True)
     name = model_id(grouping)
     cells.withColumns({"global_median": F.lit(median), "global_late_rate": F.lit(late_rate)}) \
-        .write.mode("overwrite").parquet(f"{model_dir}/{name}")
+        .write.mode("errorifexists").parquet(f"{model_dir}/{name}/trained-{time.time_ns()}")
 
     scored_test = apply_cells(test, cells, cols, median, late_rate)
     metrics = wh.spark.createDataFrame(

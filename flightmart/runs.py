@@ -105,7 +105,7 @@ def export_snapshot_documents_json(spark: SparkSession, tables_dir: str) -> Data
     _, run = _open(spark, tables_dir, "documents-json")
     docs = positions.documents_as_json(positions.snapshot_documents(read_envelopes(spark, tables_dir, "states")))
     path = f"{run}/live_flights_json"
-    docs.select("doc").write.mode("overwrite").text(path)
+    docs.select("doc").write.mode("errorifexists").text(path)
     return docs
 
 
@@ -121,7 +121,7 @@ def publish_raw_payloads(spark: SparkSession, tables_dir: str, feed: str = "stat
     if kafka is not None:
         messages.select("topic", "key", "value").write.format("kafka").options(**kafka).save()
     else:
-        messages.write.mode("overwrite").json(f"{run}/topics/{TOPICS[feed]}")
+        messages.write.mode("errorifexists").json(f"{run}/topics/{TOPICS[feed]}")
     return messages
 
 

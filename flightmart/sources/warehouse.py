@@ -3,23 +3,28 @@
 Parquet tables have no MERGE, UPDATE or identity columns, so the warehouse
 keeps each table as a small set of folders::
 
-    <root>/<table>/v=<n>/base/             full snapshot of version n (n >= 1)
-    <root>/<table>/v=<n>/append/<segment>/ rows appended on top of version n
+    <root>/<table>/v=<n>/base/                       full snapshot of version n (n >= 1)
+    <root>/<table>/v=<n>/append/<segment>/<attempt>/ rows appended on top of version n
 
 A folder counts only once Spark's job commit wrote its ``_SUCCESS`` marker, so
-a write that dies halfway is invisible and is simply redone. Writing a segment
-again overwrites it, which makes a retried micro-batch idempotent. Version 0
-is the optional *seed*: tables as loaded so far, read from another folder that
-the warehouse never writes to. Replacing or updating a table writes version
-n + 1 next to the old one and readers switch to it when it is complete.
+a write that dies halfway is invisible. Writing a segment again (a retried
+micro-batch, a resumed load) writes a new attempt, and readers take the newest
+complete attempt of each segment, so a retry replaces the earlier output
+without anything being deleted. Version 0 is the optional *seed*: tables as
+loaded so far, read from another folder that the warehouse never writes to.
+Replacing or updating a table writes the next unused version number, and
+readers switch to it once it is complete. Completed folders are found with
+one glob per table.
 
 One writer per table at a time is assumed, as with any insert-if-absent load
-done without a transactional table format.
+done without a transactional table format. Old versions and superseded
+attempts stay in place until an operator removes them.
 """
 
 from __future__ import annotations
 
 import re
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +36,10 @@ from flightmart.sources.feeds import table_path
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
+def _attempt_name() -> str:
+    return f"a{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 class Warehouse:
     """Warehouse tables below ``root``, optionally on top of a read-only ``seed`` folder."""
 
@@ -38,8 +47,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed.rstrip("/") if seed else None
-        jvm = spark._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._Path = spark._jvm.org.apache.hadoop.fs.Path
         self._conf = spark._jsc.hadoopConfiguration()
 
     # -- file system helpers (metadata only, on the Spark driver) --
@@ -51,38 +59,49 @@ class Warehouse:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
-    def _children(self, path: str) -> list[str]:
-        fs, p = self._fs(path)
-        if not fs.exists(p):
-            return []
-        return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
-
-    def _complete(self, path: str) -> bool:
-        return self._exists(f"{path}/_SUCCESS")
+    def _glob(self, pattern: str) -> list:
+        fs, p = self._fs(pattern)
+        return list(fs.globStatus(p) or [])
 
     # -- layout --
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _versions(self, name: str, complete: bool) -> list[int]:
+        pattern = f"{self.table_dir(name)}/v=*/base/_SUCCESS" if complete else f"{self.table_dir(name)}/v=*"
+        found = []
+        for status in self._glob(pattern):
+            path = status.getPath()
+            folder = path.getParent().getParent() if complete else path
+            m = _VERSION.match(str(folder.getName()))
+            if m:
+                found.append(int(m.group(1)))
+        return found
+
     def version(self, name: str) -> int:
         """Latest complete version of a table (0 = the seed or nothing)."""
-        best = 0
-        for child in self._children(self.table_dir(name)):
-            m = _VERSION.match(child)
-            if m and int(m.group(1)) > best and self._complete(f"{self.table_dir(name)}/{child}/base"):
-                best = int(m.group(1))
-        return best
+        return max(self._versions(name, complete=True), default=0)
 
     def _append_dir(self, name: str, version: int) -> str:
         return f"{self.table_dir(name)}/v={version}/append"
 
+    def _attempts(self, name: str, version: int | None = None) -> dict[str, str]:
+        """Newest complete attempt folder of each append segment of a version."""
+        version = self.version(name) if version is None else version
+        best: dict[str, tuple[str, str]] = {}
+        for status in self._glob(f"{self._append_dir(name, version)}/*/*/_SUCCESS"):
+            attempt = status.getPath().getParent()
+            segment, tag = str(attempt.getParent().getName()), str(attempt.getName())
+            if segment not in best or tag > best[segment][0]:
+                best[segment] = (tag, str(attempt))
+        return {segment: path for segment, (_, path) in best.items()}
+
     def segments(self, name: str) -> list[str]:
         """Complete append segments of the current version."""
-        folder = self._append_dir(name, self.version(name))
-        return [s for s in self._children(folder) if self._complete(f"{folder}/{s}")]
+        return sorted(self._attempts(name))
 
     def segment_complete(self, name: str, segment: str) -> bool:
-        return self._complete(f"{self._append_dir(name, self.version(name))}/{segment}")
+        return segment in self._attempts(name)
 
     def _seed_path(self, name: str) -> str | None:
         if self.seed is None:
@@ -91,12 +110,23 @@ class Warehouse:
         return path if self._exists(path) else None
 
     def exists(self, name: str) -> bool:
-        return self.version(name) > 0 or bool(self.segments(name)) or self._seed_path(name) is not None
+        return bool(self._versions(name, complete=True)) or bool(self._attempts(name, 0)) \
+            or self._seed_path(name) is not None
 
     # -- reads --
+    def _frame(self, name: str, paths: list[str]) -> DataFrame:
+        schema = schemas.TABLES.get(name)
+        if not paths:
+            if schema is None:
+                raise KeyError(f"table {name} does not exist and has no declared schema")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*paths)
+
     def read(self, name: str, exclude: tuple[str, ...] | list[str] = ()) -> DataFrame:
         """The current content of a table, leaving out the listed append segments."""
-        schema = schemas.TABLES.get(name)
         version = self.version(name)
         paths = []
         if version == 0:
@@ -105,27 +135,14 @@ class Warehouse:
                 paths.append(seed)
         else:
             paths.append(f"{self.table_dir(name)}/v={version}/base")
-        folder = self._append_dir(name, version)
-        paths += [f"{folder}/{s}" for s in self._children(folder)
-                  if s not in exclude and self._complete(f"{folder}/{s}")]
-        if not paths:
-            if schema is None:
-                raise KeyError(f"table {name} does not exist and has no declared schema")
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        attempts = self._attempts(name, version)
+        paths += [attempts[s] for s in sorted(attempts) if s not in exclude]
+        return self._frame(name, paths)
 
     def read_appended(self, name: str, prefix: str = "") -> DataFrame:
-        """Only the complete append segments of the current version whose name starts with ``prefix``."""
-        folder = self._append_dir(name, self.version(name))
-        paths = [f"{folder}/{s}" for s in self._children(folder)
-                 if s.startswith(prefix) and self._complete(f"{folder}/{s}")]
-        schema = schemas.TABLES[name]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        """Only the append segments of the current version whose name starts with ``prefix``."""
+        attempts = self._attempts(name)
+        return self._frame(name, [attempts[s] for s in sorted(attempts) if s.startswith(prefix)])
 
     # -- writes --
     def conform(self, name: str, df: DataFrame) -> DataFrame:
@@ -139,17 +156,17 @@ class Warehouse:
             for f in schema.fields])
 
     def append(self, name: str, df: DataFrame, segment: str | None = None) -> str:
-        """Append rows as one atomic segment; writing the same segment again replaces it."""
+        """Append rows as one atomic segment; writing the same segment again supersedes it."""
         segment = segment or f"append-{uuid.uuid4().hex}"
-        target = f"{self._append_dir(name, self.version(name))}/{segment}"
-        self.conform(name, df).write.mode("overwrite").parquet(target)
+        target = f"{self._append_dir(name, self.version(name))}/{segment}/{_attempt_name()}"
+        self.conform(name, df).write.mode("errorifexists").parquet(target)
         return segment
 
     def replace(self, name: str, df: DataFrame) -> int:
         """Replace the whole table with ``df`` (which may read the table itself)."""
-        new_version = self.version(name) + 1
+        new_version = max(self._versions(name, complete=False), default=0) + 1
         target = f"{self.table_dir(name)}/v={new_version}/base"
-        self.conform(name, df).write.mode("overwrite").parquet(target)
+        self.conform(name, df).write.mode("errorifexists").parquet(target)
         return new_version
 
     def create(self, name: str) -> bool:
