@@ -15,11 +15,6 @@ from flightmart.functions import estimate_co2, normalize_iata, round_half_away,
 from flightmart.operators import first_per_key
 from flightmart.sources import parse_flight_bodies
 
-FLAT_COLUMNS = [
-    "response_id", "pos", "flight_date", "flight_status", "flight_number", "airline_name",
-    "airline_iata", "aircraft_icao24", "departure_iata", "departure_scheduled", "departure_actual",
-    "departure_delay", "arrival_iata", "arrival_scheduled", "arrival_actual", "arrival_delay",
-]
 STAGING_COLUMNS = [
     "id", "ingestion_date", "flight_date", "flight_number", "airline_name", "airline_iata",
     "aircraft_icao24", "departure_iata", "arrival_iata", "scheduled_departure", "actual_departure",

@@ -29,10 +29,6 @@ BOUNDING_BOX = {"lamin": 45.0, "lamax": 50.0, "lomin": 1.5, "lomax": 7.0}
 # The seeded calendar spans these days, both included.
 CALENDAR_START, CALENDAR_END = "2026-01-01", "2030-12-31"
 
-DECODED_COLUMNS = ["response_id", "pos", "icao24", "callsign", "longitude", "latitude",
-                   "baro_altitude", "on_ground", "velocity"]
-
-
 def _slot(s: Column, i: int, type_name: str | None = None) -> Column:
     v = F.get(s, i)
     return v.try_cast(type_name) if type_name else v

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.operators import max_key
 from flightmart.plans import dimensions, loads, positions, reports, weather
 from flightmart.plans.delay_model import predict_departure_delay as _predict
 from flightmart.session import run_folder
@@ -227,12 +228,16 @@ def run_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     wh, run = _open(spark, tables_dir, "warehouse-load")
     loads.create_warehouse(wh)
+    # Facts exist already for everything staged before this run; only newly staged flights get facts.
+    already = loads.last_loaded_id(wh)
+    if already is None:
+        already = max_key(wh.read("stg_flights"), "id")
     loads.stage_flights(wh, read_envelopes(spark, tables_dir, "flights"))
     loads.build_dim_airports(wh)
     loads.build_dim_airlines(wh)
     loads.build_dim_aircraft(wh)
     loads.seed_calendar(wh)
-    loads.load_schedule_facts(wh, incremental=True)
+    loads.load_schedule_facts(wh, last_id=already, incremental=True)
     ck = f"{run}/checkpoints"
     streams.run_to_end(streams.stream_weather_dedup(wh, _source(spark, tables_dir, "weather"), f"{ck}/weather"))
     states = _source(spark, tables_dir, "states")

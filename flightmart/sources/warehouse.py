@@ -175,3 +175,7 @@ class Warehouse:
             return False
         self.replace(name, self.spark.createDataFrame([], schemas.TABLES[name]))
         return True
+
+    def compact(self, name: str) -> int:
+        """Rewrite a table's base and append segments as one new version (fewer, larger files)."""
+        return self.replace(name, self.read(name))
