@@ -246,3 +246,26 @@ def test_delay_model_predicts_every_schedule_fact(spark, sf):
     assert m.mae is not None and m.baseline_mae is not None and m.n_test > 0
     written = wh.read("fact_flights").where(F.col("snapshot_time").isNull() & F.col("prediction_model").isNull())
     assert written.count() == 0
+
+
+def test_full_load_adds_facts_only_for_new_staging_and_positions(spark, sf):
+    from flightmart import runs
+    from flightmart.plans import positions
+    counts = {r.table: r.rows for r in runs.run_warehouse_load(spark, sf).collect()}
+    assert set(counts) == set(loads.WAREHOUSE_TABLES)
+    staged = loads.stage_flights(fresh(spark, sf), read_envelopes(spark, sf, "flights")).count()
+    vectors = positions.decode_state_vectors(read_envelopes(spark, sf, "states")) \
+        .where(F.col("icao24").isNotNull()).count()
+    assert counts["fact_flights"] == read_table(spark, sf, "fact_flights").count() + staged + vectors
+    assert counts["stg_flights"] == read_table(spark, sf, "stg_flights").count() + staged
+    assert counts["stg_avwx"] == counts["dim_weather"]
+    assert counts["dim_date"] >= 1826
+
+
+def test_compaction_keeps_content(spark, sf):
+    wh = fresh(spark, sf)
+    loads.stage_flights(wh, read_envelopes(spark, sf, "flights"))
+    before = oracle.spark_rows(wh.read("stg_flights"))
+    wh.compact("stg_flights")
+    assert wh.segments("stg_flights") == []
+    assert oracle.spark_rows(wh.read("stg_flights")) == before
