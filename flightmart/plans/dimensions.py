@@ -58,11 +58,12 @@ def first_airline_name(stg: DataFrame) -> DataFrame:
         F.countDistinct("airline_name").alias("n_names"))
 
 
-def new_airports(stg: DataFrame, dim_airports: DataFrame) -> DataFrame:
+def new_airports(stg: DataFrame, dim_airports: DataFrame, after: int | None = None) -> DataFrame:
     """Airport members for codes the dimension lacks (exact comparison), keys above its maximum."""
     codes = airport_code_roles(stg).select("iata_code").distinct()
     fresh = codes.join(bounded_broadcast(dim_airports.select("iata_code")), "iata_code", "left_anti")
-    keyed = with_dense_keys(fresh, "airport_key", max_key(dim_airports, "airport_key"), "int")
+    base = max_key(dim_airports, "airport_key") if after is None else after
+    keyed = with_dense_keys(fresh, "airport_key", base, "int")
     return keyed.select(
         "airport_key", "iata_code", F.lit(None).cast("string").alias("icao_code"),
         *[F.lit(v).alias(k) for k, v in UNKNOWN_AIRPORT.items()],
@@ -70,23 +71,25 @@ def new_airports(stg: DataFrame, dim_airports: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("elevation"), F.lit(None).cast("string").alias("timezone"))
 
 
-def new_airlines(stg: DataFrame, dim_airlines: DataFrame) -> DataFrame:
+def new_airlines(stg: DataFrame, dim_airlines: DataFrame, after: int | None = None) -> DataFrame:
     """Airline members for named codes the dimension lacks, with their first staged name."""
     names = first_airline_name(stg).select("iata_code", "airline_name")
     fresh = names.join(bounded_broadcast(dim_airlines.select("iata_code")), "iata_code", "left_anti")
-    keyed = with_dense_keys(fresh, "airline_key", max_key(dim_airlines, "airline_key"), "int")
+    base = max_key(dim_airlines, "airline_key") if after is None else after
+    keyed = with_dense_keys(fresh, "airline_key", base, "int")
     null = F.lit(None).cast("string")
     return keyed.select("airline_key", "iata_code", null.alias("icao_code"), "airline_name",
                         null.alias("callsign"), null.alias("country"))
 
 
-def new_aircraft(stg: DataFrame, dim_aircraft: DataFrame) -> DataFrame:
+def new_aircraft(stg: DataFrame, dim_aircraft: DataFrame, after: int | None = None) -> DataFrame:
     """Aircraft members for lower-cased airframe codes the dimension lacks."""
     codes = (stg.where(F.col("aircraft_icao24").isNotNull())
              .select(normalize_icao24("aircraft_icao24").alias("icao24")).distinct())
     present = bounded_broadcast(dim_aircraft.select(F.lower("icao24").alias("icao24")))
     fresh = codes.join(present, "icao24", "left_anti")
-    keyed = with_dense_keys(fresh, "aircraft_key", max_key(dim_aircraft, "aircraft_key"), "int")
+    base = max_key(dim_aircraft, "aircraft_key") if after is None else after
+    keyed = with_dense_keys(fresh, "aircraft_key", base, "int")
     null = F.lit(None).cast("string")
     return keyed.select(
         "aircraft_key", "icao24", *[F.lit(v).alias(k) for k, v in UNKNOWN_AIRCRAFT.items()],

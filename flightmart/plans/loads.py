@@ -54,6 +54,36 @@ def record_metrics(wh: Warehouse, load: str, segment: str, offered: int, inserte
     return row
 
 
+# -- surrogate keys --
+
+def key_base(wh: Warehouse, table: str, key: str, segment: str | None = None) -> int:
+    """The largest key handed out for ``table`` (new keys go above it).
+
+    Read from ``key_marks``, a table with one small row per keyed write, so a
+    micro-batch never scans the key column of a large table; only the first
+    keyed write on top of a seed scans the seed once. ``segment`` leaves out
+    that segment's own earlier attempt, so a retry numbers like the first try.
+    """
+    own = (f"{table}-{segment}",) if segment else ()
+    top = wh.read("key_marks", exclude=own).where(F.col("table") == table).agg(F.max("last_key")).first()[0]
+    if top is not None:
+        return int(top)
+    return max_key(wh.read(table, exclude=(segment,) if segment else ()), key)
+
+
+def mark_keys(wh: Warehouse, table: str, segment: str, base: int, keyed: DataFrame) -> None:
+    """Record the keys a write is about to use; written before the rows, so a crash leaves a gap, never a reuse."""
+    last = base + keyed.count()
+    row = wh.spark.createDataFrame([(table, segment, last)], "table string, segment string, last_key bigint")
+    wh.append("key_marks", row, f"{table}-{segment}")
+
+
+def append_keyed(wh: Warehouse, table: str, segment: str, base: int, keyed: DataFrame) -> None:
+    """Mark, then append, rows numbered above ``base``."""
+    mark_keys(wh, table, segment, base, keyed)
+    wh.append(table, keyed, segment)
+
+
 # -- staging --
 
 def staged_responses(wh: Warehouse) -> DataFrame:
@@ -78,12 +108,12 @@ def stage_flights(wh: Warehouse, responses: DataFrame, segment: str | None = Non
         todo = parsed.join(staged_responses(wh), "response_id", "left_anti")
         good = todo.where(F.col("http_status") == 200)
         rows = flights.staging_rows(flights.flatten_flights(good, with_ingested_at=True))
-        keyed = with_dense_keys(rows.drop("response_id", "pos"), "id",
-                                max_key(wh.read("stg_flights"), "id"), "bigint")
+        base = key_base(wh, "stg_flights", "id")
+        keyed = with_dense_keys(rows.drop("response_id", "pos"), "id", base, "bigint")
         if keyed.isEmpty():
             return keyed.select(*flights.STAGING_COLUMNS)
         wh.append("staged_responses", good.select("response_id").withColumn("segment", F.lit(segment)), segment)
-        wh.append("stg_flights", keyed, segment)
+        append_keyed(wh, "stg_flights", segment, base, keyed)
         return keyed.select(*flights.STAGING_COLUMNS)
     finally:
         parsed.unpersist()
@@ -96,25 +126,27 @@ def _append_if_any(wh: Warehouse, table: str, rows: DataFrame, prefix: str) -> N
         wh.append(table, rows, new_segment(prefix))
 
 
+def _build_dimension(wh: Warehouse, table: str, key: str, members) -> DataFrame:
+    base = key_base(wh, table, key)
+    fresh = members(wh.read("stg_flights"), wh.read(table), base)
+    if not fresh.isEmpty():
+        append_keyed(wh, table, new_segment("build"), base, fresh)
+    return wh.read(table)
+
+
 def build_dim_airports(wh: Warehouse) -> DataFrame:
     """Add unseen staged airport codes; returns the whole dimension after the load."""
-    _append_if_any(wh, "dim_airports", dimensions.new_airports(wh.read("stg_flights"), wh.read("dim_airports")),
-                   "build")
-    return wh.read("dim_airports")
+    return _build_dimension(wh, "dim_airports", "airport_key", dimensions.new_airports)
 
 
 def build_dim_airlines(wh: Warehouse) -> DataFrame:
     """Add unseen named airline codes; returns the whole dimension after the load."""
-    _append_if_any(wh, "dim_airlines", dimensions.new_airlines(wh.read("stg_flights"), wh.read("dim_airlines")),
-                   "build")
-    return wh.read("dim_airlines")
+    return _build_dimension(wh, "dim_airlines", "airline_key", dimensions.new_airlines)
 
 
 def build_dim_aircraft(wh: Warehouse) -> DataFrame:
     """Add unseen staged airframes; returns the whole dimension after the load."""
-    _append_if_any(wh, "dim_aircraft", dimensions.new_aircraft(wh.read("stg_flights"), wh.read("dim_aircraft")),
-                   "build")
-    return wh.read("dim_aircraft")
+    return _build_dimension(wh, "dim_aircraft", "aircraft_key", dimensions.new_aircraft)
 
 
 def seed_calendar(wh: Warehouse) -> DataFrame:
@@ -152,11 +184,12 @@ def load_schedule_facts(wh: Warehouse, last_id=_UNSET, incremental: bool = False
         if bound is not None:
             stg = stg.where(F.col("id") > F.lit(bound))
     rows = facts.schedule_facts(stg, wh.read("dim_airports"), wh.read("dim_airlines"))
-    keyed = with_dense_keys(rows, "flight_key", max_key(wh.read("fact_flights"), "flight_key"), "bigint")
+    base = key_base(wh, "fact_flights", "flight_key")
+    keyed = with_dense_keys(rows, "flight_key", base, "bigint")
     if keyed.isEmpty():
         return keyed.select(*facts.FACT_COLUMNS)
     segment = new_segment("schedule")
-    wh.append("fact_flights", keyed, segment)
+    append_keyed(wh, "fact_flights", segment, base, keyed)
     if incremental:
         state = keyed.agg(F.max("id").alias("last_id")).select(
             F.lit(SCHEDULE_FACTS_JOB).alias("job"), "last_id", F.localtimestamp().alias("recorded_at"))
@@ -215,9 +248,12 @@ def load_weather(wh: Warehouse, envelopes: DataFrame, segment: str | None = None
     parsed = parse_metar_bodies(spread(envelopes)).persist()
     try:
         record_rejects(wh, "weather", parsed, segment)
-        rows = weather.weather_rows(weather.scan_metar_feed(parsed))
-        stored = weather.store_reports(rows, wh.read("dim_weather", exclude=(segment,)))
-        wh.append("dim_weather", stored, segment)
+        rows = weather.weather_rows(weather.scan_metar_feed(parsed)).persist()
+        base = key_base(wh, "dim_weather", "weather_key", segment)
+        stored = weather.store_reports(rows, _reports_in_range(wh.read("dim_weather", exclude=(segment,)), rows),
+                                       base)
+        append_keyed(wh, "dim_weather", segment, base, stored)
+        rows.unpersist()
         counts = parsed.agg(F.count_if((F.col("http_status") == 200) & F.col("parsed")).alias("offered"),
                             F.count(F.lit(1)).alias("total")).first()
         record_metrics(wh, load, segment, counts["offered"], stored.count(), counts["total"] - counts["offered"])
@@ -226,6 +262,19 @@ def load_weather(wh: Warehouse, envelopes: DataFrame, segment: str | None = None
         parsed.unpersist()
 
 
+def _reports_in_range(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Stored reports that can conflict with a batch: those inside its observation-time range.
+
+    The range is two scalars from the batch; the filter reaches the Parquet
+    scan, so row groups outside it are skipped instead of anti-joining the
+    whole history on every micro-batch.
+    """
+    lo, hi = rows.agg(F.min("observation_time"), F.max("observation_time")).first()
+    if lo is None:
+        return stored.where(F.lit(False))
+    return stored.where(F.col("observation_time").between(F.lit(lo), F.lit(hi)))
+
+
 def clean_weather(wh: Warehouse) -> DataFrame:
     """Rebuild ``stg_avwx`` from all stored reports (ids from 1); keeps the old one if there are none."""
     source = wh.read("dim_weather")
@@ -273,8 +322,9 @@ def _load_positions(wh: Warehouse, envelopes: DataFrame, segment: str) -> DataFr
     wh.append("dim_date", dates.where(F.col("is_new")).drop("is_new"), segment)
 
     decoded = positions.decode_state_vectors(envelopes, with_ingested_at=True).checkpoint(eager=True)
-    aircraft = positions.resolve_aircraft_keys(decoded, wh.read("dim_aircraft", exclude=(segment,)))
-    wh.append("dim_aircraft", aircraft.where(F.col("is_new")).drop("is_new"), segment)
+    aircraft_base = key_base(wh, "dim_aircraft", "aircraft_key", segment)
+    aircraft = positions.resolve_aircraft_keys(decoded, wh.read("dim_aircraft", exclude=(segment,)), aircraft_base)
+    append_keyed(wh, "dim_aircraft", segment, aircraft_base, aircraft.where(F.col("is_new")).drop("is_new"))
 
     keys = aircraft.select("icao24", "aircraft_key")
     unnamed = decoded.where(F.col("icao24").isNull()).join(envelopes.select("response_id", "http_status"),
@@ -288,9 +338,9 @@ def _load_positions(wh: Warehouse, envelopes: DataFrame, segment: str) -> DataFr
         "icao24", "aircraft_key", date_key("ingested_at").alias("date_key"),
         F.col("ingested_at").alias("snapshot_time"), "latitude", "longitude",
         F.col("baro_altitude").alias("altitude"), "velocity", "on_ground")
-    keyed = with_dense_keys(rows, "flight_key", max_key(wh.read("fact_flights", exclude=(segment,)), "flight_key"),
-                            "bigint")
-    wh.append("fact_flights", keyed, segment)
+    fact_base = key_base(wh, "fact_flights", "flight_key", segment)
+    keyed = with_dense_keys(rows, "flight_key", fact_base, "bigint")
+    append_keyed(wh, "fact_flights", segment, fact_base, keyed)
     return keyed.select("icao24", "aircraft_key", "date_key", "snapshot_time", "latitude", "longitude",
                         "altitude", "velocity", "on_ground")
 

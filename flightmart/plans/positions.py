@@ -121,11 +121,12 @@ def documents_as_json(documents: DataFrame) -> DataFrame:
     return documents.select("snapshot_time", F.to_json(doc, {"ignoreNullFields": "false"}).alias("doc"))
 
 
-def resolve_aircraft_keys(decoded: DataFrame, dim_aircraft: DataFrame) -> DataFrame:
+def resolve_aircraft_keys(decoded: DataFrame, dim_aircraft: DataFrame, after: int | None = None) -> DataFrame:
     """Key per distinct lower-cased airframe; unseen ones get their first callsign and sighting.
 
     ``decoded`` needs ``ingested_at`` (``decode_state_vectors(..., True)``). New
-    keys are numbered above the dimension's largest key and checkpointed.
+    keys are numbered above ``after`` (default: the dimension's largest key) and
+    checkpointed.
     """
     firsts = (decoded.where(F.col("icao24").isNotNull())
               .groupBy(normalize_icao24("icao24").alias("icao24"))
@@ -140,7 +141,8 @@ def resolve_aircraft_keys(decoded: DataFrame, dim_aircraft: DataFrame) -> DataFr
     unseen = joined.where(F.col("_key").isNull()).select(
         "icao24", F.lit(True).alias("is_new"), F.col("_first.callsign").alias("callsign"),
         F.col("_first.ingested_at").alias("first_seen"))
-    unseen = with_dense_keys(unseen, "aircraft_key", max_key(dim_aircraft, "aircraft_key"), "int")
+    base = max_key(dim_aircraft, "aircraft_key") if after is None else after
+    unseen = with_dense_keys(unseen, "aircraft_key", base, "int")
     return known.unionByName(unseen.select(*known.columns))
 
 

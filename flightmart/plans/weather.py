@@ -81,10 +81,11 @@ def reports_to_store(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return new_members(rows, stored, PAIR, ["response_id"])
 
 
-def store_reports(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """New reports with weather keys above the stored maximum (checkpointed)."""
+def store_reports(rows: DataFrame, stored: DataFrame, after: int | None = None) -> DataFrame:
+    """New reports with weather keys above ``after`` (default: the stored maximum), checkpointed."""
     fresh = reports_to_store(rows, stored)
-    return with_dense_keys(fresh, "weather_key", max_key(stored, "weather_key"), "bigint")
+    base = max_key(stored, "weather_key") if after is None else after
+    return with_dense_keys(fresh, "weather_key", base, "bigint")
 
 
 def resolve_weather_keys(rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -269,3 +269,15 @@ def test_compaction_keeps_content(spark, sf):
     wh.compact("stg_flights")
     assert wh.segments("stg_flights") == []
     assert oracle.spark_rows(wh.read("stg_flights")) == before
+
+
+def test_key_marks_make_retries_reuse_and_later_loads_continue_keys(spark, sf):
+    wh = fresh(spark, sf)
+    env = read_envelopes(spark, sf, "weather")
+    first = sorted(keys(loads.load_weather(wh, env.where(F.col("response_id") <= 150), "b1"), "weather_key"))
+    retry = sorted(keys(loads.load_weather(wh, env.where(F.col("response_id") <= 150), "b1"), "weather_key"))
+    assert first == retry
+    later = keys(loads.load_weather(wh, env.where(F.col("response_id") > 150), "b2"), "weather_key")
+    assert min(later) == max(first) + 1
+    marks = {r.segment: r.last_key for r in wh.read("key_marks").collect()}
+    assert marks == {"b1": max(first), "b2": max(later)}
