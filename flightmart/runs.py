@@ -96,9 +96,14 @@ def quarantine_bad_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def create_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the warehouse tables in a new, empty warehouse (``tables_dir`` is not used as a seed)."""
-    run = run_folder(spark, "create-warehouse")
-    return loads.create_warehouse(Warehouse(spark, f"{run}/warehouse"))
+    """Create the warehouse tables that the tables as loaded so far lack; report each table and its rows."""
+    wh, _ = _open(spark, tables_dir, "create-warehouse")
+    created = loads.create_warehouse(wh)
+    counts = None
+    for table in loads.WAREHOUSE_TABLES:
+        part = wh.read(table).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table"), "rows")
+        counts = part if counts is None else counts.unionByName(part)
+    return created.join(counts, "table")
 
 
 def export_snapshot_documents_json(spark: SparkSession, tables_dir: str) -> DataFrame:
