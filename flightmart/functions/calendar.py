@@ -27,6 +27,39 @@ def epoch_seconds_to_ntz(c: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
 
 
+def epoch_micros(c: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zoneless timestamp, read as UTC wall clock.
+
+    Built from the calendar parts, which are zone-free on ``timestamp_ntz``
+    (``timestamp_diff`` goes through the session time zone and is off by an
+    hour for wall-clock times that a daylight-saving change skips there).
+    """
+    t = _col(c)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = days * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+
+
+def utc_instant(c: Column | str) -> Column:
+    """A zoneless UTC wall-clock time as an instant (``timestamp``), whatever the session time zone."""
+    return F.timestamp_micros(epoch_micros(c))
+
+
+def instant_to_ntz(c: Column | str) -> Column:
+    """An instant back to its zoneless UTC wall clock, whatever the session time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), F.expr(_EPOCH))
+
+
+def hour_start(c: Column | str) -> Column:
+    """A zoneless time floored to its hour (``date_trunc`` would go through the session time zone)."""
+    return F.timestamp_add("HOUR", F.hour(_col(c)), F.to_date(_col(c)).cast("timestamp_ntz"))
+
+
+def week_start(c: Column | str) -> Column:
+    """The Monday of a zoneless time's ISO week, as a date."""
+    return F.date_sub(F.to_date(_col(c)), F.weekday(_col(c)))
+
+
 def date_key(c: Column | str) -> Column:
     """Calendar key YYYYMMDD as an integer."""
     return F.date_format(_col(c), "yyyyMMdd").cast("int")

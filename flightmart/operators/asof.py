@@ -14,11 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.functions.calendar import epoch_micros
 from flightmart.operators.lookups import bounded_broadcast
 
 
 def _bucket(ts, width_seconds: int):
-    return F.floor(F.unix_micros(ts.cast("timestamp")) / F.lit(width_seconds * 1_000_000)).cast("bigint")
+    """Bucket number of a zoneless time; uniform width, independent of the session time zone."""
+    return F.floor(epoch_micros(ts) / F.lit(width_seconds * 1_000_000)).cast("bigint")
 
 
 def asof_latest(left: DataFrame, left_id: str, left_key: str, left_time: str,

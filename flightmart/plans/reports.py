@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.functions import normalize_iata, normalize_icao24
+from flightmart.functions import hour_start, normalize_iata, normalize_icao24, week_start
 from flightmart.operators import bounded_broadcast, gap_segments
 
 ON_TIME_MINUTES = 15
@@ -104,7 +104,7 @@ def route_delay_trend(fact: DataFrame, dim_airports: DataFrame) -> DataFrame:
             .join(_airports(dim_airports, "departure_airport_key", "departure_iata"), "departure_airport_key")
             .join(_airports(dim_airports, "arrival_airport_key", "arrival_iata"), "arrival_airport_key"))
     weekly = rows.groupBy("departure_iata", "arrival_iata",
-                          F.to_date(F.date_trunc("week", "scheduled_departure")).alias("week")).agg(
+                          week_start("scheduled_departure").alias("week")).agg(
         F.count(F.lit(1)).alias("n_flights"), F.avg("departure_delay_min").alias("avg_delay_min"))
     previous = F.lag("avg_delay_min").over(Window.partitionBy("departure_iata", "arrival_iata").orderBy("week"))
     return weekly.withColumn("previous_avg_delay_min", previous) \
@@ -203,7 +203,7 @@ def gva_arrivals_by_hour(stg: DataFrame, airport: str = "GVA", late_minutes: int
     """Hourly arrivals at the hub by current status, each flight counted once."""
     latest = latest_flight_status(stg).where(F.upper("arrival_iata") == F.lit(airport.upper()))
     return (latest.where(F.col("scheduled_arrival").isNotNull())
-            .groupBy(F.date_trunc("hour", "scheduled_arrival").cast("timestamp_ntz").alias("hour"), "status")
+            .groupBy(hour_start("scheduled_arrival").alias("hour"), "status")
             .agg(F.count(F.lit(1)).alias("n_flights"),
                  F.count_if(F.col("arrival_delay") > late_minutes).alias("n_delayed")))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart import schemas
+from flightmart.functions.calendar import instant_to_ntz
 
 # feed name -> (landed table name, envelope schema, topic)
 FEEDS = {
@@ -67,7 +68,7 @@ def stream_envelopes(spark: SparkSession, feed: str, folder: str | None = None,
         raw = (spark.readStream.format("kafka").option("subscribe", topic)
                .option("startingOffsets", starting_offsets).options(**kafka).load())
         cols = [F.col("offset").alias("response_id"),
-                F.col("timestamp").cast("timestamp_ntz").alias("ingested_at"),
+                instant_to_ntz(F.col("timestamp")).alias("ingested_at"),
                 F.lit(200).alias("http_status")]
         if feed == "flights":
             cols.append(F.lit(None).cast("string").alias("arr_iata"))

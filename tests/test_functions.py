@@ -81,3 +81,23 @@ def test_calendar_parts(spark):
 def test_co2_estimate_is_sixty_kg(spark):
     assert spark.range(1).select(estimate_co2()).first()[0] == Decimal("60.00")
     assert spark.range(1).select(estimate_co2(1000)).first()[0] == Decimal("150.00")
+
+
+def test_time_parts_do_not_depend_on_the_session_time_zone(spark):
+    from flightmart.functions import epoch_micros, hour_start, instant_to_ntz, utc_instant, week_start
+    rows = spark.createDataFrame([(dt.datetime(2024, 3, 10, 10, 30, 15),), (dt.datetime(1969, 12, 31, 23, 59, 59),),
+                                  (dt.datetime(2024, 3, 31, 2, 30),), (None,)], "t timestamp_ntz")
+    cols = [epoch_micros("t").alias("us"), hour_start("t").alias("hour"), week_start("t").alias("week"),
+            instant_to_ntz(utc_instant("t")).alias("back")]
+    want = [(1710066615000000, dt.datetime(2024, 3, 10, 10), dt.date(2024, 3, 4), dt.datetime(2024, 3, 10, 10, 30, 15)),
+            (-1000000, dt.datetime(1969, 12, 31, 23), dt.date(1969, 12, 29), dt.datetime(1969, 12, 31, 23, 59, 59)),
+            (1711852200000000, dt.datetime(2024, 3, 31, 2), dt.date(2024, 3, 25), dt.datetime(2024, 3, 31, 2, 30)),
+            (None, None, None, None)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # A half-hour offset zone and a zone whose clocks skip 02:00-03:00 on 2024-03-31.
+        for tz in ("UTC", "Asia/Kolkata", "Europe/Zurich"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            assert [tuple(r) for r in rows.select(*cols).collect()] == want, tz
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
