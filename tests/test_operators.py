@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from flightmart.operators import asof_latest, first_per_key, gap_segments, new_members, with_dense_keys
@@ -75,8 +77,21 @@ def test_gap_segments_match_brute_force(spark):
     assert got == _brute_segments(rows, 1800)
 
 
-def test_asof_latest_matches_brute_force(spark):
-    base = dt.datetime(2026, 2, 1, 6, 0)
+# Europe/Zurich skips 02:00-03:00 on 2026-03-29 and repeats it on 2026-10-25; the join must read
+# zoneless times as they are, whatever the session time zone.
+@pytest.mark.parametrize("zone,base", [("UTC", dt.datetime(2026, 2, 1, 6, 0)),
+                                       ("Europe/Zurich", dt.datetime(2026, 3, 28, 23, 0)),
+                                       ("Europe/Zurich", dt.datetime(2026, 10, 24, 23, 0))])
+def test_asof_latest_matches_brute_force(spark, zone, base):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        _check_asof_against_brute_force(spark, base)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def _check_asof_against_brute_force(spark, base):
     right = [(i, "LSGG" if i % 3 else "LFPG", base + dt.timedelta(minutes=25 * i)) for i in range(1, 40)]
     right.append((1000, "LSGG", base + dt.timedelta(minutes=25 * 4)))  # tie with report 4: smaller key wins
     right.append((2000, "LSGG", None))
@@ -95,3 +110,17 @@ def test_asof_latest_matches_brute_force(spark):
                 best = (wk, obs)
         want[fk] = best or (None, None)
     assert got == want
+
+
+def test_asof_latest_reads_wall_clock_across_a_repeated_hour(spark):
+    # In Europe/Zurich 02:00-03:00 happens twice on 2026-10-25: 01:45 to 03:30 is 1 h 45 min of wall
+    # clock but 2 h 45 min of elapsed time. Times are zoneless, so the report is within two hours.
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Zurich")
+    try:
+        rdf = spark.createDataFrame([(1, "LSGG", dt.datetime(2026, 10, 25, 1, 45))], "wk bigint, st string, obs timestamp_ntz")
+        ldf = spark.createDataFrame([(7, "LSGG", dt.datetime(2026, 10, 25, 3, 30))], "fk bigint, st string, dep timestamp_ntz")
+        got = [(r.fk, r.wk) for r in asof_latest(ldf, "fk", "st", "dep", rdf, "wk", "st", "obs", 7200).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [(7, 1)]
