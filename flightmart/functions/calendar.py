@@ -50,6 +50,11 @@ def instant_to_ntz(c: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), F.expr(_EPOCH))
 
 
+def utc_now() -> Column:
+    """The current time as a zoneless UTC wall clock, one value per query."""
+    return instant_to_ntz(F.current_timestamp())
+
+
 def hour_start(c: Column | str) -> Column:
     """A zoneless time floored to its hour (``date_trunc`` would go through the session time zone)."""
     return F.timestamp_add("HOUR", F.hour(_col(c)), F.to_date(_col(c)).cast("timestamp_ntz"))

@@ -23,6 +23,7 @@ import time
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightmart.functions import utc_now
 from flightmart.operators import bounded_broadcast
 from flightmart.plans.reports import ON_TIME_MINUTES, schedule_rows
 from flightmart.sources import Warehouse
@@ -148,7 +149,7 @@ def predict_departure_delay(wh: Warehouse, model_dir: str) -> DataFrame:
         [(name, train.count(), test.count(), _mae(scored_test),
           _mae(test.withColumn("delay_hat", F.lit(median))), _auc(scored_test))],
         "model string, n_train bigint, n_test bigint, mae double, baseline_mae double, auc double",
-    ).withColumn("trained_at", F.localtimestamp())
+    ).withColumn("trained_at", utc_now())
     wh.append("model_metrics", metrics, f"{name}-{wh.version('model_metrics')}")
 
     scored = apply_cells(feats, cells, cols, median, late_rate).select(
@@ -156,7 +157,7 @@ def predict_departure_delay(wh: Warehouse, model_dir: str) -> DataFrame:
         F.round("delay_hat").cast("int").alias("predicted_delay_min"),
         F.round("p_late", 2).cast("decimal(5,2)").alias("prediction_probability"),
         F.lit(name).alias("prediction_model"),
-        F.localtimestamp().alias("prediction_timestamp")).checkpoint(eager=True)
+        utc_now().alias("prediction_timestamp")).checkpoint(eager=True)
 
     predicted = ["predicted_delay_min", "prediction_probability", "prediction_model", "prediction_timestamp"]
     wh.replace("fact_flights", fact.drop(*predicted).join(scored, "flight_key", "left"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions import normalize_iata, normalize_icao24
+from flightmart.functions import normalize_iata, normalize_icao24, utc_now
 from flightmart.operators import bounded_broadcast, max_key, with_dense_keys
 
 # Placeholder attributes of members created from staging.
@@ -94,7 +94,7 @@ def new_aircraft(stg: DataFrame, dim_aircraft: DataFrame, after: int | None = No
     return keyed.select(
         "aircraft_key", "icao24", *[F.lit(v).alias(k) for k, v in UNKNOWN_AIRCRAFT.items()],
         null.alias("aircraft_type"), null.alias("engine_type"),
-        F.localtimestamp().alias("first_seen"), F.lit(None).cast("timestamp_ntz").alias("last_seen"),
+        utc_now().alias("first_seen"), F.lit(None).cast("timestamp_ntz").alias("last_seen"),
         null.alias("callsign"))
 
 

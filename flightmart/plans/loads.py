@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions import date_key
+from flightmart.functions import date_key, utc_now
 from flightmart.operators import asof_latest, bounded_broadcast, max_key, with_dense_keys
 from flightmart.plans import dimensions, facts, flights, positions, quality, reports, weather
 from flightmart.sources import (
@@ -49,7 +49,7 @@ def record_metrics(wh: Warehouse, load: str, segment: str, offered: int, inserte
     row = wh.spark.createDataFrame(
         [(load, segment, offered, inserted, offered - inserted, rejected)],
         "load string, segment string, offered bigint, inserted bigint, ignored bigint, rejected bigint",
-    ).withColumn("recorded_at", F.localtimestamp())
+    ).withColumn("recorded_at", utc_now())
     wh.append("load_metrics", row, f"{load}-{segment}")
     return row
 
@@ -192,7 +192,7 @@ def load_schedule_facts(wh: Warehouse, last_id=_UNSET, incremental: bool = False
     append_keyed(wh, "fact_flights", segment, base, keyed)
     if incremental:
         state = keyed.agg(F.max("id").alias("last_id")).select(
-            F.lit(SCHEDULE_FACTS_JOB).alias("job"), "last_id", F.localtimestamp().alias("recorded_at"))
+            F.lit(SCHEDULE_FACTS_JOB).alias("job"), "last_id", utc_now().alias("recorded_at"))
         wh.append("load_state", state, segment)
     return keyed.select(*facts.FACT_COLUMNS)
 
