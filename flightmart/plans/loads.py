@@ -86,10 +86,18 @@ def append_keyed(wh: Warehouse, table: str, segment: str, base: int, keyed: Data
 
 # -- staging --
 
-def staged_responses(wh: Warehouse) -> DataFrame:
-    """Responses whose staging segment is complete."""
+def staged_responses(wh: Warehouse, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    """Responses whose staging segment is complete, optionally only ids in ``[lo, hi]``.
+
+    The id range is a plain filter on the ledger, so it reaches the Parquet
+    scan: a load reads the ledger entries that could match its own responses,
+    not the whole staging history.
+    """
     done = wh.segments("stg_flights")
-    return wh.read("staged_responses").where(F.col("segment").isin(done)).select("response_id").distinct()
+    ledger = wh.read("staged_responses").where(F.col("segment").isin(done))
+    if lo is not None and hi is not None:
+        ledger = ledger.where(F.col("response_id").between(F.lit(lo), F.lit(hi)))
+    return ledger.select("response_id").distinct()
 
 
 def stage_flights(wh: Warehouse, responses: DataFrame, segment: str | None = None) -> DataFrame:
@@ -105,7 +113,8 @@ def stage_flights(wh: Warehouse, responses: DataFrame, segment: str | None = Non
     try:
         record_rejects(wh, "flights", parsed, segment)
         wh.append("call_report", quality.failed_responses({"flights": parsed}), segment)
-        todo = parsed.join(staged_responses(wh), "response_id", "left_anti")
+        lo, hi = parsed.agg(F.min("response_id"), F.max("response_id")).first()
+        todo = parsed.join(staged_responses(wh, lo, hi), "response_id", "left_anti")
         good = todo.where(F.col("http_status") == 200)
         rows = flights.staging_rows(flights.flatten_flights(good, with_ingested_at=True))
         base = key_base(wh, "stg_flights", "id")
