@@ -71,17 +71,23 @@ def key_base(wh: Warehouse, table: str, key: str, segment: str | None = None) ->
     return max_key(wh.read(table, exclude=(segment,) if segment else ()), key)
 
 
-def mark_keys(wh: Warehouse, table: str, segment: str, base: int, keyed: DataFrame) -> None:
-    """Record the keys a write is about to use; written before the rows, so a crash leaves a gap, never a reuse."""
-    last = base + keyed.count()
+def mark_keys(wh: Warehouse, table: str, segment: str, base: int, keyed: DataFrame, n: int | None = None) -> int:
+    """Record the keys a write is about to use; written before the rows, so a crash leaves a gap, never a reuse.
+
+    ``n`` is the row count of ``keyed`` when the caller already has it. Returns the row count.
+    """
+    n = keyed.count() if n is None else n
+    last = base + n
     row = wh.spark.createDataFrame([(table, segment, last)], "table string, segment string, last_key bigint")
     wh.append("key_marks", row, f"{table}-{segment}")
+    return n
 
 
-def append_keyed(wh: Warehouse, table: str, segment: str, base: int, keyed: DataFrame) -> None:
-    """Mark, then append, rows numbered above ``base``."""
-    mark_keys(wh, table, segment, base, keyed)
+def append_keyed(wh: Warehouse, table: str, segment: str, base: int, keyed: DataFrame, n: int | None = None) -> int:
+    """Mark, then append, rows numbered above ``base``; returns the number of rows appended."""
+    n = mark_keys(wh, table, segment, base, keyed, n)
     wh.append(table, keyed, segment)
+    return n
 
 
 # -- staging --
@@ -119,10 +125,11 @@ def stage_flights(wh: Warehouse, responses: DataFrame, segment: str | None = Non
         rows = flights.staging_rows(flights.flatten_flights(good, with_ingested_at=True))
         base = key_base(wh, "stg_flights", "id")
         keyed = with_dense_keys(rows.drop("response_id", "pos"), "id", base, "bigint")
-        if keyed.isEmpty():
+        n = keyed.count()
+        if n == 0:
             return keyed.select(*flights.STAGING_COLUMNS)
         wh.append("staged_responses", good.select("response_id").withColumn("segment", F.lit(segment)), segment)
-        append_keyed(wh, "stg_flights", segment, base, keyed)
+        append_keyed(wh, "stg_flights", segment, base, keyed, n)
         return keyed.select(*flights.STAGING_COLUMNS)
     finally:
         parsed.unpersist()
@@ -138,8 +145,9 @@ def _append_if_any(wh: Warehouse, table: str, rows: DataFrame, prefix: str) -> N
 def _build_dimension(wh: Warehouse, table: str, key: str, members) -> DataFrame:
     base = key_base(wh, table, key)
     fresh = members(wh.read("stg_flights"), wh.read(table), base)
-    if not fresh.isEmpty():
-        append_keyed(wh, table, new_segment("build"), base, fresh)
+    n = fresh.count()
+    if n:
+        append_keyed(wh, table, new_segment("build"), base, fresh, n)
     return wh.read(table)
 
 
@@ -195,10 +203,11 @@ def load_schedule_facts(wh: Warehouse, last_id=_UNSET, incremental: bool = False
     rows = facts.schedule_facts(stg, wh.read("dim_airports"), wh.read("dim_airlines"))
     base = key_base(wh, "fact_flights", "flight_key")
     keyed = with_dense_keys(rows, "flight_key", base, "bigint")
-    if keyed.isEmpty():
+    n = keyed.count()
+    if n == 0:
         return keyed.select(*facts.FACT_COLUMNS)
     segment = new_segment("schedule")
-    append_keyed(wh, "fact_flights", segment, base, keyed)
+    append_keyed(wh, "fact_flights", segment, base, keyed, n)
     if incremental:
         state = keyed.agg(F.max("id").alias("last_id")).select(
             F.lit(SCHEDULE_FACTS_JOB).alias("job"), "last_id", utc_now().alias("recorded_at"))
@@ -261,11 +270,11 @@ def load_weather(wh: Warehouse, envelopes: DataFrame, segment: str | None = None
         base = key_base(wh, "dim_weather", "weather_key", segment)
         stored = weather.store_reports(rows, _reports_in_range(wh.read("dim_weather", exclude=(segment,)), rows),
                                        base)
-        append_keyed(wh, "dim_weather", segment, base, stored)
+        inserted = append_keyed(wh, "dim_weather", segment, base, stored)
         rows.unpersist()
         counts = parsed.agg(F.count_if((F.col("http_status") == 200) & F.col("parsed")).alias("offered"),
                             F.count(F.lit(1)).alias("total")).first()
-        record_metrics(wh, load, segment, counts["offered"], stored.count(), counts["total"] - counts["offered"])
+        record_metrics(wh, load, segment, counts["offered"], inserted, counts["total"] - counts["offered"])
         return stored.select(*weather.STORED_COLUMNS)
     finally:
         parsed.unpersist()
