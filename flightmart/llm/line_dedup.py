@@ -78,8 +78,9 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         source.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("pos", "line"))
         .select("doc_id", "pos", line.alias("key")).where(F.char_length("key") >= min_chars)
         .select("doc_id", "pos", *wide_hash(F.col("key"))), "lines")
-    shared = (lines.groupBy(*KEY, "doc_id").agg(F.lit(1).alias("one")).groupBy(*KEY).agg(F.count("one").alias("n_docs"))
-              .where(F.col("n_docs") >= min_docs).select(*KEY))
+    # written first, so that the join below reads two plain shuffles and a line in very many documents can be split up
+    shared = work.save((lines.groupBy(*KEY, "doc_id").agg(F.lit(1).alias("one")).groupBy(*KEY).agg(F.count("one").alias("n_docs"))
+              .where(F.col("n_docs") >= min_docs).select(*KEY)), "shared")
     repeated = work.save(lines.join(shared, KEY, "left_semi"), "repeated")
 
     runs = LineRuns(work, fanout)
