@@ -43,35 +43,46 @@ def band_lexicon(docs: DataFrame, text_col: str = "text", rarest: float = RAREST
     return counted.where(F.col("n_docs").between(max(2, rarest * total), max(2, commonest * total))).select("term")
 
 
+def _mask(level: Column) -> Column:
+    return F.pow(F.lit(2.0), level).cast("long") - 1
+
+
 def _level_hashes(terms: Column, level: Column) -> Column:
     """Per subset of a level, 32 bits of the hash of its sorted terms; null where the document has none."""
-    mask = F.pow(F.lit(2.0), level).cast("long") - 1
-    chosen = F.filter(terms, lambda t: t.bitwiseAND(mask) < SUBSETS)
+    def subsets(own: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.lit(SUBSETS - 1).cast("long")), lambda j: subset(own, j))
 
-    def subset(j: Column) -> Column:
-        own = F.filter(chosen, lambda t: t.bitwiseAND(mask) == j)
-        return F.when(F.size(own) > 0, F.hash(own))
+    def subset(own: Column, j: Column) -> Column:
+        members = F.filter(own, lambda t: t["subset"] == j)
+        return F.when(F.size(members) > 0, F.hash(members))
 
-    return F.transform(F.sequence(F.lit(0).cast("long"), F.lit(SUBSETS - 1).cast("long")), subset)
+    marked = F.filter(F.transform(terms, lambda t: F.struct(t.bitwiseAND(_mask(level)).alias("subset"), t.alias("term"))),
+                      lambda t: t["subset"] < SUBSETS)
+    # a lambda's argument is worked out once; written in place, the marked terms would be computed for every subset
+    return F.transform(F.array(marked), subsets)[0]
 
 
 def fingerprint_texts(texts: DataFrame, lexicon: DataFrame, key_cols: list[str], text_col: str = "text") -> DataFrame:
     """Add fingerprints to texts: the key columns, ``level`` and ``hashes`` (two levels of 64 hashes each).
 
-    ``lexicon`` is a band lexicon. A text without a term in the band is hashed
-    as a whole (level -1, one hash), so that equal texts always have equal
-    fingerprints; a null text counts as empty. The key columns identify a text;
-    repeated rows are returned once.
+    ``lexicon`` is a band lexicon. A text without a term of the band in any
+    subset is hashed as a whole (level -1, one hash), so that equal texts always
+    have equal fingerprints; a null text counts as empty. The key columns
+    identify a text; repeated rows are returned once.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    terms = texts.select(*key_cols, F.hash(text).alias("whole"), F.explode(term_hashes(text)).alias("term"))
-    marked = terms.join(F.broadcast(lexicon.withColumn("kept", F.col("term"))), "term", "left")
-    grouped = marked.groupBy(*key_cols, "whole").agg(F.sort_array(F.collect_set("kept")).alias("terms"))
-    # half to one term a subset
-    level = F.greatest(F.lit(6), F.ceil(F.log2(F.size("terms").cast("double"))).cast("int"))
-    leveled = grouped.withColumn("level", F.when(F.size("terms") == 0, -1).otherwise(level))
-    return leveled.select(*key_cols, "level", F.when(F.col("level") < 0, F.array("whole")).otherwise(
-        F.concat(_level_hashes(F.col("terms"), F.col("level")), _level_hashes(F.col("terms"), F.col("level") + 1))).alias("hashes"))
+    hashed = texts.select(*key_cols, F.hash(text).alias("whole"), term_hashes(text).alias("terms"))
+    level = F.greatest(F.lit(6), F.ceil(F.log2(F.size("terms").cast("double"))).cast("int") - 1)
+    hashed = hashed.withColumn("level", level)
+    # only terms that some subset of this level holds go on, and one null that keeps texts without any
+    chosen = F.filter("terms", lambda t: t.bitwiseAND(_mask(F.col("level"))) < SUBSETS)
+    terms = hashed.select(*key_cols, "whole", "level", F.explode(F.concat(F.array(F.lit(None).cast("long")), chosen)).alias("term"))
+    known = F.broadcast(lexicon.withColumn("kept", F.col("term")))
+    marked = terms.join(known, "term", "left").where(F.col("kept").isNotNull() | F.col("term").isNull())
+    grouped = marked.groupBy(*key_cols, "whole", "level").agg(F.sort_array(F.collect_set("kept")).alias("terms"))
+    found = F.size("terms") > 0
+    return grouped.select(*key_cols, F.when(found, F.col("level")).otherwise(-1).alias("level"), F.when(
+        found, F.concat(*(_level_hashes(F.col("terms"), F.col("level") + up) for up in (0, 1)))).otherwise(F.array("whole")).alias("hashes"))
 
 
 def likeness(level_a: Column, hashes_a: Column, level_b: Column, hashes_b: Column) -> Column:
