@@ -6,7 +6,7 @@ themselves, so a changed word breaks one hash only and two fingerprints can be
 compared by the share of hashes that agree.
 
 Subsets must hold about one term of a document to be telling. So the lexicon is
-split into 2^level subsets, of which the first 64 are hashed, and the level
+split into 2^level subsets, of which the first 32 are hashed, and the level
 follows the number of the document's terms. Each document is hashed on two
 neighbouring levels; documents of similar length share at least one.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flightmart.llm.shared import Workspace
 from flightmart.sources.feeds import read_table
 
-SUBSETS = 64
+SUBSETS = 32
 RAREST, COMMONEST = 1e-4, 0.05
 _TERM_BREAK = r"[^\p{L}\p{N}]+"
 
@@ -63,7 +63,7 @@ def _level_hashes(terms: Column, level: Column) -> Column:
 
 
 def fingerprint_texts(texts: DataFrame, lexicon: DataFrame, key_cols: list[str], text_col: str = "text") -> DataFrame:
-    """Add fingerprints to texts: the key columns, ``level`` and ``hashes`` (two levels of 64 hashes each).
+    """Add fingerprints to texts: the key columns, ``level`` and ``hashes`` (two levels of 32 hashes each).
 
     ``lexicon`` is a band lexicon. A text without a term of the band in any
     subset is hashed as a whole (level -1, one hash), so that equal texts always
@@ -72,7 +72,7 @@ def fingerprint_texts(texts: DataFrame, lexicon: DataFrame, key_cols: list[str],
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     hashed = texts.select(*key_cols, F.hash(text).alias("whole"), term_hashes(text).alias("terms"))
-    level = F.greatest(F.lit(6), F.ceil(F.log2(F.size("terms").cast("double"))).cast("int") - 1)
+    level = F.greatest(F.lit(5), F.ceil(F.log2(F.size("terms").cast("double"))).cast("int") - 1)
     hashed = hashed.withColumn("level", level)
     # only terms that some subset of this level holds go on, and one null that keeps texts without any
     chosen = F.filter("terms", lambda t: t.bitwiseAND(_mask(F.col("level"))) < SUBSETS)
