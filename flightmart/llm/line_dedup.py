@@ -57,13 +57,13 @@ class LineRuns:
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 40,
-                min_docs: int = 5, batches: int = 4, fanout: int = 3) -> DataFrame:
+                min_docs: int = 5, batches: int = 4, fanout: int = 3, carry: list[str] | None = None) -> DataFrame:
     """Drop lines found in at least ``min_docs`` documents everywhere but in the largest id that holds them.
 
     Lines compare by key: ASCII white space stripped at both ends, A-Z in lower
     case. Keys under ``min_chars`` characters always stay. Returns id,
     ``n_lines`` (before), ``n_dropped`` and ``kept``, the other lines joined by
-    newlines. The documents are taken in ``batches``, largest ids first, so the
+    newlines, and the columns named in ``carry``. The documents are taken in ``batches``, largest ids first, so the
     first copy seen is the one to keep.
 
     A null text is one empty line. All copies of a line within the kept document
@@ -72,7 +72,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     empty result.
     """
     work = Workspace(docs.sparkSession, "line-dedup")
-    source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
+                         F.struct(F.lit(0), *(carry or [])).alias("carried"))
     line = lower_ascii(F.btrim("line", F.lit(ASCII_SPACE)))
     lines = work.save(
         source.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("pos", "line"))
@@ -102,7 +103,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.col("doc_id").alias(id_col), F.size("lines").cast("long").alias("n_lines"),
         F.when(F.col("drop").isNull(), 0).otherwise(F.size("drop")).cast("long").alias("n_dropped"),
         F.when(F.col("drop").isNull(), F.coalesce("text", F.lit(""))).otherwise(
-            F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")).alias("kept"))
+            F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")).alias("kept"),
+        *[F.col("carried")[c].alias(c) for c in carry or []])
 
 
 def document_line_dedup(spark: SparkSession, tables: str) -> DataFrame:

@@ -147,6 +147,16 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     return scored.select(F.col("doc_id").alias(id_col), "held_out", "score", (F.col("score") >= KEEP_FROM).cast("int").alias("predicted"))
 
 
+def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+              label_col: str = "quality") -> DataFrame:
+    """The documents, with all their columns, that score at least 0.7 after learning as ``score_quality`` does."""
+    known = labels.select(F.col(id_col).alias("known_id"), F.col(label_col).alias("label"))
+    measured = with_statistics(docs.where(~held_out(id_col)).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")))
+    train = Workspace(docs.sparkSession, "quality").save(
+        measured.drop("text").join(known, F.col("doc_id") == F.col("known_id")).drop("doc_id", "known_id"), "labelled")
+    return with_statistics(docs, text_col).where(learn_rules(train).score() >= KEEP_FROM).select(*docs.columns)
+
+
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents are worth training on, learned from the labelled ones."""
     return score_quality(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
