@@ -7,9 +7,10 @@ are split into classes; a rare token is an index key by itself, a frequent one
 only together with another of its class. As a class's first token then proves
 nothing, prefixes are extended until the keys cannot all be missed.
 
-Documents with equal sets count once. A key's documents are not paired with
-each other: each is compared with the key's smallest document, and only groups
-that this leaves unconnected are compared in full, block by block.
+Documents with equal sets count once. The documents of a key are not paired as
+rows: they meet in the group of the key's smallest document. Small histograms of
+their tokens, which bound what two sets can share, first drop the documents that
+cannot have a partner there; the others are compared in full, block by block.
 """
 
 from __future__ import annotations
@@ -17,17 +18,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightmart.llm.components import connected_components
 from flightmart.llm.shared import WORD_PATTERN, Workspace, lower_ascii
 from flightmart.sources.feeds import read_table
 
-CELLS, CLASSES, FREQUENT = 1 << 18, 16, 4
-BLOCK_TOKENS = 1_000_000
+CELLS, CLASSES, FREQUENT, BINS = 1 << 18, 16, 4, 128
+BLOCK_ROWS, BLOCK_TOKENS, TASK_ROWS = 2_000, 1_000_000, 20_000
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,19 +58,38 @@ def _set_sums(tokens: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     return sums
 
 
+def histograms(tokens: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """Tokens a bin for each set. Two sets share at most the sum of the smaller counts."""
+    bins = (mix(tokens) >> np.uint64(57)).astype(np.int64)
+    return np.bincount(owner * BINS + bins, minlength=n * BINS).reshape(n, BINS).astype(np.int32)
+
+
+def may_have_partner(bins: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets could be similar enough to another one, judging by their histograms."""
+    sizes, found = bins.sum(axis=1), np.zeros(len(bins), dtype=bool)
+    for i in range(len(bins) - 1):
+        common = np.minimum(bins[i], bins[i + 1:]).sum(axis=1)
+        possible = 100 * common >= percent * (sizes[i] + sizes[i + 1:] - common)
+        found[i + 1:] |= possible
+        found[i] |= possible.any()
+    return found
+
+
 def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each document (size and hash of its set), and at the end one for each cell of token counts."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_hash", pa.int64()), ("set_check", pa.int64())])
+    """A row for each document (size, hash and histogram of its set), and at the end one for each cell of token counts."""
+    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_hash", pa.int64()), ("set_check", pa.int64()), ("bins", pa.binary())])
     seen = np.zeros(CELLS, dtype=np.int64)
     for batch in batches:
         tokens, sizes = _flat(batch.column(1))
         seen += np.bincount((tokens % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
         owner = np.repeat(np.arange(len(sizes)), sizes)
         sums = [_set_sums(t, owner, len(sizes)).view(np.int64) for t in (tokens, ~tokens)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), *map(pa.array, sums)], schema=schema)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), *map(pa.array, sums), pa.array(
+            [row.tobytes() for row in histograms(tokens, owner, len(sizes))], pa.binary())], schema=schema)
     cells = np.flatnonzero(seen)
     nothing = pa.nulls(len(cells), pa.int64())
-    yield pa.RecordBatch.from_arrays([nothing, pa.array(seen[cells]), pa.array(cells), nothing], schema=schema)
+    yield pa.RecordBatch.from_arrays([nothing, pa.array(seen[cells]), pa.array(cells), nothing, pa.nulls(len(cells), pa.binary())],
+                                     schema=schema)
 
 
 def needed(sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -116,7 +135,10 @@ def index_keys(tokens: np.ndarray, sizes: np.ndarray, frequent: np.ndarray, perc
             break
         found.append((owner[first[same]], mix(mix(tokens[first[same]]) + tokens[second[same]])))
         apart += 1
-    return tuple(np.concatenate(part) for part in zip(*found))
+    owner, key = (np.concatenate(part) for part in zip(*found))
+    # similar sets are of the same size class or of neighbouring ones, so each set joins its own and the next
+    size_class = np.floor(np.log(sizes[owner]) / np.log(100 / percent) + 1e-9).astype(np.uint64) if percent < 100 else sizes[owner].astype(np.uint64)
+    return np.tile(owner, 2), np.concatenate([mix(key + up) for up in (size_class, size_class + np.uint64(1))])
 
 
 def similar_pairs(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -163,7 +185,7 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     work = Workspace(docs.sparkSession, "jaccard")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sets = shingle_sets(texts, words)
-    summary = work.save(sets.mapInArrow(summarise, "doc_id long, n long, set_hash long, set_check long"), "summary")
+    summary = work.save(sets.mapInArrow(summarise, "doc_id long, n long, set_hash long, set_check long, bins binary"), "summary")
     cells = summary.where("doc_id is null").groupBy("set_hash").agg(F.sum("n").alias("n"))
     total = cells.agg(F.sum("n")).first()[0] or 0
     frequent = np.zeros(CELLS, dtype=bool)
@@ -195,36 +217,49 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     shared = found.select("*", F.lag("set_hash").over(by_key).alias("previous"), F.first("set_hash").over(whole).alias("low"),
                           F.last("set_hash").over(whole).alias("high"), F.min("id").over(whole).alias("centre"))
     shared = shared.where("low <> high and not (previous <=> set_hash)")
-    # all documents that share a key with a centre; pairs of documents come up in groups of one centre only
+    # documents that share a key meet in the group of the key's smallest document
     groups = work.save(shared.select("centre", "id").distinct(), "groups")
-    members = groups.select("id").union(groups.select("centre")).distinct()
-    candidates = work.save(shingle_sets(texts.join(members, F.col("doc_id") == F.col("id"), "left_semi"), words)
-                           .groupBy("doc_id").agg(F.first("tokens").alias("tokens")), "candidates")
-    one = candidates.select(F.col("doc_id").alias("id"), F.col("tokens").alias("a"))
-    other = candidates.select(F.col("doc_id").alias("centre"), F.col("tokens").alias("b"))
-    common = F.size(F.array_intersect("a", "b"))
-    links = work.save(groups.where("id <> centre").join(one, "id").join(other, "centre").where(
-        100 * common >= percent * (F.size("a") + F.size("b") - common)).select(F.col("id").alias("a"), F.col("centre").alias("b")), "star-links")
-    joined = connected_components(work, links)
-
-    placed = groups.join(joined.withColumnRenamed("node", "id"), "id", "left").select(
-        "centre", "id", F.coalesce("component", "id").alias("component"))
-    sized = placed.join(candidates.select(F.col("doc_id").alias("id"), F.size("tokens").alias("n")), "id")
-    open_groups = sized.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.sum("n").alias("n")).where(
-        "low <> high").select("centre", F.ceil(F.col("n") / BLOCK_TOKENS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(
-        F.least(block, b).alias("i"), F.greatest(block, b).alias("j")))
-    spread = placed.join(open_groups, "centre").select("centre", "id", "component", F.explode(pairs).alias("pair"))
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        ids = rows["id"].to_numpy()
-        found = similar_pairs(list(rows["tokens"]), rows["component"].to_numpy(), percent)
-        return pd.DataFrame({"a": [ids[i] for i, _ in found], "b": [ids[j] for _, j in found]}, dtype="int64")
-
-    rest = spread.join(candidates.withColumnRenamed("doc_id", "id"), "id").groupBy("centre", "pair.i", "pair.j").applyInPandas(
-        compare, "a long, b long")
-    final = connected_components(work, links.unionByName(rest))
+    batches = max(1, -(-groups.count() // TASK_ROWS))
+
+    def in_blocks(rows: DataFrame, weight: Column, limit: int) -> DataFrame:
+        """Deal groups out to tasks; one over the limit as pairs of blocks, so that any two of its rows meet somewhere."""
+        blocks = rows.groupBy("centre").agg(F.ceil(F.sum(weight) / limit).cast("int").alias("blocks"))
+        own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+        pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(
+            F.least(own, b).alias("i"), F.greatest(own, b).alias("j")))
+        return rows.join(blocks, "centre").withColumn("pair", F.explode(pairs)).groupBy(
+            F.pmod(F.xxhash64("centre"), F.lit(batches)).alias("batch"), "pair")
+
+    def by_centre(table: pa.Table) -> Iterator[pa.Table]:
+        table = table.sort_by([("centre", "ascending"), ("id", "ascending")])
+        centres = table.column("centre").to_numpy()
+        cuts = [0, *(np.flatnonzero(centres[1:] != centres[:-1]) + 1).tolist(), len(centres)]
+        return (table.slice(begin, end - begin) for begin, end in zip(cuts, cuts[1:]))
+
+    def prune(table: pa.Table) -> pa.Table:
+        kept = []
+        for group in by_centre(table):
+            bins = np.frombuffer(b"".join(group.column("bins").to_pylist()), dtype=np.int32).reshape(-1, BINS)
+            kept.append(group.select(["centre", "id"]).filter(pa.array(may_have_partner(bins, percent))))
+        return pa.concat_tables(kept)
+
+    def compare(table: pa.Table) -> pa.Table:
+        links = []
+        for group in by_centre(table):
+            ids = group.column("id").to_numpy()
+            sets = [np.asarray(t.values) for t in group.column("tokens")]
+            links += [(ids[i], ids[j]) for i, j in similar_pairs(sets, ids, percent)]
+        a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    bins = known.select(F.col("doc_id").alias("id"), "bins").dropDuplicates(["id"])
+    hopeful = work.save(in_blocks(groups.join(bins, "id"), F.lit(1), BLOCK_ROWS).applyInArrow(
+        prune, "centre long, id long").distinct(), "hopeful")
+    members = hopeful.select("id").distinct()
+    candidates = shingle_sets(texts.join(members, F.col("doc_id") == F.col("id"), "left_semi"), words).dropDuplicates(["doc_id"])
+    compared = work.save(hopeful.join(candidates.withColumnRenamed("doc_id", "id"), "id"), "candidates")
+    links = in_blocks(compared, F.size("tokens"), BLOCK_TOKENS).applyInArrow(compare, "a long, b long")
+    final = connected_components(work, links)
 
     labelled = classes.join(final, F.col("first_id") == F.col("node"), "left").select(
         *same, F.coalesce("component", "first_id").alias("component_id"))
