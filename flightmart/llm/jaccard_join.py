@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightmart.llm.components import connected_components
@@ -221,14 +221,17 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     groups = work.save(shared.select("centre", "id").distinct(), "groups")
     batches = max(1, -(-groups.count() // TASK_ROWS))
 
-    def in_blocks(rows: DataFrame, weight: Column, limit: int) -> DataFrame:
-        """Deal groups out to tasks; one over the limit as pairs of blocks, so that any two of its rows meet somewhere."""
-        blocks = rows.groupBy("centre").agg(F.ceil(F.sum(weight) / limit).cast("int").alias("blocks"))
+    def in_blocks(rows: DataFrame, limit: int, payload: DataFrame) -> GroupedData:
+        """Deal groups out to tasks; one over the limit as pairs of blocks, so that any two of its rows meet somewhere.
+
+        The payload joins last: it is large, and so moves to its task only once.
+        """
+        blocks = rows.groupBy("centre").agg(F.ceil(F.sum("weight") / limit).cast("int").alias("blocks"))
         own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
         pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(
             F.least(own, b).alias("i"), F.greatest(own, b).alias("j")))
-        return rows.join(blocks, "centre").withColumn("pair", F.explode(pairs)).groupBy(
-            F.pmod(F.xxhash64("centre"), F.lit(batches)).alias("batch"), "pair")
+        dealt = rows.join(blocks, "centre").select("centre", "id", F.explode(pairs).alias("pair"))
+        return dealt.join(payload, "id").groupBy(F.pmod(F.xxhash64("centre"), F.lit(batches)).alias("batch"), "pair")
 
     def by_centre(table: pa.Table) -> Iterator[pa.Table]:
         table = table.sort_by([("centre", "ascending"), ("id", "ascending")])
@@ -252,13 +255,13 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
         a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
-    bins = known.select(F.col("doc_id").alias("id"), "bins").dropDuplicates(["id"])
-    hopeful = work.save(in_blocks(groups.join(bins, "id"), F.lit(1), BLOCK_ROWS).applyInArrow(
+    bins = known.select(F.col("doc_id").alias("id"), "bins")
+    hopeful = work.save(in_blocks(groups.withColumn("weight", F.lit(1)), BLOCK_ROWS, bins).applyInArrow(
         prune, "centre long, id long").distinct(), "hopeful")
-    members = hopeful.select("id").distinct()
-    candidates = shingle_sets(texts.join(members, F.col("doc_id") == F.col("id"), "left_semi"), words).dropDuplicates(["doc_id"])
-    compared = work.save(hopeful.join(candidates.withColumnRenamed("doc_id", "id"), "id"), "candidates")
-    links = in_blocks(compared, F.size("tokens"), BLOCK_TOKENS).applyInArrow(compare, "a long, b long")
+    members = hopeful.select(F.col("id").alias("doc_id")).distinct()
+    candidates = work.save(shingle_sets(texts.join(members, "doc_id", "left_semi"), words).withColumnRenamed("doc_id", "id"), "candidates")
+    sized = hopeful.join(candidates.select("id", F.size("tokens").alias("weight")), "id")
+    links = in_blocks(sized, BLOCK_TOKENS, candidates).applyInArrow(compare, "a long, b long")
     final = connected_components(work, links)
 
     labelled = classes.join(final, F.col("first_id") == F.col("node"), "left").select(
