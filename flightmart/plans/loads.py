@@ -290,7 +290,9 @@ def _reports_in_range(stored: DataFrame, rows: DataFrame) -> DataFrame:
     lo, hi = rows.agg(F.min("observation_time"), F.max("observation_time")).first()
     if lo is None:
         return stored.where(F.lit(False))
-    return stored.where(F.col("observation_time").between(F.lit(lo), F.lit(hi)))
+    # zoneless bounds: a plain literal would be an instant and shift with the session time zone
+    low, high = (F.lit(str(bound)).cast("timestamp_ntz") for bound in (lo, hi))
+    return stored.where(F.col("observation_time").between(low, high))
 
 
 def clean_weather(wh: Warehouse) -> DataFrame:
