@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -51,25 +52,38 @@ def text_statistics(text: Column) -> dict[str, Column]:
     }
 
 
+def statistic_column(name: str) -> Column:
+    return F.col(f"{PREFIX}{name}")
+
+
 @dataclass(frozen=True)
 class RuleEnsemble:
-    """Weighted rules; ``score`` is the expression that applies them to columns of statistics."""
+    """Weighted rules; ``score`` is the expression that applies them to statistics, by default columns."""
 
     base: float
     weights: dict[Rule, float]
 
-    def score(self, prefix: str = PREFIX) -> Column:
+    def score(self, statistic: Callable[[str], Column] = statistic_column) -> Column:
         total = F.lit(self.base)
         for rule, weight in self.weights.items():
-            total = total + F.when(rule_column(rule, prefix), weight).otherwise(0.0)
+            total = total + F.when(rule_column(rule, statistic), weight).otherwise(0.0)
         return 1 / (1 + F.exp(-total))
 
+    def score_text(self, text: Column) -> Column:
+        """The score of a text, whose statistics are taken once and not again in every rule.
+
+        Spark would copy their expressions into each rule of a filter; as the
+        element of an array they are a value by the time the rules see them.
+        """
+        taken = F.array(F.struct(*[value.alias(name) for name, value in text_statistics(text).items()]))
+        return F.transform(taken, lambda one: self.score(one.getField))[0]
+
 
-def rule_column(rule: Rule, prefix: str = PREFIX) -> Column:
-    """A rule as a condition on columns of statistics."""
+def rule_column(rule: Rule, statistic: Callable[[str], Column] = statistic_column) -> Column:
+    """A rule as a condition on statistics."""
     holds = F.lit(True)
     for name, side, bound in rule:
-        value = F.col(f"{prefix}{name}")
+        value = statistic(name)
         holds &= value <= bound if side == "<=" else value > bound
     return holds
 
@@ -154,7 +168,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
     measured = with_statistics(docs.where(~held_out(id_col)).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")))
     train = Workspace(docs.sparkSession, "quality").save(
         measured.drop("text").join(known, F.col("doc_id") == F.col("known_id")).drop("doc_id", "known_id"), "labelled")
-    return with_statistics(docs, text_col).where(learn_rules(train).score() >= KEEP_FROM).select(*docs.columns)
+    return docs.where(learn_rules(train).score_text(F.col(text_col)) >= KEEP_FROM)
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -221,3 +221,16 @@ def test_lattice_sums_all_segmentations():
     token_counts.count_tokens, line_dedup.dedup_lines, jaccard_join.join_similar, mixing.mix_sources, packing.pack_documents])
 def test_empty_tables_give_empty_results(spark, run):
     assert run(docs_of(spark, ["x"]).where("doc_id < 0")).count() == 0
+
+
+def test_rules_score_a_text_as_they_score_its_stored_statistics(spark):
+    rules = quality_rules.RuleEnsemble(0.3, {
+        (("capitals", ">", 0.1), ("line_chars", "<=", 30.0)): -1.5,
+        (("log_chars", ">", 2.0),): 2.0,
+        (("doubled_words", ">", 0.0),): -0.7,
+    })
+    docs = spark.createDataFrame([(None,), ("",), ("A plain sentence.",), ("SHOUTING the the\nwords",), ("x" * 50_000,)], "text string")
+    both = quality_rules.with_statistics(docs).select(rules.score().alias("stored"), rules.score_text(F.col("text")).alias("direct"))
+    rows = both.collect()
+    assert all(r.stored == r.direct for r in rows)
+    assert len({r.stored for r in rows}) > 2
