@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.calendar import epoch_micros
-from flightmart.operators.lookups import bounded_broadcast
 
 
 def _bucket(ts, width_seconds: int):
@@ -39,7 +38,7 @@ def asof_latest(left: DataFrame, left_id: str, left_key: str, left_time: str,
                   F.col(right_time).alias("_r_t"))
           .withColumn("_b", _bucket(F.col("_r_t"), max_age_seconds)))
     window = F.expr(f"INTERVAL {int(max_age_seconds)} SECONDS")
-    pairs = (lt.where(F.col("_l_t").isNotNull()).join(bounded_broadcast(rt), ["_k", "_b"])
+    pairs = (lt.where(F.col("_l_t").isNotNull()).join(rt, ["_k", "_b"])
              .where((F.col("_r_t") <= F.col("_l_t")) & (F.col("_r_t") >= F.col("_l_t") - window)))
     best = pairs.groupBy("_l_id").agg(F.max(F.struct(F.col("_r_t"), (-F.col("_r_id")).alias("_neg")))
                                       .alias("_best"))

@@ -1,9 +1,7 @@
-"""Dimension lookups with a size-checked broadcast.
+"""Dimension lookups.
 
-A dimension is broadcast only after its row count has been checked against a
-bound; a larger one is joined with a shuffle (sort-merge or, with adaptive
-execution, whatever the runtime statistics favour). The count on a Parquet
-scan with no columns reads only file footers.
+No join is forced: Spark broadcasts a dimension whose measured size allows it
+and otherwise shuffles, splitting keys that hold too many rows.
 """
 
 from __future__ import annotations
@@ -11,23 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows a lookup side may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def lookup_key(facts: DataFrame, code: Column, dim: DataFrame, dim_code: str, dim_key: str,
-               as_name: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               as_name: str) -> DataFrame:
     """Left-join ``dim_key`` of the dimension row whose ``dim_code`` equals ``code``.
 
     Unmatched rows and NULL codes keep a NULL key; the row count is unchanged
     as long as ``dim_code`` is unique in the dimension.
     """
     side = dim.select(F.col(dim_code).alias(f"_fm_code_{as_name}"), F.col(dim_key).alias(as_name))
-    side = bounded_broadcast(side, max_rows)
     return facts.join(side, code == F.col(f"_fm_code_{as_name}"), "left").drop(f"_fm_code_{as_name}")

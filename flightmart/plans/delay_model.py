@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions import utc_now
-from flightmart.operators import bounded_broadcast
 from flightmart.plans.reports import ON_TIME_MINUTES, schedule_rows
 from flightmart.sources import Warehouse
 
@@ -72,8 +71,8 @@ def fit_cells(train: DataFrame, cols: list[str]) -> DataFrame:
 def apply_cells(rows: DataFrame, cells: DataFrame, cols: list[str], median: float, late_rate: float) -> DataFrame:
     """Rows with ``delay_hat`` and ``p_late`` from their cell, or the global values."""
     if cols:
-        side = bounded_broadcast(cells.select(*[F.col(c).alias(f"_c_{c}") for c in cols],
-                                              "cell_median", "cell_late", "cell_n"))
+        side = cells.select(*[F.col(c).alias(f"_c_{c}") for c in cols],
+                                              "cell_median", "cell_late", "cell_n")
         cond = None
         for c in cols:
             part = F.col(c).eqNullSafe(F.col(f"_c_{c}"))
@@ -160,5 +159,5 @@ def predict_departure_delay(wh: Warehouse, model_dir: str) -> DataFrame:
         utc_now().alias("prediction_timestamp")).checkpoint(eager=True)
 
     predicted = ["predicted_delay_min", "prediction_probability", "prediction_model", "prediction_timestamp"]
-    wh.replace("fact_flights", fact.drop(*predicted).join(scored, "flight_key", "left"))
+    wh.rewrite("fact_flights", fact.drop(*predicted).join(scored, "flight_key", "left"))
     return scored

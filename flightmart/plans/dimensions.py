@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions import normalize_iata, normalize_icao24, utc_now
-from flightmart.operators import bounded_broadcast, max_key, with_dense_keys
+from flightmart.operators import max_key, with_dense_keys
 
 # Placeholder attributes of members created from staging.
 UNKNOWN_AIRPORT = {"airport_name": "Unknown Airport", "city": "Unknown City", "country": "Unknown Country"}
@@ -61,7 +61,7 @@ def first_airline_name(stg: DataFrame) -> DataFrame:
 def new_airports(stg: DataFrame, dim_airports: DataFrame, after: int | None = None) -> DataFrame:
     """Airport members for codes the dimension lacks (exact comparison), keys above its maximum."""
     codes = airport_code_roles(stg).select("iata_code").distinct()
-    fresh = codes.join(bounded_broadcast(dim_airports.select("iata_code")), "iata_code", "left_anti")
+    fresh = codes.join(dim_airports.select("iata_code"), "iata_code", "left_anti")
     base = max_key(dim_airports, "airport_key") if after is None else after
     keyed = with_dense_keys(fresh, "airport_key", base, "int")
     return keyed.select(
@@ -74,7 +74,7 @@ def new_airports(stg: DataFrame, dim_airports: DataFrame, after: int | None = No
 def new_airlines(stg: DataFrame, dim_airlines: DataFrame, after: int | None = None) -> DataFrame:
     """Airline members for named codes the dimension lacks, with their first staged name."""
     names = first_airline_name(stg).select("iata_code", "airline_name")
-    fresh = names.join(bounded_broadcast(dim_airlines.select("iata_code")), "iata_code", "left_anti")
+    fresh = names.join(dim_airlines.select("iata_code"), "iata_code", "left_anti")
     base = max_key(dim_airlines, "airline_key") if after is None else after
     keyed = with_dense_keys(fresh, "airline_key", base, "int")
     null = F.lit(None).cast("string")
@@ -86,7 +86,7 @@ def new_aircraft(stg: DataFrame, dim_aircraft: DataFrame, after: int | None = No
     """Aircraft members for lower-cased airframe codes the dimension lacks."""
     codes = (stg.where(F.col("aircraft_icao24").isNotNull())
              .select(normalize_icao24("aircraft_icao24").alias("icao24")).distinct())
-    present = bounded_broadcast(dim_aircraft.select(F.lower("icao24").alias("icao24")))
+    present = dim_aircraft.select(F.lower("icao24").alias("icao24"))
     fresh = codes.join(present, "icao24", "left_anti")
     base = max_key(dim_aircraft, "aircraft_key") if after is None else after
     keyed = with_dense_keys(fresh, "aircraft_key", base, "int")

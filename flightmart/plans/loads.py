@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions import date_key, utc_now
-from flightmart.operators import asof_latest, bounded_broadcast, max_key, with_dense_keys
+from flightmart.operators import asof_latest, max_key, with_dense_keys
 from flightmart.plans import dimensions, facts, flights, positions, quality, reports, weather
 from flightmart.sources import (
     Warehouse, parse_flight_bodies, parse_metar_bodies, parse_state_bodies, spread,
@@ -34,8 +34,10 @@ def new_segment(prefix: str) -> str:
 
 
 def create_warehouse(wh: Warehouse, tables: list[str] | None = None) -> DataFrame:
-    """Create the warehouse tables that do not exist yet; report which were created."""
+    """Create the warehouse tables that do not exist yet, a new calendar with its days; report which were created."""
     created = [(name, wh.create(name)) for name in tables or WAREHOUSE_TABLES]
+    if ("dim_date", True) in created:
+        seed_calendar(wh)
     return wh.spark.createDataFrame(created, "table string, created boolean")
 
 
@@ -64,6 +66,8 @@ def key_base(wh: Warehouse, table: str, key: str, segment: str | None = None) ->
     keyed write on top of a seed scans the seed once. ``segment`` leaves out
     that segment's own earlier attempt, so a retry numbers like the first try.
     """
+    if segment and wh.is_folded(table, segment):
+        segment = None
     own = (f"{table}-{segment}",) if segment else ()
     top = wh.read("key_marks", exclude=own).where(F.col("table") == table).agg(F.max("last_key")).first()[0]
     if top is not None:
@@ -84,7 +88,9 @@ def mark_keys(wh: Warehouse, table: str, segment: str, base: int, keyed: DataFra
 
 
 def append_keyed(wh: Warehouse, table: str, segment: str, base: int, keyed: DataFrame, n: int | None = None) -> int:
-    """Mark, then append, rows numbered above ``base``; returns the number of rows appended."""
+    """Mark, then append, rows numbered above ``base``; returns their number. A segment already taken in stays as it is."""
+    if wh.is_folded(table, segment):
+        return keyed.count() if n is None else n
     n = mark_keys(wh, table, segment, base, keyed, n)
     wh.append(table, keyed, segment)
     return n
@@ -92,44 +98,47 @@ def append_keyed(wh: Warehouse, table: str, segment: str, base: int, keyed: Data
 
 # -- staging --
 
-def staged_responses(wh: Warehouse, lo: int | None = None, hi: int | None = None) -> DataFrame:
-    """Responses whose staging segment is complete, optionally only ids in ``[lo, hi]``.
+def handled_responses(wh: Warehouse, ledger: str, table: str, batch: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
+    """Responses in a ledger that could be in ``batch`` and need no other load.
 
-    The id range is a plain filter on the ledger, so it reaches the Parquet
+    Those whose rows are in a complete segment of ``table``, and those that
+    gave no rows and so name no segment. The batch's id range is a plain filter on the ledger, so it reaches the Parquet
     scan: a load reads the ledger entries that could match its own responses,
     not the whole staging history.
     """
-    done = wh.segments("stg_flights")
-    ledger = wh.read("staged_responses").where(F.col("segment").isin(done))
-    if lo is not None and hi is not None:
-        ledger = ledger.where(F.col("response_id").between(F.lit(lo), F.lit(hi)))
-    return ledger.select("response_id").distinct()
+    lo, hi = batch.agg(F.min("response_id"), F.max("response_id")).first()
+    entries = wh.read(ledger, exclude=exclude).where(F.col("response_id").between(F.lit(lo), F.lit(hi)))
+    done = wh.completed(table).withColumn("_done", F.lit(True))
+    return entries.join(done, "segment", "left").where(F.col("segment").isNull() | F.col("_done")).select("response_id").distinct()
 
 
 def stage_flights(wh: Warehouse, responses: DataFrame, segment: str | None = None) -> DataFrame:
     """Stage landed flight responses; returns the appended rows (empty when nothing was staged).
 
-    Responses already in a complete staging segment are skipped, so a rerun
-    after a stop stages each response exactly once; a response whose segment
-    never completed is staged again. The ledger of responses is written before
-    the rows it covers.
+    Responses handled before are skipped, so a rerun after a stop stages each
+    response exactly once and reports each faulty one once; a response whose
+    segment never completed is staged again. The ledger of responses is
+    written before the rows it covers.
     """
     segment = segment or new_segment("stage")
     parsed = parse_flight_bodies(spread(responses)).persist()
     try:
-        record_rejects(wh, "flights", parsed, segment)
-        wh.append("call_report", quality.failed_responses({"flights": parsed}), segment)
-        lo, hi = parsed.agg(F.min("response_id"), F.max("response_id")).first()
-        todo = parsed.join(staged_responses(wh, lo, hi), "response_id", "left_anti")
+        own = () if wh.segment_complete("stg_flights", segment) else (segment,)
+        handled = handled_responses(wh, "staged_responses", "stg_flights", parsed, exclude=own)
+        todo = parsed.join(handled, "response_id", "left_anti")
+        if todo.isEmpty():
+            return wh.read("stg_flights").where(F.lit(False)).select(*flights.STAGING_COLUMNS)
+        record_rejects(wh, "flights", todo, segment)
+        wh.append("call_report", quality.failed_responses({"flights": todo}), segment)
         good = todo.where(F.col("http_status") == 200)
         rows = flights.staging_rows(flights.flatten_flights(good, with_ingested_at=True))
         base = key_base(wh, "stg_flights", "id")
         keyed = with_dense_keys(rows.drop("response_id", "pos"), "id", base, "bigint")
         n = keyed.count()
-        if n == 0:
-            return keyed.select(*flights.STAGING_COLUMNS)
-        wh.append("staged_responses", good.select("response_id").withColumn("segment", F.lit(segment)), segment)
-        append_keyed(wh, "stg_flights", segment, base, keyed, n)
+        awaited = F.when((F.col("http_status") == 200) & F.lit(n > 0), F.lit(segment))
+        wh.append("staged_responses", todo.select("response_id", awaited.alias("segment")), segment)
+        if n:
+            append_keyed(wh, "stg_flights", segment, base, keyed, n)
         return keyed.select(*flights.STAGING_COLUMNS)
     finally:
         parsed.unpersist()
@@ -180,20 +189,22 @@ SCHEDULE_FACTS_JOB = "schedule_facts"
 
 
 def last_loaded_id(wh: Warehouse, job: str = SCHEDULE_FACTS_JOB) -> int | None:
-    """Highest staging id recorded as loaded by ``job``, or None."""
-    value = wh.read("load_state").where(F.col("job") == job).agg(F.max("last_id")).first()[0]
+    """Highest staging id whose facts ``job`` has stored, or None."""
+    marks = wh.read("load_state").where(F.col("job") == job)
+    value = marks.join(wh.completed("fact_flights"), "segment", "left_semi").agg(F.max("last_id")).first()[0]
     return int(value) if value is not None else None
 
 
 _UNSET = object()
 
 
-def load_schedule_facts(wh: Warehouse, last_id=_UNSET, incremental: bool = False) -> DataFrame:
+def load_schedule_facts(wh: Warehouse, last_id=_UNSET, incremental: bool = True) -> DataFrame:
     """Append schedule facts for staged flights; returns the appended facts.
 
-    With ``incremental`` only staging ids above ``last_id`` load; ``last_id``
-    defaults to the high-water mark recorded by the previous incremental run
-    (None loads everything). The highest id loaded is recorded after the facts.
+    Only staging ids above ``last_id`` load, by default those above the highest
+    that an earlier load turned into facts (None loads everything). Without
+    ``incremental`` all flights load again. The highest id is recorded before
+    the facts and counts once their segment is complete.
     """
     stg = wh.read("stg_flights")
     if incremental:
@@ -207,11 +218,10 @@ def load_schedule_facts(wh: Warehouse, last_id=_UNSET, incremental: bool = False
     if n == 0:
         return keyed.select(*facts.FACT_COLUMNS)
     segment = new_segment("schedule")
+    state = keyed.agg(F.max("id").alias("last_id")).select(
+        F.lit(SCHEDULE_FACTS_JOB).alias("job"), "last_id", utc_now().alias("recorded_at"), F.lit(segment).alias("segment"))
+    wh.append("load_state", state, segment)
     append_keyed(wh, "fact_flights", segment, base, keyed, n)
-    if incremental:
-        state = keyed.agg(F.max("id").alias("last_id")).select(
-            F.lit(SCHEDULE_FACTS_JOB).alias("job"), "last_id", utc_now().alias("recorded_at"))
-        wh.append("load_state", state, segment)
     return keyed.select(*facts.FACT_COLUMNS)
 
 
@@ -227,8 +237,8 @@ def update_departure_weather(wh: Warehouse, stations: dict[str, str] | None = No
     mapping_dict = stations or DEFAULT_STATIONS_BY_AIRPORT
     mapping = spark.createDataFrame(list(mapping_dict.items()), "iata_code string, station string")
     fact = wh.read("fact_flights")
-    airports = bounded_broadcast(wh.read("dim_airports").select(
-        F.col("airport_key").alias("departure_airport_key"), "iata_code"))
+    airports = wh.read("dim_airports").select(
+        F.col("airport_key").alias("departure_airport_key"), "iata_code")
     mapped = (reports.schedule_rows(fact).join(airports, "departure_airport_key")
               .join(F.broadcast(mapping), "iata_code")
               .select("flight_key", "station", "scheduled_departure"))
@@ -241,7 +251,7 @@ def update_departure_weather(wh: Warehouse, stations: dict[str, str] | None = No
                .withColumn("departure_weather_key",
                            F.when(F.col("_mapped"), F.col("_new_weather")).otherwise(F.col("departure_weather_key")))
                .drop("_new_weather", "_mapped"))
-    wh.replace("fact_flights", updated)
+    wh.rewrite("fact_flights", updated)
     return found.select("flight_key", "weather_key", "observation_time")
 
 
@@ -259,17 +269,22 @@ def load_weather(wh: Warehouse, envelopes: DataFrame, segment: str | None = None
     """Store the first report per station and time; returns the stored rows.
 
     Faulty messages go to ``feed_rejects`` and a metrics row to ``load_metrics``.
+    Messages that an earlier load handled are ignored, so a report without
+    station or time, which conflicts with none, is stored once as well.
     Running the same ``segment`` again (a retried micro-batch) replaces its own
     output instead of adding to it: the stored table is read without it.
     """
     segment = segment or new_segment("weather")
     parsed = parse_metar_bodies(spread(envelopes)).persist()
     try:
-        record_rejects(wh, "weather", parsed, segment)
-        rows = weather.weather_rows(weather.scan_metar_feed(parsed)).persist()
+        handled = handled_responses(wh, "loaded_messages", "dim_weather", parsed, exclude=(segment,))
+        todo = parsed.join(handled, "response_id", "left_anti")
+        record_rejects(wh, "weather", todo, segment)
+        rows = weather.weather_rows(weather.scan_metar_feed(todo)).persist()
         base = key_base(wh, "dim_weather", "weather_key", segment)
         stored = weather.store_reports(rows, _reports_in_range(wh.read("dim_weather", exclude=(segment,)), rows),
                                        base)
+        wh.append("loaded_messages", todo.select("response_id", F.lit(segment).alias("segment")), segment)
         inserted = append_keyed(wh, "dim_weather", segment, base, stored)
         rows.unpersist()
         counts = parsed.agg(F.count_if((F.col("http_status") == 200) & F.col("parsed")).alias("offered"),
@@ -347,14 +362,13 @@ def _load_positions(wh: Warehouse, envelopes: DataFrame, segment: str) -> DataFr
     append_keyed(wh, "dim_aircraft", segment, aircraft_base, aircraft.where(F.col("is_new")).drop("is_new"))
 
     keys = aircraft.select("icao24", "aircraft_key")
-    unnamed = decoded.where(F.col("icao24").isNull()).join(envelopes.select("response_id", "http_status"),
-                                                          "response_id")
+    unnamed = decoded.where(F.col("icao24").isNull()).withColumn("http_status", F.lit(200))  # only good responses are decoded
     wh.append("feed_rejects", unnamed.select(
         F.lit("states").alias("feed"), "response_id", "http_status",
         F.concat(F.lit("missing_icao24 at "), F.col("pos").cast("string")).alias("reason"),
         F.lit(None).cast("string").alias("body")), f"states-vectors-{segment}")
     vectors = decoded.where(F.col("icao24").isNotNull()).withColumn("icao24", F.lower("icao24"))
-    rows = vectors.join(bounded_broadcast(keys), "icao24").select(
+    rows = vectors.join(keys, "icao24").select(
         "icao24", "aircraft_key", date_key("ingested_at").alias("date_key"),
         F.col("ingested_at").alias("snapshot_time"), "latitude", "longitude",
         F.col("baro_altitude").alias("altitude"), "velocity", "on_ground")

@@ -16,7 +16,7 @@ from flightmart.functions import (
     clean_callsign, date_key, epoch_seconds_to_ntz, iso_week, iso_weekday, is_weekend,
     month_name, normalize_icao24, weekday_name,
 )
-from flightmart.operators import bounded_broadcast, max_key, with_dense_keys
+from flightmart.operators import max_key, with_dense_keys
 from flightmart.sources import parse_state_bodies
 
 # Slots of a state vector read by the warehouse.
@@ -31,6 +31,8 @@ CALENDAR_START, CALENDAR_END = "2026-01-01", "2030-12-31"
 
 def _slot(s: Column, i: int, type_name: str | None = None) -> Column:
     v = F.get(s, i)
+    if type_name == "boolean":  # a cast would also take words such as "yes"
+        return F.when(v.isin("true", "false"), v == "true")
     return v.try_cast(type_name) if type_name else v
 
 
@@ -131,9 +133,9 @@ def resolve_aircraft_keys(decoded: DataFrame, dim_aircraft: DataFrame, after: in
     firsts = (decoded.where(F.col("icao24").isNotNull())
               .groupBy(normalize_icao24("icao24").alias("icao24"))
               .agg(F.min(F.struct("ingested_at", "response_id", "pos", "callsign")).alias("_first")))
-    dim = bounded_broadcast(dim_aircraft.select(
+    dim = dim_aircraft.select(
         F.lower("icao24").alias("icao24"), F.col("aircraft_key").alias("_key"),
-        F.col("callsign").alias("_callsign"), F.col("first_seen").alias("_first_seen")))
+        F.col("callsign").alias("_callsign"), F.col("first_seen").alias("_first_seen"))
     joined = firsts.join(dim, "icao24", "left")
     known = joined.where(F.col("_key").isNotNull()).select(
         "icao24", F.lit(False).alias("is_new"), F.col("_key").alias("aircraft_key"),
@@ -182,7 +184,7 @@ def resolve_date_keys(envelopes: DataFrame, calendar: DataFrame) -> DataFrame:
     firsts = (envelopes.where(F.col("http_status") == 200)
               .groupBy(F.to_date("ingested_at").alias("full_date"))
               .agg(F.min("ingested_at").alias("_first")))
-    cal = bounded_broadcast(calendar)
+    cal = calendar
     known = firsts.join(cal, "full_date").withColumn("is_new", F.lit(False))
     missing = firsts.join(cal.select("full_date"), "full_date", "left_anti")
     new = missing.select(*calendar_row_from_time(F.col("_first"))).withColumn("is_new", F.lit(True))

@@ -17,15 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightmart import schemas
-from flightmart.operators import bounded_broadcast
-
-_PROBE = T.StructType([T.StructField(schemas.CORRUPT_COLUMN, T.StringType())])
-
-
-def is_json_object(body) -> F.Column:
-    """True when the text parses as a JSON object (the parser skips all fields)."""
-    parsed = F.from_json(body, _PROBE, {"columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN})
-    return body.isNotNull() & parsed.isNotNull() & parsed[schemas.CORRUPT_COLUMN].isNull()
+from flightmart.sources.feeds import is_json_object
 
 
 def check_column_limits(stg: DataFrame, limits: dict[str, int] | None = None,
@@ -53,9 +45,9 @@ def check_unique_keys(tables: dict[str, DataFrame],
         df = tables[table]
         complete = df.where(F.greatest(*[F.col(c).isNull() for c in cols]) == F.lit(False)) \
             if len(cols) > 1 else df.where(F.col(cols[0]).isNotNull())
-        dup = complete.groupBy(F.concat_ws("|", *[_key_text(df, c) for c in cols]).alias("value")) \
-            .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        dup = dup.select(F.lit(table).alias("table"), F.lit(",".join(cols)).alias("key"), "value", "n")
+        dup = complete.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        dup = dup.select(F.lit(table).alias("table"), F.lit(",".join(cols)).alias("key"),
+                         F.concat_ws("|", *[_key_text(df, c) for c in cols]).alias("value"), F.col("_n").alias("n"))
         out = dup if out is None else out.unionByName(dup)
     return out
 
@@ -72,7 +64,7 @@ def check_foreign_keys(fact: DataFrame, dims: dict[str, DataFrame],
     for dim, key in sorted({(d, k) for _, d, k in references}):
         part = dims[dim].select(F.lit(dim).alias("_dim"), F.col(key).cast("bigint").alias("value"))
         keys = part if keys is None else keys.unionByName(part)
-    keys = bounded_broadcast(keys.distinct())
+    keys = keys.distinct()
     return facts.join(keys, ["_dim", "value"], "left_anti").select("flight_key", "column", "value")
 
 

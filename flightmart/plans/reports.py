@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions import hour_start, normalize_iata, normalize_icao24, week_start
-from flightmart.operators import bounded_broadcast, gap_segments
+from flightmart.operators import gap_segments
 
 ON_TIME_MINUTES = 15
 TRACK_GAP_SECONDS = 30 * 60
@@ -27,8 +27,8 @@ def position_rows(fact: DataFrame) -> DataFrame:
 
 
 def _airports(dim_airports: DataFrame, key_as: str, code_as: str) -> DataFrame:
-    return bounded_broadcast(dim_airports.select(F.col("airport_key").alias(key_as),
-                                                 F.col("iata_code").alias(code_as)))
+    return dim_airports.select(F.col("airport_key").alias(key_as),
+                                                 F.col("iata_code").alias(code_as))
 
 
 def delay_by_departure_airport_day(fact: DataFrame, dim_airports: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def delay_by_departure_airport_day(fact: DataFrame, dim_airports: DataFrame) ->
 
 def airline_punctuality_month(fact: DataFrame, dim_airlines: DataFrame) -> DataFrame:
     """Monthly on-time share (delay at most 15 minutes) per airline."""
-    airlines = bounded_broadcast(dim_airlines.select("airline_key", "airline_name"))
+    airlines = dim_airlines.select("airline_key", "airline_name")
     rows = schedule_rows(fact).join(airlines, "airline_key").where(F.col("scheduled_departure").isNotNull())
     delay = F.col("departure_delay_min")
     out = rows.groupBy("airline_key", "airline_name",
@@ -119,7 +119,7 @@ def airport_daily_movements(fact: DataFrame, dim_airports: DataFrame) -> DataFra
     moves = (schedule_rows(fact).where(F.col("scheduled_departure").isNotNull())
              .select(F.to_date("scheduled_departure").alias("day"), roles.alias("r"))
              .select("day", "r.*"))
-    airports = bounded_broadcast(dim_airports.select("airport_key", "iata_code"))
+    airports = dim_airports.select("airport_key", "iata_code")
     return moves.join(airports, "airport_key").groupBy("iata_code", "day").agg(
         F.count_if("is_departure").alias("n_departures"), F.count_if(~F.col("is_departure")).alias("n_arrivals"))
 

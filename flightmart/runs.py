@@ -57,7 +57,7 @@ def build_dim_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_schedule_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh, _ = _open(spark, tables_dir, "schedule-facts")
-    return loads.load_schedule_facts(wh)
+    return loads.load_schedule_facts(wh, incremental=False)
 
 
 def load_schedule_facts_incremental(spark: SparkSession, tables_dir: str, last_id: int | None = None) -> DataFrame:

@@ -139,10 +139,12 @@ TABLES: dict[str, T.StructType] = {
         "recorded_at timestamp_ntz"),
     # Which landed flight responses went into which staging segment.
     "staged_responses": _table("response_id bigint, segment string"),
+    # Weather messages loaded so far, with the segment of the reports stored from them.
+    "loaded_messages": _table("response_id bigint, segment string"),
     # Largest surrogate key handed out per table by each keyed write, recorded before the rows.
     "key_marks": _table("table string, segment string, last_key bigint"),
     # High-water marks of incremental loads, e.g. the last staging id turned into facts.
-    "load_state": _table("job string, last_id bigint, recorded_at timestamp_ntz"),
+    "load_state": _table("job string, last_id bigint, recorded_at timestamp_ntz, segment string"),
     # Current row per scheduled flight, maintained by upsert.
     "current_flights": _table(
         "airline_iata string, flight_number string, scheduled_departure timestamp_ntz, status string, "

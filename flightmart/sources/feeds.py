@@ -9,7 +9,7 @@ and the arrival time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart import schemas
@@ -67,7 +67,8 @@ def stream_envelopes(spark: SparkSession, feed: str, folder: str | None = None,
     if kafka is not None:
         raw = (spark.readStream.format("kafka").option("subscribe", topic)
                .option("startingOffsets", starting_offsets).options(**kafka).load())
-        cols = [F.col("offset").alias("response_id"),
+        # offsets repeat across partitions: the partition goes into the upper bits
+        cols = [(F.shiftleft(F.col("partition").cast("bigint"), 44) + F.col("offset")).alias("response_id"),
                 instant_to_ntz(F.col("timestamp")).alias("ingested_at"),
                 F.lit(200).alias("http_status")]
         if feed == "flights":
@@ -79,19 +80,28 @@ def stream_envelopes(spark: SparkSession, feed: str, folder: str | None = None,
     return reader.format(fmt).load(folder)
 
 
+def is_json_object(body: Column) -> Column:
+    """True when the whole text is one JSON object, whatever its fields hold; never null.
+
+    Read as the only element of an array, a text with anything after the object fails.
+    """
+    read = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<_none:string>>")
+    closed = F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
+    return F.coalesce(closed & (F.size(read) == 1) & F.get(read, 0).isNotNull(), F.lit(False))
+
+
 def _parse(df: DataFrame, schema) -> DataFrame:
     """Add ``j`` (the parsed body) and ``parsed`` (the body is a JSON object).
 
+    A field of the wrong type is null in ``j``; the rest of its body stays.
+
     A frame that already carries both columns is returned as it is, so a load
     can parse once, persist, and hand the same frame to several steps.
     """
     if "j" in df.columns and "parsed" in df.columns:
         return df
     j = F.from_json("body", schema, {"columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN, "mode": "PERMISSIVE"})
-    out = df.withColumn("j", j)
-    return out.withColumn(
-        "parsed", F.col("body").isNotNull() & F.col("j").isNotNull()
-        & F.col(f"j.{schemas.CORRUPT_COLUMN}").isNull())
+    return df.withColumns({"j": j, "parsed": is_json_object(F.col("body"))})
 
 
 def parse_flight_bodies(envelopes: DataFrame) -> DataFrame:

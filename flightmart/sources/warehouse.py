@@ -4,13 +4,15 @@ Parquet tables have no MERGE, UPDATE or identity columns, so the warehouse
 keeps each table as a small set of folders::
 
     <root>/<table>/v=<n>/base/                       full snapshot of version n (n >= 1)
+    <root>/<table>/v=<n>/folded/                     names of the segments that the snapshot holds
     <root>/<table>/v=<n>/append/<segment>/<attempt>/ rows appended on top of version n
 
 A folder counts only once Spark's job commit wrote its ``_SUCCESS`` marker, so
 a write that dies halfway is invisible. Writing a segment again (a retried
 micro-batch, a resumed load) writes a new attempt, and readers take the newest
 complete attempt of each segment, so a retry replaces the earlier output
-without anything being deleted. Version 0 is the optional *seed*: tables as
+without anything being deleted. A segment whose rows a rewritten version
+holds is not written again. Version 0 is the optional *seed*: tables as
 loaded so far, read from another folder that the warehouse never writes to.
 Replacing or updating a table writes the next unused version number, and
 readers switch to it once it is complete. Completed folders are found with
@@ -100,8 +102,23 @@ class Warehouse:
         """Complete append segments of the current version."""
         return sorted(self._attempts(name))
 
+    def _folded(self, name: str) -> DataFrame | None:
+        path = f"{self.table_dir(name)}/v={self.version(name)}/folded"
+        return self.spark.read.schema("segment string").parquet(path) if self._exists(path) else None
+
+    def is_folded(self, name: str, segment: str) -> bool:
+        """Whether the current version's snapshot already holds the segment's rows."""
+        folded = self._folded(name)
+        return folded is not None and not folded.where(F.col("segment") == segment).isEmpty()
+
+    def completed(self, name: str) -> DataFrame:
+        """(``segment``): every segment ever completed, also those that later versions took in."""
+        current = self.spark.createDataFrame([(s,) for s in self.segments(name)], "segment string")
+        folded = self._folded(name)
+        return current if folded is None else current.unionByName(folded).distinct()
+
     def segment_complete(self, name: str, segment: str) -> bool:
-        return segment in self._attempts(name)
+        return segment in self._attempts(name) or self.is_folded(name, segment)
 
     def _seed_path(self, name: str) -> str | None:
         if self.seed is None:
@@ -156,17 +173,31 @@ class Warehouse:
             for f in schema.fields])
 
     def append(self, name: str, df: DataFrame, segment: str | None = None) -> str:
-        """Append rows as one atomic segment; writing the same segment again supersedes it."""
+        """Append rows as one atomic segment; writing the same segment again supersedes it.
+
+        Nothing is written if the current version's snapshot already holds the segment.
+        """
+        if segment and self.is_folded(name, segment):
+            return segment
         segment = segment or f"append-{uuid.uuid4().hex}"
         target = f"{self._append_dir(name, self.version(name))}/{segment}/{_attempt_name()}"
         self.conform(name, df).write.mode("errorifexists").parquet(target)
         return segment
 
     def replace(self, name: str, df: DataFrame) -> int:
-        """Replace the whole table with ``df`` (which may read the table itself)."""
+        """Give the table new content, ``df`` (which may read the table itself)."""
+        return self._switch(name, df)
+
+    def rewrite(self, name: str, df: DataFrame) -> int:
+        """Replace the table with the same rows, changed in place: segments it holds are not written again."""
+        return self._switch(name, df, self.completed(name))
+
+    def _switch(self, name: str, df: DataFrame, held: DataFrame | None = None) -> int:
         new_version = max(self._versions(name, complete=False), default=0) + 1
-        target = f"{self.table_dir(name)}/v={new_version}/base"
-        self.conform(name, df).write.mode("errorifexists").parquet(target)
+        folder = f"{self.table_dir(name)}/v={new_version}"
+        if held is not None:
+            held.write.mode("errorifexists").parquet(f"{folder}/folded")
+        self.conform(name, df).write.mode("errorifexists").parquet(f"{folder}/base")
         return new_version
 
     def create(self, name: str) -> bool:
@@ -178,4 +209,4 @@ class Warehouse:
 
     def compact(self, name: str) -> int:
         """Rewrite a table's base and append segments as one new version (fewer, larger files)."""
-        return self.replace(name, self.read(name))
+        return self.rewrite(name, self.read(name))
