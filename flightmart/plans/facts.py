@@ -1,7 +1,7 @@
 """Schedule facts: staged flights with airport and airline keys and the CO2 estimate.
 
 The three lookups are left joins on codes against dimensions of bounded size,
-broadcast after a row-count check, so the staged rows are never shuffled for
+broadcast where their size allows it, so the staged rows are never shuffled for
 them. The airport dimension is used twice, in the departure and arrival roles.
 """
 
