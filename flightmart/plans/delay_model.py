@@ -5,8 +5,8 @@ airport, airline and the hour and weekday of the scheduled departure. The
 model is a *cell median* model, the estimator that minimises mean absolute
 error within each cell: for a grouping of those features it stores, per cell,
 the median delay (``percentile_approx``, a mergeable summary, so one hot cell
-costs no more than a small one) and a smoothed share of late departures. A
-cell with too little support falls back to the global median and late rate.
+costs no more than a small one) and its share of late departures. Both are
+drawn towards the global value, the more so the fewer flights the cell has.
 
 Candidate groupings, the global median included, are compared on a
 validation slice of the training facts; the best one is refitted on all
@@ -30,7 +30,6 @@ from flightmart.sources import Warehouse
 MODEL_NAME = "cell-median"
 MODEL_VERSION = 1
 HOLDOUT_MODULUS = 5
-MIN_SUPPORT = 30
 PRIOR_WEIGHT = 20.0
 QUANTILE_ACCURACY = 10_000
 
@@ -81,10 +80,10 @@ def apply_cells(rows: DataFrame, cells: DataFrame, cols: list[str], median: floa
     else:
         rows = rows.withColumns({"cell_median": F.lit(None).cast("double"), "cell_late": F.lit(None).cast("double"),
                                  "cell_n": F.lit(None).cast("long")})
-    supported = F.coalesce(F.col("cell_n"), F.lit(0)) >= MIN_SUPPORT
     n = F.coalesce(F.col("cell_n"), F.lit(0)).cast("double")
     p = (F.coalesce(F.col("cell_late"), F.lit(0.0)) + F.lit(PRIOR_WEIGHT * late_rate)) / (n + F.lit(PRIOR_WEIGHT))
-    return rows.withColumns({"delay_hat": F.when(supported, F.col("cell_median")).otherwise(F.lit(median)),
+    own = F.coalesce(F.col("cell_median"), F.lit(median))
+    return rows.withColumns({"delay_hat": F.lit(median) + (own - F.lit(median)) * n / (n + F.lit(PRIOR_WEIGHT)),
                              "p_late": p}).drop("cell_median", "cell_late", "cell_n")
 
 

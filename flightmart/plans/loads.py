@@ -139,6 +139,8 @@ def stage_flights(wh: Warehouse, responses: DataFrame, segment: str | None = Non
         wh.append("staged_responses", todo.select("response_id", awaited.alias("segment")), segment)
         if n:
             append_keyed(wh, "stg_flights", segment, base, keyed, n)
+        faulty = todo.where((F.col("http_status") != 200) | ~F.col("parsed")).count()
+        record_metrics(wh, "flights", segment, n, n, faulty)
         return keyed.select(*flights.STAGING_COLUMNS)
     finally:
         parsed.unpersist()
@@ -152,11 +154,21 @@ def _append_if_any(wh: Warehouse, table: str, rows: DataFrame, prefix: str) -> N
 
 
 def _build_dimension(wh: Warehouse, table: str, key: str, members) -> DataFrame:
-    base = key_base(wh, table, key)
-    fresh = members(wh.read("stg_flights"), wh.read(table), base)
+    """Add the members that flights staged since the last build bring; earlier flights are not read again."""
+    staged = wh.read("stg_flights")
+    bound = last_loaded_id(wh, table, table)
+    if bound is not None:
+        staged = staged.where(F.col("id") > F.lit(bound))
+    last = staged.agg(F.max("id")).first()[0]
+    if last is None:
+        return wh.read(table)
+    base, segment = key_base(wh, table, key), new_segment("build")
+    fresh = members(staged, wh.read(table), base)
     n = fresh.count()
+    mark_loaded(wh, table, last, segment, awaits_rows=n > 0)
     if n:
-        append_keyed(wh, table, new_segment("build"), base, fresh, n)
+        append_keyed(wh, table, segment, base, fresh, n)
+    record_metrics(wh, table, segment, n, n, 0)
     return wh.read(table)
 
 
@@ -188,13 +200,24 @@ def seed_calendar(wh: Warehouse) -> DataFrame:
 SCHEDULE_FACTS_JOB = "schedule_facts"
 
 
-def last_loaded_id(wh: Warehouse, job: str = SCHEDULE_FACTS_JOB) -> int | None:
-    """Highest staging id whose facts ``job`` has stored, or None."""
-    marks = wh.read("load_state").where(F.col("job") == job)
-    value = marks.join(wh.completed("fact_flights"), "segment", "left_semi").agg(F.max("last_id")).first()[0]
+def last_loaded_id(wh: Warehouse, job: str = SCHEDULE_FACTS_JOB, table: str = "fact_flights") -> int | None:
+    """Highest staging id whose rows ``job`` has stored in ``table``, or None."""
+    done = wh.completed(table).withColumn("_done", F.lit(True))
+    marks = wh.read("load_state").where(F.col("job") == job).join(done, "segment", "left")
+    value = marks.where(F.col("segment").isNull() | F.col("_done")).agg(F.max("last_id")).first()[0]
     return int(value) if value is not None else None
 
 
+def mark_loaded(wh: Warehouse, job: str, last_id: int, segment: str, awaits_rows: bool = True) -> None:
+    """Record how far ``job`` has read staging, before it writes; the mark counts once ``segment`` is complete.
+
+    A load without rows to write completes no segment, so its mark names none and counts at once.
+    """
+    mark = wh.spark.createDataFrame([(job, last_id, segment if awaits_rows else None)],
+                                    "job string, last_id bigint, segment string").withColumn("recorded_at", utc_now())
+    wh.append("load_state", mark, segment)
+
+
 _UNSET = object()
 
 
@@ -218,10 +241,9 @@ def load_schedule_facts(wh: Warehouse, last_id=_UNSET, incremental: bool = True)
     if n == 0:
         return keyed.select(*facts.FACT_COLUMNS)
     segment = new_segment("schedule")
-    state = keyed.agg(F.max("id").alias("last_id")).select(
-        F.lit(SCHEDULE_FACTS_JOB).alias("job"), "last_id", utc_now().alias("recorded_at"), F.lit(segment).alias("segment"))
-    wh.append("load_state", state, segment)
+    mark_loaded(wh, SCHEDULE_FACTS_JOB, keyed.agg(F.max("id")).first()[0], segment)
     append_keyed(wh, "fact_flights", segment, base, keyed, n)
+    record_metrics(wh, SCHEDULE_FACTS_JOB, segment, n, n, 0)
     return keyed.select(*facts.FACT_COLUMNS)
 
 
@@ -256,8 +278,16 @@ def update_departure_weather(wh: Warehouse, stations: dict[str, str] | None = No
 
 
 def merge_current_flights(wh: Warehouse, stg_new: DataFrame) -> DataFrame:
-    """Upsert the latest version of newly staged flights into ``current_flights``."""
-    merged = reports.merge_current_flights(wh.read("current_flights"), stg_new)
+    """Upsert the latest version of newly staged flights into ``current_flights``.
+
+    Staging ids only grow, so rows up to the highest id merged so far are
+    already counted and are left out; merging the same rows again changes nothing.
+    """
+    current = wh.read("current_flights")
+    merged_to = current.agg(F.max("last_id")).first()[0]
+    if merged_to is not None:
+        stg_new = stg_new.where(F.col("id") > F.lit(merged_to))
+    merged = reports.merge_current_flights(current, stg_new)
     wh.replace("current_flights", merged)
     return wh.read("current_flights")
 
@@ -317,7 +347,10 @@ def clean_weather(wh: Warehouse) -> DataFrame:
         return wh.read("stg_avwx")
     rows = with_dense_keys(weather.cleaned_weather(source), "id", 0, "int")
     wh.replace("stg_avwx", rows)
-    return wh.read("stg_avwx")
+    cleaned = wh.read("stg_avwx")
+    n = cleaned.count()
+    record_metrics(wh, "clean_weather", new_segment("clean"), n, n, 0)
+    return cleaned
 
 
 def latest_weather_per_station(current: DataFrame, reports_batch: DataFrame) -> DataFrame:

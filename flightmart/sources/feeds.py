@@ -34,16 +34,17 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a batch frame over the cluster when it has fewer partitions than cores.
+def spread(df: DataFrame, max_splits: int = 32) -> DataFrame:
+    """Round-robin a small landing over the cluster when it has fewer partitions than cores.
 
     Landed payloads are few, large rows (a whole API response each), and a
     file's row group cannot be split, so a small landing can arrive as one
-    partition and parse in one task. A large landing already has at least one
-    split per core and is left alone, so this never shuffles a big input.
+    partition and parse in one task. A landing of more than ``max_splits`` file
+    splits stays as it is, however many cores there are: its payloads would
+    cost more to move than to parse where they are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    cores, splits = df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
+    return df.repartition(cores) if splits < cores and splits <= max_splits else df
 
 
 def read_envelopes(spark: SparkSession, folder: str, feed: str) -> DataFrame:

@@ -52,6 +52,28 @@ def test_incremental_facts_after_a_full_load_add_nothing(wh):
     assert loads.load_schedule_facts(wh).count() == 0
 
 
+def test_dimension_builds_read_only_newly_staged_flights(spark, sf, wh):
+    build = loads.build_dim_airports
+    first = build(wh).count()
+    top = wh.read("stg_flights").agg(F.max("id")).first()[0]
+    assert loads.last_loaded_id(wh, "dim_airports", "dim_airports") == top
+    assert build(wh).count() == first
+    row = wh.read("stg_flights").limit(1)
+    wh.append("stg_flights", row.withColumns({"id": F.lit(top + 1), "departure_iata": F.lit("QQX")}), "made-up-airport")
+    assert build(wh).count() == first + 1
+    assert build(wh).where("iata_code = 'QQX'").count() == 1
+
+
+def test_every_load_writes_one_metrics_row(spark, sf, wh):
+    staged = loads.stage_flights(wh, read_envelopes(spark, sf, "flights")).count()
+    loads.build_dim_airlines(wh)
+    stored = loads.load_schedule_facts(wh).count()
+    cleaned = loads.clean_weather(wh).count()
+    rows = {r["load"]: r["inserted"] for r in wh.read("load_metrics").collect()}
+    assert set(rows) == {"flights", "dim_airlines", "schedule_facts", "clean_weather"}
+    assert (rows["flights"], rows["schedule_facts"], rows["clean_weather"]) == (staged, stored, cleaned)
+
+
 def test_facts_lost_after_their_mark_load_again(spark, wh):
     mark = spark.createDataFrame([(loads.SCHEDULE_FACTS_JOB, 10 ** 9, DAY, "lost")], schemas.TABLES["load_state"])
     wh.append("load_state", mark, "lost")
