@@ -1,4 +1,4 @@
-"""Document fingerprints (I-Match): hashes of the sorted distinct terms that fall in a band of document frequencies.
+"""Document fingerprints (I-Match): hashes of the distinct terms that fall in a band of document frequencies.
 
 One hash over all kept terms breaks with the first changed word. Here the
 lexicon is split at random into subsets and each subset's terms are hashed by
@@ -6,9 +6,11 @@ themselves, so a changed word breaks one hash only and two fingerprints can be
 compared by the share of hashes that agree.
 
 Subsets must hold about one term of a document to be telling. So the lexicon is
-split into 2^level subsets, of which the first 32 are hashed, and the level
-follows the number of the document's terms. Each document is hashed on two
-neighbouring levels; documents of similar length share at least one.
+split into 2^level subsets, and the level follows the number of the document's
+terms in the band. Every one of these terms is in some subset's hash. A subset's
+hash is the sum of its terms' hashes and each split halves the subsets of the
+one before, so a fingerprint can be folded to any lower level and documents of
+any two lengths compare.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from flightmart.llm.shared import Workspace
 from flightmart.sources.feeds import read_table
 
-SUBSETS = 32
+LEAST_LEVEL, HASH_BITS = 6, 32
 RAREST, COMMONEST = 1e-4, 0.05
 _TERM_BREAK = r"[^\p{L}\p{N}]+"
 
@@ -43,65 +45,71 @@ def band_lexicon(docs: DataFrame, text_col: str = "text", rarest: float = RAREST
     return counted.where(F.col("n_docs").between(max(2, rarest * total), max(2, commonest * total))).select("term")
 
 
-def _mask(level: Column) -> Column:
-    return F.pow(F.lit(2.0), level).cast("long") - 1
+def _subset(entry: Column, level: Column) -> Column:
+    return F.call_function("shiftrightunsigned", entry, F.lit(64) - level)
 
 
-def _level_hashes(terms: Column, level: Column) -> Column:
-    """Per subset of a level, 32 bits of the hash of its sorted terms; null where the document has none."""
-    def subsets(own: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0).cast("long"), F.lit(SUBSETS - 1).cast("long")), lambda j: subset(own, j))
+def _fold(entries: Column, level: Column) -> Column:
+    """Join sorted entries of the same subset on a level.
 
-    def subset(own: Column, j: Column) -> Column:
-        members = F.filter(own, lambda t: t["subset"] == j)
-        return F.when(F.size(members) > 0, F.hash(members))
+    An entry holds its subset's number in the first bits and a hash in the last
+    32. A term's own 64-bit hash is the entry of a subset with that term only.
+    """
+    low = F.lit((1 << HASH_BITS) - 1)
+
+    def joined(own: Column, start: Column, end: Column) -> Column:
+        total = F.aggregate(F.slice(own, start + 1, end - start), F.lit(0).cast("long"), lambda t, e: t + e.bitwiseAND(low))
+        return F.call_function("shiftleft", _subset(F.get(own, start), level), F.lit(64) - level).bitwiseOR(total.bitwiseAND(low))
 
-    marked = F.filter(F.transform(terms, lambda t: F.struct(t.bitwiseAND(_mask(level)).alias("subset"), t.alias("term"))),
-                      lambda t: t["subset"] < SUBSETS)
-    # a lambda's argument is worked out once; written in place, the marked terms would be computed for every subset
-    return F.transform(F.array(marked), subsets)[0]
+    starts = F.filter(F.sequence(F.lit(0), F.size(entries) - 1), lambda i: (i == 0) | (
+        _subset(F.get(entries, i), level) != _subset(F.get(entries, i - 1), level)))
+    # a lambda's argument is worked out once; written in place, the starts would be computed for every subset
+    return F.transform(F.array(starts), lambda all_starts: F.transform(all_starts, lambda start, k: joined(
+        entries, start, F.coalesce(F.get(all_starts, k + 1), F.size(entries)))))[0]
 
 
 def fingerprint_texts(texts: DataFrame, lexicon: DataFrame, key_cols: list[str], text_col: str = "text") -> DataFrame:
-    """Add fingerprints to texts: the key columns, ``level`` and ``hashes`` (two levels of 32 hashes each).
+    """Add fingerprints to texts: the key columns, ``level`` and ``hashes`` (one for each subset with a term of the text).
 
-    ``lexicon`` is a band lexicon. A text without a term of the band in any
-    subset is hashed as a whole (level -1, one hash), so that equal texts always
-    have equal fingerprints; a null text counts as empty. The key columns
-    identify a text; repeated rows are returned once.
+    ``lexicon`` is a band lexicon. A text without a term in the band is hashed
+    as a whole (level -1, one hash), so that equal texts always have equal
+    fingerprints; a null text counts as empty. The key columns identify a text;
+    repeated rows are returned once. Texts that are already partitioned by some
+    of the key columns stay where they are.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    hashed = texts.select(*key_cols, F.hash(text).alias("whole"), term_hashes(text).alias("terms"))
-    level = F.greatest(F.lit(5), F.ceil(F.log2(F.size("terms").cast("double"))).cast("int") - 1)
-    hashed = hashed.withColumn("level", level)
-    # only terms that some subset of this level holds go on, and one null that keeps texts without any
-    chosen = F.filter("terms", lambda t: t.bitwiseAND(_mask(F.col("level"))) < SUBSETS)
-    terms = hashed.select(*key_cols, "whole", "level", F.explode(F.concat(F.array(F.lit(None).cast("long")), chosen)).alias("term"))
+    # hashed first, so that the text is not carried along with each of its terms
+    hashed = texts.select(*key_cols, F.xxhash64(text).alias("whole"), term_hashes(text).alias("terms"))
+    # one null keeps texts without any term of the band
+    terms = hashed.select(*key_cols, "whole", F.explode(F.concat(F.array(F.lit(None).cast("long")), "terms")).alias("term"))
     known = F.broadcast(lexicon.withColumn("kept", F.col("term")))
     marked = terms.join(known, "term", "left").where(F.col("kept").isNotNull() | F.col("term").isNull())
-    grouped = marked.groupBy(*key_cols, "whole", "level").agg(F.sort_array(F.collect_set("kept")).alias("terms"))
-    found = F.size("terms") > 0
-    return grouped.select(*key_cols, F.when(found, F.col("level")).otherwise(-1).alias("level"), F.when(
-        found, F.concat(*(_level_hashes(F.col("terms"), F.col("level") + up) for up in (0, 1)))).otherwise(F.array("whole")).alias("hashes"))
+    grouped = marked.groupBy(*key_cols, "whole").agg(F.sort_array(F.collect_set("kept")).alias("terms"))
+    # half to one term a subset
+    level = F.greatest(F.lit(LEAST_LEVEL), F.ceil(F.log2(F.size("terms").cast("double"))).cast("int"))
+    leveled = grouped.withColumn("level", F.when(F.size("terms") == 0, -1).otherwise(level))
+    return leveled.select(*key_cols, "level", F.when(F.col("level") < 0, F.array("whole")).otherwise(
+        _fold(F.col("terms"), F.col("level"))).alias("hashes"))
 
 
 def likeness(level_a: Column, hashes_a: Column, level_b: Column, hashes_b: Column) -> Column:
-    """Share of equal hashes, of those that either document has, on the level both share; 0 if they share none."""
-    def part(hashes: Column, own: Column, shared: Column) -> Column:
-        return F.slice(hashes, F.when(own == shared, 1).otherwise(SUBSETS + 1), F.lit(SUBSETS))
+    """Share of equal hashes, of the subsets in which either document has terms, on the lower of their levels."""
+    shared = F.least(level_a, level_b)
+
+    def compared(pair: Column) -> Column:
+        a, b = pair["a"], pair["b"]
+        subsets = [F.transform(hashes, lambda e: _subset(e, shared)) for hashes in (a, b)]
+        return F.size(F.array_intersect(a, b)) / (F.size(a) + F.size(b) - F.size(F.array_intersect(*subsets)))
 
-    shared = F.greatest(level_a, level_b)
-    marks = F.filter(F.zip_with(part(hashes_a, level_a, shared), part(hashes_b, level_b, shared), lambda a, b: F.when(
-        a.isNotNull() | b.isNotNull(), F.coalesce(a == b, F.lit(False)))), lambda mark: mark.isNotNull())
-    either, equal = F.size(marks), F.size(F.filter(marks, lambda mark: mark))
-    whole = (hashes_a == hashes_b).cast("double")
-    return (F.when((level_a < 0) | (level_b < 0), F.coalesce(whole, F.lit(0.0)))
-            .when(F.abs(level_a - level_b) > 1, 0.0).when(either == 0, 0.0).otherwise(equal / either))
+    folded = F.struct(*(F.when(own == shared, hashes).otherwise(_fold(hashes, shared)).alias(name)
+                        for own, hashes, name in ((level_a, hashes_a, "a"), (level_b, hashes_b, "b"))))
+    whole = (level_a == level_b) & (hashes_a == hashes_b)
+    return F.when(shared < 0, F.coalesce(whole.cast("double"), F.lit(0.0))).otherwise(F.transform(F.array(folded), compared)[0])
 
 
 def fingerprint_text(level: Column, hashes: Column) -> Column:
-    """A fingerprint as text: the level, then the hashes in hexadecimal, '-' for an empty subset."""
-    return F.concat_ws(":", level.cast("string"), F.array_join(F.transform(hashes, lambda h: F.lower(F.hex(h.cast("long").bitwiseAND(0xFFFFFFFF)))), ",", "-"))
+    """A fingerprint as text: the level, then the hashes in hexadecimal."""
+    return F.concat_ws(":", level.cast("string"), F.array_join(F.transform(hashes, lambda h: F.lower(F.hex(h))), ","))
 
 
 def fingerprint_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -114,6 +114,19 @@ def test_equal_texts_have_equal_fingerprints_and_edits_stay_near(spark):
     assert near[1, 81] > 0.5 > 0.3 > near[0, 1]
 
 
+def test_every_term_of_the_band_enters_a_fingerprint(spark):
+    words = [f"term{k}" for k in range(600)]
+    rows = [" ".join(words), *(" ".join(w for w in words if w != f"term{k}") for k in range(0, 600, 20)), " ".join(words[:150])]
+    df = docs_of(spark, rows)
+    lexicon = fingerprints.band_lexicon(df, commonest=1.0)
+    prints = fingerprints.fingerprint_texts(df, lexicon, ["doc_id"])
+    a, b = (prints.select(*[F.col(c).alias(f"{c}_{side}") for c in prints.columns]) for side in "ab")
+    near = {r[0]: r[1] for r in a.where("doc_id_a = 0").join(b, F.lit(True)).select("doc_id_b", fingerprints.likeness(
+        *[F.col(c) for c in ("level_a", "hashes_a", "level_b", "hashes_b")])).collect()}
+    assert near[0] == 1 and all(0.99 < near[i] < 1 for i in range(1, 31))
+    assert 0 < near[31] < 0.25  # a quarter of the terms, two levels lower
+
+
 def test_mix_stays_within_one_block_of_the_targets():
     blocks, shares = {"a": 90, "b": 37, "c": 4}, {"a": 5, "b": 3, "c": 2}
     slots = {}
