@@ -27,7 +27,7 @@ from flightmart.llm.shared import WORD_PATTERN, Workspace, lower_ascii
 from flightmart.sources.feeds import read_table
 
 CELLS, CLASSES, FREQUENT, BINS = 1 << 18, 16, 4, 128
-BLOCK_ROWS, BLOCK_TOKENS, TASK_ROWS = 2_000, 1_000_000, 20_000
+BLOCK_ROWS, MATRIX_ROWS, BLOCK_TOKENS, TASK_ROWS = 2_000, 1_000, 1_000_000, 20_000
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -221,12 +221,13 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     groups = work.save(shared.select("centre", "id").distinct(), "groups")
     batches = max(1, -(-groups.count() // TASK_ROWS))
 
-    def in_blocks(rows: DataFrame, limit: int, payload: DataFrame) -> GroupedData:
-        """Deal groups out to tasks; one over the limit as pairs of blocks, so that any two of its rows meet somewhere.
+    def in_blocks(rows: DataFrame, most_rows: int, most_weight: int, payload: DataFrame) -> GroupedData:
+        """Deal groups out to tasks; one over a limit as pairs of blocks, so that any two of its rows meet somewhere.
 
         The payload joins last: it is large, and so moves to its task only once.
         """
-        blocks = rows.groupBy("centre").agg(F.ceil(F.sum("weight") / limit).cast("int").alias("blocks"))
+        blocks = rows.groupBy("centre").agg(F.ceil(F.greatest(
+            F.count("id") / most_rows, F.sum("weight") / most_weight)).cast("int").alias("blocks"))
         own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
         pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(
             F.least(own, b).alias("i"), F.greatest(own, b).alias("j")))
@@ -256,12 +257,12 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
         return pa.table({"a": a, "b": b})
 
     bins = known.select(F.col("doc_id").alias("id"), "bins")
-    hopeful = work.save(in_blocks(groups.withColumn("weight", F.lit(1)), BLOCK_ROWS, bins).applyInArrow(
+    hopeful = work.save(in_blocks(groups.withColumn("weight", F.lit(1)), BLOCK_ROWS, BLOCK_ROWS, bins).applyInArrow(
         prune, "centre long, id long").distinct(), "hopeful")
     members = hopeful.select(F.col("id").alias("doc_id")).distinct()
     candidates = work.save(shingle_sets(texts.join(members, "doc_id", "left_semi"), words).withColumnRenamed("doc_id", "id"), "candidates")
     sized = hopeful.join(candidates.select("id", F.size("tokens").alias("weight")), "id")
-    links = in_blocks(sized, BLOCK_TOKENS, candidates).applyInArrow(compare, "a long, b long")
+    links = in_blocks(sized, MATRIX_ROWS, BLOCK_TOKENS, candidates).applyInArrow(compare, "a long, b long")
     final = connected_components(work, links)
 
     labelled = classes.join(final, F.col("first_id") == F.col("node"), "left").select(

@@ -88,6 +88,22 @@ def test_similarity_join_equals_brute_force(spark, texts, words, percent):
     assert [found[i]["n_shingles"] for i in range(len(sets))] == [len(s) for s in sets]
 
 
+def test_many_short_near_copies_are_compared_in_small_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MATRIX_ROWS", 50)
+    compared = jaccard_join.similar_pairs
+
+    def noted(sets, groups, percent):
+        (tmp_path / f"{len(sets)}").touch()
+        return compared(sets, groups, percent)
+
+    monkeypatch.setattr(jaccard_join, "similar_pairs", noted)
+    notice = " ".join(f"w{k}" for k in range(40))
+    found = jaccard_join.join_similar(docs_of(spark, [f"{notice} {k}" for k in range(400)])).collect()
+    assert {r["component_id"] for r in found} == {0} and len(found) == 400
+    sizes = [int(f.name) for f in tmp_path.iterdir()]
+    assert sizes and max(sizes) < 200  # two blocks of about 50
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_index_keys_never_miss_a_similar_pair(percent):
     rng = np.random.default_rng(1)
