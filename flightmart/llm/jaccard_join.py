@@ -77,7 +77,7 @@ def may_have_partner(bins: np.ndarray, percent: int) -> np.ndarray:
 
 def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document (size, hash and histogram of its set), and at the end one for each cell of token counts."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_hash", pa.int64()), ("set_check", pa.int64()), ("bins", pa.binary())])
+    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_hash", pa.int64()), ("set_check", pa.int64()), ("bins", pa.binary()), ("cell", pa.int64())])
     seen = np.zeros(CELLS, dtype=np.int64)
     for batch in batches:
         tokens, sizes = _flat(batch.column(1))
@@ -85,10 +85,10 @@ def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner = np.repeat(np.arange(len(sizes)), sizes)
         sums = [_set_sums(t, owner, len(sizes)).view(np.int64) for t in (tokens, ~tokens)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), *map(pa.array, sums), pa.array(
-            [row.tobytes() for row in histograms(tokens, owner, len(sizes))], pa.binary())], schema=schema)
+            [row.tobytes() for row in histograms(tokens, owner, len(sizes))], pa.binary()), pa.nulls(len(sizes), pa.int64())], schema=schema)
     cells = np.flatnonzero(seen)
     nothing = pa.nulls(len(cells), pa.int64())
-    yield pa.RecordBatch.from_arrays([nothing, pa.array(seen[cells]), pa.array(cells), nothing, pa.nulls(len(cells), pa.binary())],
+    yield pa.RecordBatch.from_arrays([nothing, pa.array(seen[cells]), nothing, nothing, pa.nulls(len(cells), pa.binary()), pa.array(cells)],
                                      schema=schema)
 
 
@@ -180,21 +180,22 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
 
     Null, empty and blank texts have no words and are linked with nothing.
     Rows that repeat an id are returned as often; the id's texts are linked like
-    copies if they are equal. An empty table gives an empty result.
+    copies if they are equal. Rows with a null id are linked with nothing and have
+    a null ``component_id``. An empty table gives an empty result.
     """
     work = Workspace(docs.sparkSession, "jaccard")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sets = shingle_sets(texts, words)
-    summary = work.save(sets.mapInArrow(summarise, "doc_id long, n long, set_hash long, set_check long, bins binary"), "summary")
-    cells = summary.where("doc_id is null").groupBy("set_hash").agg(F.sum("n").alias("n"))
+    summary = work.save(sets.mapInArrow(summarise, "doc_id long, n long, set_hash long, set_check long, bins binary, cell long"), "summary")
+    cells = summary.where("cell is not null").groupBy("cell").agg(F.sum("n").alias("n"))
     total = cells.agg(F.sum("n")).first()[0] or 0
     frequent = np.zeros(CELLS, dtype=bool)
     # a cell that holds several times its share: at most a quarter of the cells, whatever the corpus
-    for row in cells.where(F.col("n") > max(50, FREQUENT * total / CELLS)).select("set_hash").collect():
+    for row in cells.where(F.col("n") > max(50, FREQUENT * total / CELLS)).select("cell").collect():
         frequent[row[0]] = True
-    known = summary.where("doc_id is not null")
+    known = summary.where("cell is null")
     same = ["n", "set_hash", "set_check"]
-    classes = known.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
+    classes = known.where("n > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -268,7 +269,8 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     labelled = classes.join(final, F.col("first_id") == F.col("node"), "left").select(
         *same, F.coalesce("component", "first_id").alias("component_id"))
     return known.join(labelled, same, "left").select(
-        F.col("doc_id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+        F.col("doc_id").alias(id_col), F.col("n").alias("n_shingles"), F.when(
+            F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:

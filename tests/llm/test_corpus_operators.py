@@ -88,6 +88,13 @@ def test_similarity_join_equals_brute_force(spark, texts, words, percent):
     assert [found[i]["n_shingles"] for i in range(len(sets))] == [len(s) for s in sets]
 
 
+def test_documents_without_an_id_are_returned_unlinked(spark):
+    long = " ".join(f"w{k}" for k in range(300))
+    df = spark.createDataFrame([(None, long), (None, "a b"), (None, None), (1, long), (2, long), (3, "a b")], "doc_id long, text string")
+    found = {tuple(r) for r in jaccard_join.join_similar(df).collect()}
+    assert found == {(None, 296, None), (None, 1, None), (None, 0, None), (1, 296, 1), (2, 296, 1), (3, 1, 3)}
+
+
 def test_many_short_near_copies_are_compared_in_small_blocks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(jaccard_join, "MATRIX_ROWS", 50)
     compared = jaccard_join.similar_pairs
