@@ -32,16 +32,29 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables: str) -> Data
     return cleaned.select(*docs.columns)
 
 
+def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row (``_row``), which tells rows with a null or repeated id apart."""
+    return Workspace(spark, "numbered").save(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of every group of near-copies."""
-    copies = join_similar(docs).where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document, the one with the smallest id, of every group of near-copies.
+
+    Texts without words are nobody's copies; of those that repeat an id one row stays.
+    """
+    numbered = number_rows(spark, docs)
+    wordless, named = F.col("n_shingles") == 0, F.col("doc_id").isNotNull()
+    grouped = join_similar(numbered, id_col="_row").join(numbered.select("_row", "doc_id"), "_row").select(
+        "_row", "doc_id", F.when(~(wordless & named), F.col("component_id")).alias("group"), F.when(wordless, F.col("doc_id")).alias("same_id"))
+    kept = grouped.groupBy("group", "same_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
+    return numbered.join(kept.select("_row"), "_row", "left_semi").select(*docs.columns)
 
 
 def order_by_mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Put the documents in an order in which every stretch holds the sources in their target proportions."""
-    places = mix_sources(docs).select("doc_id", F.struct("slot", "place").alias("_place"))
-    return docs.join(places, "doc_id").orderBy("_place").select(*docs.columns)
+    numbered = number_rows(spark, docs)
+    places = mix_sources(numbered, carry=["_row"]).select("_row", F.struct("slot", "place").alias("_place"))
+    return numbered.join(places, "_row").orderBy("_place").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -91,11 +91,13 @@ def whole_shares(weights: Mapping[str, float], total: int = SHARES) -> dict[str,
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, id_col: str = "doc_id",
                 source_col: str = "source", text_col: str = "text", block_chars: int = BLOCK_CHARS,
-                shares: int = SHARES, temperature: float = TEMPERATURE) -> DataFrame:
+                shares: int = SHARES, temperature: float = TEMPERATURE,
+                carry: list[str] | None = None) -> DataFrame:
     """Place every document in a mix that follows the sources' target weights from start to end.
 
     Returns id, ``source``, ``n_chars``, ``block`` (within the source), ``slot``
-    (the block's turn in the mix) and ``place`` (order within the slot). Sorted
+    (the block's turn in the mix), ``place`` (order within the slot) and the
+    columns named in ``carry``. Sorted
     by slot and place, the text served so far from each source stays within one
     block of its target, as long as the source lasts; then the others share its
     part in proportion. No document is dropped or repeated.
@@ -113,7 +115,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, id_
     sized = docs.select(
         F.col(id_col).alias("doc_id"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"),
         F.coalesce(F.char_length(text_col), F.lit(0)).cast("long").alias("n_chars"),
-        F.xxhash64(F.lit("mix"), id_col).alias("shuffled"))
+        F.xxhash64(F.lit("mix"), id_col).alias("shuffled"),
+        F.struct(F.lit(0), *(carry or [])).alias("carried"))
     scanned = work.save(ordered_scan(work, sized, ["source"], ["shuffled", "doc_id"], {"start": "n_chars"})
                         .withColumn("block", F.floor(F.col("start") / block_chars)), "blocks")
     sizes = {r["source"]: r for r in scanned.groupBy("source").agg(
@@ -135,7 +138,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, id_
     return placed.select(
         F.col("doc_id").alias(id_col), "source", "n_chars", "block",
         (F.col("first_slot") + (F.col("turn") - F.col("first_turn")) * F.col("width") + F.col("position")).alias("slot"),
-        F.col("rank").alias("place"))
+        F.col("rank").alias("place"), *[F.col("carried")[c].alias(c) for c in carry or []])
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
