@@ -58,8 +58,8 @@ def order_by_mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Plan training sequences that hold every token of the remaining documents."""
-    return pack_documents(docs)
+    """Plan training sequences that hold every token of the remaining documents, in the order in which they were written."""
+    return pack_documents(docs, order=[F.col("_metadata.file_name"), F.col("_metadata.row_index")])
 
 
 STAGES = [

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightmart.llm.encoders import load_encoder, vocabulary_path
@@ -110,11 +110,12 @@ def cutting_patterns(demand: np.ndarray, capacity: int, gap: float = 1e-3, max_s
 
 
 def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary: str | None = None,
-                 size: int = SEQUENCE_TOKENS, end_token: int = END_OF_TEXT) -> DataFrame:
+                 size: int = SEQUENCE_TOKENS, end_token: int = END_OF_TEXT, order: list[Column] | None = None) -> DataFrame:
     """Encode documents, each ended by ``end_token``, and cut them into pieces of ``size`` tokens and a rest.
 
     Returns doc_id, ``start``, ``length``, ``ids_crc32`` (of the piece's ids as
-    little-endian unsigned 32-bit numbers) and ``doc_tokens``.
+    little-endian unsigned 32-bit numbers), ``doc_tokens`` and ``position``, a
+    struct of the document's ``order`` columns.
     """
     path = vocabulary or vocabulary_path()
     cuttable = path.endswith(".tiktoken") or "byte_bpe" in path
@@ -132,16 +133,17 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     numbers.append((start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
             columns = np.array(numbers, dtype=np.int64).reshape(-1, 4).T
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), *(pa.array(c) for c in columns)],
-                names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                [batch.column(0).take(pa.array(rows, pa.int64())), *(pa.array(c) for c in columns), batch.column(2).take(pa.array(rows, pa.int64()))],
+                names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "position"])
 
-    source = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    id_type = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(pieces, f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long")
+    source = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                         F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order or [F.lit(0)])]).alias("position"))
+    id_type, position_type = (source.schema[c].dataType.simpleString() for c in ("doc_id", "position"))
+    return source.mapInArrow(pieces, f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, position {position_type}")
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary: str | None = None,
-                   size: int = SEQUENCE_TOKENS, grain: int = GRAIN) -> DataFrame:
+                   size: int = SEQUENCE_TOKENS, grain: int = GRAIN, order: list[Column] | None = None) -> DataFrame:
     """Place every token of every document in a sequence of at most ``size`` tokens, with little padding.
 
     Returns per piece: id, ``start`` (tokens of its document before it),
@@ -151,12 +153,15 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     linear program at ``size / grain`` rows and costs less than one unit of
     padding a piece. The plan's size depends on these two numbers only.
 
+    With ``order``, columns that sort the documents, pieces of equal length are
+    used in that order and sequences are numbered by their earliest document.
+
     A null text is empty and still has its end token. Repeated rows are packed
     as often as they occur. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     work = Workspace(spark, "packing")
-    pieces = work.save(token_pieces(docs, id_col, text_col, vocabulary, size).withColumn(
+    pieces = work.save(token_pieces(docs, id_col, text_col, vocabulary, size, order=order).withColumn(
         "class", F.ceil(F.col("length") / grain).cast("int")), "pieces")
     capacity = size // grain
     demand = np.zeros(capacity, dtype=np.int64)
@@ -172,10 +177,15 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         first += times
     slots = spark.createDataFrame(plan, "class int, from_rank long, to_rank long, each long, first_sequence long")
 
-    ranked = ordered_scan(work, pieces, ["class"], ["doc_id", "start"])
+    ranked = ordered_scan(work, pieces, ["class"], ["position", "doc_id", "start"])
     placed = ranked.join(F.broadcast(slots), "class").where(
         (F.col("rank") >= F.col("from_rank")) & (F.col("rank") < F.col("to_rank"))).withColumn(
         "sequence_id", F.col("first_sequence") + F.floor((F.col("rank") - F.col("from_rank")) / F.col("each")))
+    if order:
+        placed = work.save(placed, "placed")
+        earliest = placed.groupBy("sequence_id").agg(F.min(F.struct("position", "start")).alias("earliest"))
+        numbers = ordered_scan(work, earliest, [], ["earliest", "sequence_id"]).select("sequence_id", F.col("rank").alias("number"))
+        placed = placed.join(numbers, "sequence_id").withColumn("sequence_id", F.col("number"))
     before = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start", "rank").rowsBetween(
         Window.unboundedPreceding, -1)
     return placed.select(F.col("doc_id").alias(id_col), "start", "length", "ids_crc32", "doc_tokens", "sequence_id",

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from flightmart.llm.shared import Workspace
 
 DOCS = "doc_id long, text string, source string, n_chars long"
 
@@ -19,3 +20,15 @@ def test_stages_handle_null_and_repeated_ids(spark):
     assert Counter(mixed.collect()) == Counter(docs.collect())
     kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
     assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter([(1, a), (3, b), (None, "only here"), (4, ""), (5, None)])
+
+
+def test_sequences_follow_the_written_order(spark):
+    rows = [(i, f"document {i} " + "some words " * 150, "s", 0) for i in range(60)]
+    shuffled = [(i * 37) % 60 for i in range(60)]
+    docs = spark.createDataFrame([(*rows[i], at) for at, i in enumerate(shuffled)], DOCS + ", at int")
+    written = Workspace(spark, "test").save(docs.repartitionByRange(3, "at").sortWithinPartitions("at").drop("at"), "documents")
+    first = {}
+    for r in corpus_pipeline.pack(spark, written, "").collect():
+        first[r["sequence_id"]] = min(first.get(r["sequence_id"], 60), shuffled.index(r["doc_id"]))
+    assert sorted(first) == list(range(len(first))) and len(first) > 10
+    assert [first[s] for s in sorted(first)] == sorted(first.values())
