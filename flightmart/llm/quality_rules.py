@@ -163,12 +163,16 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               label_col: str = "quality") -> DataFrame:
-    """The documents, with all their columns, that score at least 0.7 after learning as ``score_quality`` does."""
+    """The documents, with all their columns, that score at least 0.7 after learning as ``score_quality`` does.
+
+    All documents are kept if nothing can be learned, as without labels of both kinds.
+    """
     known = labels.select(F.col(id_col).alias("known_id"), F.col(label_col).alias("label"))
     measured = with_statistics(docs.where(~held_out(id_col)).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")))
     train = Workspace(docs.sparkSession, "quality").save(
         measured.drop("text").join(known, F.col("doc_id") == F.col("known_id")).drop("doc_id", "known_id"), "labelled")
-    return docs.where(learn_rules(train).score_text(F.col(text_col)) >= KEEP_FROM)
+    rules = learn_rules(train)
+    return docs.where(rules.score_text(F.col(text_col)) >= KEEP_FROM) if rules.weights else docs
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

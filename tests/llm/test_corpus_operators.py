@@ -247,6 +247,13 @@ def test_quality_and_language_on_held_out_documents(spark, sf):
     assert {r["lang_pred"] for r in blank} == {"und"}
 
 
+def test_all_documents_are_kept_without_labels_of_both_kinds(spark, texts):
+    docs = docs_of(spark, texts)
+    for labels in ([], [(10_000, 1), (10_001, 0)], [(i, 0) for i in range(20)]):
+        known = spark.createDataFrame(labels, "doc_id long, quality int")
+        assert quality_rules.keep_good(docs, known).count() == len(texts)
+
+
 def test_lattice_sums_all_segmentations():
     pieces = {"a": 1, "b": 2, "ab": 3, "ba": 4}
     chances = np.array([1e-7, 0.4, 0.3, 0.2, 0.1])
