@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flightmart.llm.shared import Workspace
 
 
-def connected_components(work: Workspace, links: DataFrame, rounds: int = 50) -> DataFrame:
+def connected_components(work: Workspace, links: DataFrame) -> DataFrame:
     """The component of every node in ``links`` (a, b): (``node``, ``component``), its smallest node.
 
     Each round points every node's larger neighbours, then its smaller ones, at
@@ -21,7 +21,7 @@ def connected_components(work: Workspace, links: DataFrame, rounds: int = 50) ->
 
     edges = work.save(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
     before = state(edges)
-    for _ in range(rounds):
+    while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()

@@ -8,13 +8,16 @@ only together with another of its class. As a class's first token then proves
 nothing, prefixes are extended until the keys cannot all be missed.
 
 Documents with equal sets count once. The documents of a key are not paired as
-rows: they meet in the group of the key's smallest document. Small histograms of
-their tokens, which bound what two sets can share, first drop the documents that
-cannot have a partner there; the others are compared in full, block by block.
+rows: they meet in the group of the key's smallest document, its centre. Short
+bit patterns of their tokens, which bound how much two sets differ, first drop
+the documents that cannot have a partner there. The others are compared with
+one centre each, which joins up most groups; only what is still apart then, and
+could be similar, is compared all with all, block by block.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,11 +26,12 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightmart.llm.components import connected_components
-from flightmart.llm.shared import WORD_PATTERN, Workspace, lower_ascii
+from flightmart.llm.shared import WORD_PATTERN, Workspace, lower_ascii, members_only
 from flightmart.sources.feeds import read_table
 
-CELLS, CLASSES, FREQUENT, BINS = 1 << 18, 16, 4, 128
-BLOCK_ROWS, MATRIX_ROWS, BLOCK_TOKENS, TASK_ROWS = 2_000, 1_000, 1_000_000, 20_000
+CELLS, CLASSES, FREQUENT = 1 << 18, 16, 4
+BLOCK_ROWS, MATRIX_ROWS, BLOCK_TOKENS, TASK_ROWS, SLICE_TOKENS = 2_000, 1_000, 1_000_000, 20_000, 500_000
+SIZE_STEPS = 4  # a size bucket is that many times as wide as the sizes of two similar sets can be apart
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,34 +62,48 @@ def _set_sums(tokens: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     return sums
 
 
-def histograms(tokens: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
-    """Tokens a bin for each set. Two sets share at most the sum of the smaller counts."""
-    bins = (mix(tokens) >> np.uint64(57)).astype(np.int64)
-    return np.bincount(owner * BINS + bins, minlength=n * BINS).reshape(n, BINS).astype(np.int32)
+def in_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch of sets (second column) with about 500,000 tokens, so that memory doesn't depend on Arrow's batch size."""
+    total = np.cumsum(np.asarray(batch.column(1).value_lengths()).astype(np.int64)) // SLICE_TOKENS
+    cuts = [0, *(np.flatnonzero(np.diff(total)) + 1).tolist(), len(total)]
+    return (batch.slice(begin, end - begin) for begin, end in zip(cuts, cuts[1:]) if end > begin)
 
 
-def may_have_partner(bins: np.ndarray, percent: int) -> np.ndarray:
-    """Which sets could be similar enough to another one, judging by their histograms."""
-    sizes, found = bins.sum(axis=1), np.zeros(len(bins), dtype=bool)
-    for i in range(len(bins) - 1):
-        common = np.minimum(bins[i], bins[i + 1:]).sum(axis=1)
-        possible = 100 * common >= percent * (sizes[i] + sizes[i + 1:] - common)
-        found[i + 1:] |= possible
-        found[i] |= possible.any()
-    return found
+def bit_patterns(tokens: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """For each set, whether an odd number of its tokens falls on each of at least as many bits as it has tokens.
+
+    Patterns of two sets differ in at most as many bits as the sets do in tokens.
+    """
+    bits = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    ends = np.cumsum(bits)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    at = (ends - bits)[owner] + (mix(tokens) & (bits[owner] - 1).astype(np.uint64)).astype(np.int64)
+    packed = np.packbits((np.bincount(at, minlength=int(ends[-1]) if len(ends) else 0) & 1).astype(np.uint8)).tobytes()
+    return [packed[(end - n) // 8:end // 8] for end, n in zip(ends.tolist(), bits.tolist())]
+
+
+def possible_partners(patterns: list[bytes], sizes: np.ndarray, groups: np.ndarray, percent: int) -> Iterator[np.ndarray]:
+    """For each set, which sets of other groups could be similar enough, judging by their sizes and bit patterns."""
+    least = min(map(len, patterns))
+    folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(p, dtype=np.uint64).reshape(-1, least // 8), axis=0) for p in patterns])
+    for i in range(len(patterns)):
+        apart = np.bitwise_count(folded ^ folded[i]).sum(axis=1, dtype=np.int64)
+        apart = np.maximum(apart, np.abs(sizes - sizes[i]))
+        yield (apart * (100 + percent) <= (sizes + sizes[i]) * (100 - percent)) & (groups != groups[i])
 
 
 def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each document (size, hash and histogram of its set), and at the end one for each cell of token counts."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_hash", pa.int64()), ("set_check", pa.int64()), ("bins", pa.binary()), ("cell", pa.int64())])
+    """A row for each document (size, hash and bit pattern of its set), and at the end one for each cell of token counts."""
+    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_hash", pa.int64()), ("set_check", pa.int64()), ("bits", pa.binary()), ("cell", pa.int64())])
     seen = np.zeros(CELLS, dtype=np.int64)
     for batch in batches:
-        tokens, sizes = _flat(batch.column(1))
-        seen += np.bincount((tokens % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        sums = [_set_sums(t, owner, len(sizes)).view(np.int64) for t in (tokens, ~tokens)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), *map(pa.array, sums), pa.array(
-            [row.tobytes() for row in histograms(tokens, owner, len(sizes))], pa.binary()), pa.nulls(len(sizes), pa.int64())], schema=schema)
+        for part in in_slices(batch):
+            tokens, sizes = _flat(part.column(1))
+            seen += np.bincount((tokens % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            sums = [_set_sums(t, owner, len(sizes)).view(np.int64) for t in (tokens, ~tokens)]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes), *map(pa.array, sums), pa.array(
+                bit_patterns(tokens, sizes), pa.binary()), pa.nulls(len(sizes), pa.int64())], schema=schema)
     cells = np.flatnonzero(seen)
     nothing = pa.nulls(len(cells), pa.int64())
     yield pa.RecordBatch.from_arrays([nothing, pa.array(seen[cells]), nothing, nothing, pa.nulls(len(cells), pa.binary()), pa.array(cells)],
@@ -97,9 +115,40 @@ def needed(sizes: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * sizes // 100)
 
 
+def size_buckets(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each set's size, and that of the largest set similar to it: the same or the next."""
+    if percent == 100:
+        return sizes, sizes
+    steps = np.log(np.maximum(sizes, 1)) / np.log(100 / percent) + 1e-9
+    return (steps // SIZE_STEPS).astype(np.int64), ((steps + 1 + 1e-6) // SIZE_STEPS).astype(np.int64)
+
+
+def classes_of(buckets: np.ndarray, percent: int) -> np.ndarray:
+    """Classes of frequent tokens for sets of a size bucket: at least 16, and in proportion to the size.
+
+    A class then holds a few tokens of a set, however large, and so gives a few pairs.
+    """
+    smallest = buckets if percent == 100 else (100 / percent) ** (buckets * SIZE_STEPS)
+    return np.maximum(CLASSES, smallest // 32).astype(np.int64)
+
+
 def index_keys(tokens: np.ndarray, sizes: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of many sets: (set number, key). Similar sets share at least one.
 
+    Only sets of one size bucket share keys, so a set near the upper end of its
+    bucket has keys for the next one, too.
+    """
+    own, upper = size_buckets(sizes, percent)
+    owner, key = prefix_keys(tokens, sizes, classes_of(own, percent), frequent, percent)
+    both = np.flatnonzero(upper != own)
+    again, more = prefix_keys(tokens[np.repeat(upper != own, sizes)], sizes[both], classes_of(upper[both], percent), frequent, percent)
+    return np.concatenate([owner, both[again]]), np.concatenate([
+        mix(key + own[owner].astype(np.uint64)), mix(more + upper[both][again].astype(np.uint64))])
+
+
+def prefix_keys(tokens: np.ndarray, sizes: np.ndarray, classes: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of sets that deal their frequent tokens into the given numbers of classes.
+
     A prefix ends when its keys outnumber the tokens a similar set may lack: a
     rare token counts one, a frequent one counts if its class came up before.
     Sets too small for that use single tokens throughout; sizes near the limit
@@ -117,7 +166,8 @@ def index_keys(tokens: np.ndarray, sizes: np.ndarray, frequent: np.ndarray, perc
     plain = small & (np.arange(len(tokens)) - begins <= lacking)
     found = [(owner[plain], mix(tokens[plain]))]
 
-    group = owner * (CLASSES + 1) + np.where(often, 1 + (mix(tokens) >> np.uint64(40)).astype(np.int64) % CLASSES, 0)
+    offsets = np.cumsum(classes + 1) - classes - 1
+    group = offsets[owner] + np.where(often, 1 + (mix(tokens) >> np.uint64(32)).astype(np.int64) % classes[owner], 0)
     counts = np.ones(len(tokens), dtype=np.int64)
     places = np.flatnonzero(often)
     counts[places[np.unique(group[places], return_index=True)[1]]] = 0
@@ -136,9 +186,15 @@ def index_keys(tokens: np.ndarray, sizes: np.ndarray, frequent: np.ndarray, perc
         found.append((owner[first[same]], mix(mix(tokens[first[same]]) + tokens[second[same]])))
         apart += 1
     owner, key = (np.concatenate(part) for part in zip(*found))
-    # similar sets are of the same size class or of neighbouring ones, so each set joins its own and the next
-    size_class = np.floor(np.log(sizes[owner]) / np.log(100 / percent) + 1e-9).astype(np.uint64) if percent < 100 else sizes[owner].astype(np.uint64)
-    return np.tile(owner, 2), np.concatenate([mix(key + up) for up in (size_class, size_class + np.uint64(1))])
+    return owner, key
+
+
+def like_centre(sets: list[np.ndarray], centre: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets are similar enough to the centre."""
+    sizes = np.array([len(s) for s in sets])
+    hits = np.isin(np.concatenate(sets), centre)
+    common = np.bincount(np.repeat(np.arange(len(sets)), sizes), weights=hits, minlength=len(sets)).astype(np.int64)
+    return 100 * common >= percent * (sizes + len(centre) - common)
 
 
 def similar_pairs(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -186,7 +242,7 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     work = Workspace(docs.sparkSession, "jaccard")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sets = shingle_sets(texts, words)
-    summary = work.save(sets.mapInArrow(summarise, "doc_id long, n long, set_hash long, set_check long, bins binary, cell long"), "summary")
+    summary = work.save(sets.mapInArrow(summarise, "doc_id long, n long, set_hash long, set_check long, bits binary, cell long"), "summary")
     cells = summary.where("cell is not null").groupBy("cell").agg(F.sum("n").alias("n"))
     total = cells.agg(F.sum("n")).first()[0] or 0
     frequent = np.zeros(CELLS, dtype=bool)
@@ -198,21 +254,21 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     classes = known.where("n > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens, sizes = _flat(batch.column(1))
+        for part in itertools.chain.from_iterable(map(in_slices, batches)):
+            tokens, sizes = _flat(part.column(1))
             sums = _set_sums(tokens, np.repeat(np.arange(len(sizes)), sizes), len(sizes))
-            ids = np.asarray(batch.column(0))
+            ids = np.asarray(part.column(0))
             order = np.lexsort((ids, sums))
             first = np.ones(len(order), dtype=bool)
             first[1:] = sums[order][1:] != sums[order][:-1]
             copies = np.ones(len(order), dtype=bool)
-            copies[order[first]] = False  # of equal sets in a batch, the smallest id speaks for all
+            copies[order[first]] = False  # of equal sets in a slice, the smallest id speaks for all
             sizes_kept = np.where(copies, 0, sizes)
             owner, key = index_keys(tokens[np.repeat(~copies, sizes)], sizes_kept, frequent, percent)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                key.view(np.int64), ids[owner], sizes[owner], sums[owner].view(np.int64))], names=["key", "id", "n", "set_hash"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key.view(np.int64), ids[owner], sums[owner].view(np.int64))],
+                                             names=["key", "id", "set_hash"])
 
-    found = sets.where("doc_id is not null").mapInArrow(keys, "key long, id long, n long, set_hash long")
+    found = sets.where("doc_id is not null").mapInArrow(keys, "key long, id long, set_hash long")
     by_key = Window.partitionBy("key").orderBy("set_hash", "id")
     whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shared = found.select("*", F.lag("set_hash").over(by_key).alias("previous"), F.first("set_hash").over(whole).alias("low"),
@@ -220,7 +276,8 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     shared = shared.where("low <> high and not (previous <=> set_hash)")
     # documents that share a key meet in the group of the key's smallest document
     groups = work.save(shared.select("centre", "id").distinct(), "groups")
-    batches = max(1, -(-groups.count() // TASK_ROWS))
+    tasks = max(1, -(-groups.count() // TASK_ROWS))
+    patterns = known.where("n > 0").select(F.col("doc_id").alias("id"), "n", "bits").dropDuplicates(["id"])
 
     def in_blocks(rows: DataFrame, most_rows: int, most_weight: int, payload: DataFrame) -> GroupedData:
         """Deal groups out to tasks; one over a limit as pairs of blocks, so that any two of its rows meet somewhere.
@@ -232,8 +289,8 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
         own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
         pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(
             F.least(own, b).alias("i"), F.greatest(own, b).alias("j")))
-        dealt = rows.join(blocks, "centre").select("centre", "id", F.explode(pairs).alias("pair"))
-        return dealt.join(payload, "id").groupBy(F.pmod(F.xxhash64("centre"), F.lit(batches)).alias("batch"), "pair")
+        dealt = rows.join(blocks, "centre").select(*rows.columns, F.explode(pairs).alias("pair"))
+        return dealt.join(payload, "id").groupBy(F.pmod(F.xxhash64("centre"), F.lit(tasks)).alias("task"), "pair")
 
     def by_centre(table: pa.Table) -> Iterator[pa.Table]:
         table = table.sort_by([("centre", "ascending"), ("id", "ascending")])
@@ -244,27 +301,67 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     def prune(table: pa.Table) -> pa.Table:
         kept = []
         for group in by_centre(table):
-            bins = np.frombuffer(b"".join(group.column("bins").to_pylist()), dtype=np.int32).reshape(-1, BINS)
-            kept.append(group.select(["centre", "id"]).filter(pa.array(may_have_partner(bins, percent))))
+            ids, centre = group.column("id").to_numpy(), group.column("centre")[0].as_py()
+            hopeful, direct = np.zeros(len(ids), dtype=bool), np.zeros(len(ids), dtype=bool)
+            for i, possible in enumerate(possible_partners(group.column("bits").to_pylist(), group.column("n").to_numpy(),
+                                                           group.column("part").to_numpy(), percent)):
+                hopeful[i] = possible.any()
+                if ids[i] == centre:
+                    direct = possible
+            kept.append(group.select(["centre", "id", "part"]).append_column("direct", pa.array(direct)).filter(pa.array(hopeful)))
         return pa.concat_tables(kept)
 
-    def compare(table: pa.Table) -> pa.Table:
+    def hopeful_rows(rows: DataFrame, name: str) -> DataFrame:
+        """The rows that could be similar to one of another part of their group, and whether the centre could be that one (``direct``)."""
+        pruned = in_blocks(rows.withColumn("weight", F.lit(1)), BLOCK_ROWS, BLOCK_ROWS, patterns).applyInArrow(
+            prune, "centre long, id long, part long, direct boolean")
+        return work.save(pruned.groupBy("centre", "id", "part").agg(F.max("direct").alias("direct")), name)
+
+    def compare_with_centre(table: pa.Table) -> pa.Table:
+        links = []
+        for group in by_centre(table):
+            ids, centre = group.column("id").to_numpy(), group.column("centre")[0].as_py()
+            sets = [np.asarray(t.values) for t in group.column("tokens")]
+            links += [(centre, i) for i in ids[like_centre(sets, sets[int(np.flatnonzero(ids == centre)[0])], percent)] if i != centre]
+        return as_links(links)
+
+    def compare_all(table: pa.Table) -> pa.Table:
         links = []
         for group in by_centre(table):
             ids = group.column("id").to_numpy()
             sets = [np.asarray(t.values) for t in group.column("tokens")]
-            links += [(ids[i], ids[j]) for i, j in similar_pairs(sets, ids, percent)]
+            links += [(ids[i], ids[j]) for i, j in similar_pairs(sets, group.column("part").to_numpy(), percent)]
+        return as_links(links)
+
+    def as_links(links: list[tuple[int, int]]) -> pa.Table:
         a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
-    bins = known.select(F.col("doc_id").alias("id"), "bins")
-    hopeful = work.save(in_blocks(groups.withColumn("weight", F.lit(1)), BLOCK_ROWS, BLOCK_ROWS, bins).applyInArrow(
-        prune, "centre long, id long").distinct(), "hopeful")
-    members = hopeful.select(F.col("id").alias("doc_id")).distinct()
-    candidates = work.save(shingle_sets(texts.join(members, "doc_id", "left_semi"), words).withColumnRenamed("doc_id", "id"), "candidates")
-    sized = hopeful.join(candidates.select("id", F.size("tokens").alias("weight")), "id")
-    links = in_blocks(sized, MATRIX_ROWS, BLOCK_TOKENS, candidates).applyInArrow(compare, "a long, b long")
-    final = connected_components(work, links)
+    def token_sets(members: DataFrame, name: str) -> DataFrame:
+        likely = texts.where(members_only(members, "id")(F.col("doc_id")))
+        chosen = likely.join(members.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
+        return work.save(shingle_sets(chosen, words).withColumnRenamed("doc_id", "id").dropDuplicates(["id"]), name)
+
+    hopeful = hopeful_rows(groups.withColumn("part", F.col("id")), "hopeful")
+    # first each document with one centre; the centre's set goes to every block of its documents
+    stars = work.save(hopeful.where("direct").groupBy("id").agg(F.min("centre").alias("centre")), "stars")
+    blocks = stars.groupBy("centre").agg(F.ceil(F.count("id") / MATRIX_ROWS).cast("int").alias("blocks"))
+    rays = stars.join(blocks, "centre").select("centre", "id", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"))
+    hubs = blocks.select("centre", F.col("centre").alias("id"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    near = rays.unionByName(hubs)
+    near_sets = token_sets(near.select("id").distinct(), "near-sets")
+    links = work.save(near.join(near_sets, "id").groupBy(F.pmod(F.xxhash64("centre"), F.lit(tasks)).alias("task"), "block").applyInArrow(
+        compare_with_centre, "a long, b long"), "links")
+
+    # then what is still apart: only groups that hold documents of several components
+    joined = connected_components(work, links).select(F.col("node").alias("id"), "component")
+    parted = hopeful.select("centre", "id").join(joined, "id", "left").select("centre", "id", F.coalesce("component", "id").alias("part"))
+    several = parted.groupBy("centre").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("centre")
+    apart = hopeful_rows(parted.join(several, "centre"), "apart").drop("direct")
+    apart_sets = token_sets(apart.select("id").distinct(), "apart-sets")
+    sized = apart.join(apart_sets.select("id", F.size("tokens").alias("weight")), "id")
+    more = in_blocks(sized, MATRIX_ROWS, BLOCK_TOKENS, apart_sets).applyInArrow(compare_all, "a long, b long")
+    final = connected_components(work, links.unionByName(more))
 
     labelled = classes.join(final, F.col("first_id") == F.col("node"), "left").select(
         *same, F.coalesce("component", "first_id").alias("component_id"))

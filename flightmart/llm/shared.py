@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +13,7 @@ from flightmart.session import run_folder
 
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+MEMBER_BITS, PAGE_BITS = 1 << 24, 32_768
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -36,6 +41,30 @@ class Workspace:
         self._made = []
 
 
+def members_only(members: DataFrame, column: str) -> Callable[[Column], Column]:
+    """A condition that every id in ``members`` meets and most others don't, to thin out a large table before joining it.
+
+    Ids are marked in a table of 2^24 bits, two megabytes whatever their number;
+    the more there are, the more others pass. Null ids never do.
+    """
+    def slot(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(MEMBER_BITS)) + 1  # Spark's bitmaps count from 1
+
+    marked = members.where(F.col(column).isNotNull()).select(slot(F.col(column)).alias("slot"))
+    pages = marked.groupBy(F.expr("bitmap_bucket_number(slot)").alias("page")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits"))
+    table = np.zeros((MEMBER_BITS // PAGE_BITS, PAGE_BITS // 8), dtype=np.uint8)
+    for page, bits in pages.collect():
+        table[page - 1] = np.frombuffer(bits, dtype=np.uint8)
+    table = table.ravel()
+
+    @F.pandas_udf("boolean")
+    def listed(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy() - 1
+        return pd.Series((table[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+
+    return lambda value: value.isNotNull() & listed(slot(F.coalesce(value, F.lit(0))))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z only. Pure ASCII text takes the faster built-in, which gives the same there."""
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(

@@ -97,18 +97,49 @@ def test_documents_without_an_id_are_returned_unlinked(spark):
 
 def test_many_short_near_copies_are_compared_in_small_blocks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(jaccard_join, "MATRIX_ROWS", 50)
-    compared = jaccard_join.similar_pairs
 
-    def noted(sets, groups, percent):
-        (tmp_path / f"{len(sets)}").touch()
-        return compared(sets, groups, percent)
+    def noted(compared):
+        def call(sets, *others):
+            (tmp_path / f"{compared.__name__}-{len(sets)}").touch()
+            return compared(sets, *others)
+        return call
 
-    monkeypatch.setattr(jaccard_join, "similar_pairs", noted)
+    monkeypatch.setattr(jaccard_join, "similar_pairs", noted(jaccard_join.similar_pairs))
+    monkeypatch.setattr(jaccard_join, "like_centre", noted(jaccard_join.like_centre))
     notice = " ".join(f"w{k}" for k in range(40))
     found = jaccard_join.join_similar(docs_of(spark, [f"{notice} {k}" for k in range(400)])).collect()
     assert {r["component_id"] for r in found} == {0} and len(found) == 400
-    sizes = [int(f.name) for f in tmp_path.iterdir()]
-    assert sizes and max(sizes) < 200  # two blocks of about 50
+    sizes = [int(f.name.split("-")[1]) for f in tmp_path.iterdir()]
+    assert sizes and max(sizes) < 200  # blocks of about 50, or two of them
+
+
+def test_chains_of_similar_texts_join_up_beyond_their_centre(spark):
+    """Each text resembles the next only; the first is the centre of few of them."""
+    words = [f"w{k}" for k in range(400)]
+    chain = [" ".join(words[k * 10:k * 10 + 200]) for k in range(20)]
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.join_similar(docs_of(spark, [*chain, "alone in this table"])).collect()}
+    assert found == {**dict.fromkeys(range(20), 0), 20: 20}
+
+
+def test_keys_of_a_long_text_of_frequent_words_grow_with_its_length():
+    for size in (20_000, 100_000):
+        tokens = np.random.default_rng(2).integers(0, 2**63, size, dtype=np.uint64)
+        owner, _ = jaccard_join.index_keys(tokens, np.array([size]), np.ones(jaccard_join.CELLS, dtype=bool), 80)
+        assert len(owner) < 3 * size
+
+
+def test_bit_patterns_never_rule_out_a_similar_pair():
+    rng = np.random.default_rng(3)
+    for size in (1, 3, 40, 700, 5000):
+        for percent in (80, 90):
+            a = rng.integers(0, 2**63, size, dtype=np.uint64)
+            b = np.concatenate([a[int(size * (100 - percent) / 100):], a[:0]])
+            c = rng.integers(0, 2**63, size, dtype=np.uint64)
+            sizes = np.array([len(a), len(b), len(c)])
+            possible = list(jaccard_join.possible_partners(
+                jaccard_join.bit_patterns(np.concatenate([a, b, c]), sizes), sizes, np.arange(3), percent))
+            assert possible[0][1] and possible[1][0]
+            assert size < 40 or not possible[0][2]
 
 
 @pytest.mark.parametrize("percent", [80, 90])
