@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart import schemas
-from flightmart.plans import dimensions, facts, flights, positions, quality, reports, weather
+from flightmart.plans import dimensions, encounters, facts, flights, journeys, positions, quality, reports, weather
 from flightmart.sources import read_envelopes, read_table
 
 
@@ -213,3 +213,24 @@ def airport_daily_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_report_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.station_report_coverage(_dim(spark, tables_dir, "dim_weather"))
+
+
+def aircraft_rotations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.aircraft_rotations(read_table(spark, tables_dir, "stg_flights"))
+
+
+def match_positions_to_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.match_positions_to_flights(*[read_table(spark, tables_dir, t) for t in ("fact_flights", "dim_aircraft", "stg_flights")])
+
+
+def arrival_delay_by_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.arrival_delay_by_weather(read_table(spark, tables_dir, "stg_flights"),
+                                             weather.reported_flight_rules(read_envelopes(spark, tables_dir, "weather")))
+
+
+def close_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return encounters.close_encounters(positions.decode_state_vectors(read_envelopes(spark, tables_dir, "states"), with_ingested_at=True))
+
+
+def reconcile_schedule_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reconcile_schedule_facts(read_table(spark, tables_dir, "stg_flights"), read_table(spark, tables_dir, "fact_flights"))

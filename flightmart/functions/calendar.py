@@ -40,6 +40,11 @@ def epoch_micros(c: Column | str) -> Column:
     return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
 
 
+def micros_to_ntz(c: Column | str) -> Column:
+    """The reverse of ``epoch_micros``."""
+    return F.timestamp_add("MICROSECOND", _col(c), F.expr(_EPOCH))
+
+
 def utc_instant(c: Column | str) -> Column:
     """A zoneless UTC wall-clock time as an instant (``timestamp``), whatever the session time zone."""
     return F.timestamp_micros(epoch_micros(c))

@@ -67,8 +67,9 @@ def fit_cells(train: DataFrame, cols: list[str]) -> DataFrame:
         F.sum("is_late").alias("cell_late"), F.count(F.lit(1)).alias("cell_n"))
 
 
-def apply_cells(rows: DataFrame, cells: DataFrame, cols: list[str], median: float, late_rate: float) -> DataFrame:
-    """Rows with ``delay_hat`` and ``p_late`` from their cell, or the global values."""
+def apply_cells(rows: DataFrame, cells: DataFrame, cols: list[str], median: float | None, late_rate: float | None) -> DataFrame:
+    """Rows with ``delay_hat`` and ``p_late`` from their cell, or the global values; nulls if there are none."""
+    usual, usual_rate = F.lit(median).cast("double"), F.lit(late_rate).cast("double")
     if cols:
         side = cells.select(*[F.col(c).alias(f"_c_{c}") for c in cols],
                                               "cell_median", "cell_late", "cell_n")
@@ -81,15 +82,16 @@ def apply_cells(rows: DataFrame, cells: DataFrame, cols: list[str], median: floa
         rows = rows.withColumns({"cell_median": F.lit(None).cast("double"), "cell_late": F.lit(None).cast("double"),
                                  "cell_n": F.lit(None).cast("long")})
     n = F.coalesce(F.col("cell_n"), F.lit(0)).cast("double")
-    p = (F.coalesce(F.col("cell_late"), F.lit(0.0)) + F.lit(PRIOR_WEIGHT * late_rate)) / (n + F.lit(PRIOR_WEIGHT))
-    own = F.coalesce(F.col("cell_median"), F.lit(median))
-    return rows.withColumns({"delay_hat": F.lit(median) + (own - F.lit(median)) * n / (n + F.lit(PRIOR_WEIGHT)),
+    p = (F.coalesce(F.col("cell_late"), F.lit(0.0)) + F.lit(PRIOR_WEIGHT) * usual_rate) / (n + F.lit(PRIOR_WEIGHT))
+    own = F.coalesce(F.col("cell_median"), usual)
+    return rows.withColumns({"delay_hat": usual + (own - usual) * n / (n + F.lit(PRIOR_WEIGHT)),
                              "p_late": p}).drop("cell_median", "cell_late", "cell_n")
 
 
-def _globals(train: DataFrame) -> tuple[float, float]:
+def _globals(train: DataFrame) -> tuple[float | None, float | None]:
+    """Median delay and share of late departures; None without any delay to learn from."""
     row = train.agg(F.percentile_approx("label", 0.5, QUANTILE_ACCURACY), F.avg("is_late")).first()
-    return float(row[0]), float(row[1])
+    return tuple(None if value is None else float(value) for value in row)
 
 
 def _mae(scored: DataFrame) -> float | None:
@@ -126,7 +128,8 @@ def choose_grouping(train: DataFrame) -> str:
 def predict_departure_delay(wh: Warehouse, model_dir: str) -> DataFrame:
     """Train, store the model, report held-out error, and write predictions into ``fact_flights``.
 
-    Returns one prediction row per schedule fact.
+    Returns one prediction row per schedule fact. Without any known delay there
+    is nothing to learn, and predictions and probabilities are null.
     """
     fact = wh.read("fact_flights")
     feats = delay_features(fact).checkpoint(eager=True)
@@ -139,13 +142,13 @@ def predict_departure_delay(wh: Warehouse, model_dir: str) -> DataFrame:
     median, late_rate = _globals(train)
     cells = fit_cells(train, cols).checkpoint(eager=True)
     name = model_id(grouping)
-    cells.withColumns({"global_median": F.lit(median), "global_late_rate": F.lit(late_rate)}) \
+    cells.withColumns({"global_median": F.lit(median).cast("double"), "global_late_rate": F.lit(late_rate).cast("double")}) \
         .write.mode("errorifexists").parquet(f"{model_dir}/{name}/trained-{time.time_ns()}")
 
     scored_test = apply_cells(test, cells, cols, median, late_rate)
     metrics = wh.spark.createDataFrame(
         [(name, train.count(), test.count(), _mae(scored_test),
-          _mae(test.withColumn("delay_hat", F.lit(median))), _auc(scored_test))],
+          _mae(test.withColumn("delay_hat", F.lit(median).cast("double"))), _auc(scored_test))],
         "model string, n_train bigint, n_test bigint, mae double, baseline_mae double, auc double",
     ).withColumn("trained_at", utc_now())
     wh.append("model_metrics", metrics, f"{name}-{wh.version('model_metrics')}")

@@ -195,6 +195,13 @@ def seed_calendar(wh: Warehouse) -> DataFrame:
     return wh.read("dim_date")
 
 
+def extend_calendar(wh: Warehouse, envelopes: DataFrame) -> DataFrame:
+    """Add the days on which snapshots arrived that the calendar lacks; returns the calendar."""
+    dates = positions.resolve_date_keys(envelopes, wh.read("dim_date"))
+    _append_if_any(wh, "dim_date", dates.where(F.col("is_new")).drop("is_new"), "snapshots")
+    return wh.read("dim_date")
+
+
 # -- facts --
 
 SCHEDULE_FACTS_JOB = "schedule_facts"
@@ -278,17 +285,8 @@ def update_departure_weather(wh: Warehouse, stations: dict[str, str] | None = No
 
 
 def merge_current_flights(wh: Warehouse, stg_new: DataFrame) -> DataFrame:
-    """Upsert the latest version of newly staged flights into ``current_flights``.
-
-    Staging ids only grow, so rows up to the highest id merged so far are
-    already counted and are left out; merging the same rows again changes nothing.
-    """
-    current = wh.read("current_flights")
-    merged_to = current.agg(F.max("last_id")).first()[0]
-    if merged_to is not None:
-        stg_new = stg_new.where(F.col("id") > F.lit(merged_to))
-    merged = reports.merge_current_flights(current, stg_new)
-    wh.replace("current_flights", merged)
+    """Upsert the latest version of staged flights into ``current_flights``; merging rows again changes nothing."""
+    wh.replace("current_flights", reports.merge_current_flights(wh.read("current_flights"), stg_new))
     return wh.read("current_flights")
 
 
@@ -368,6 +366,32 @@ def latest_weather_per_station(current: DataFrame, reports_batch: DataFrame) ->
                        (-F.col("_b._neg")).alias("response_id"), *[F.col(f"_b.{c}").alias(c) for c in cols[3:]])
 
 
+def load_all_counted(wh: Warehouse, flight_responses: DataFrame, metar_messages: DataFrame) -> DataFrame:
+    """Run the seven loads in dependency order; per target table the rows ``offered``, ``inserted`` and ``ignored``.
+
+    A dimension is offered the distinct codes of all of staging and ignores
+    those it has; facts are loaded for every staged flight, old and new.
+    """
+    staged = stage_flights(wh, flight_responses).count()
+    counts = [("stg_flights", staged, staged)]
+    stg = wh.read("stg_flights")
+    codes = {"dim_airports": (build_dim_airports, dimensions.airport_code_roles(stg).select("iata_code").distinct()),
+             "dim_airlines": (build_dim_airlines, dimensions.first_airline_name(stg)),
+             "dim_aircraft": (build_dim_aircraft, stg.select(F.lower("aircraft_icao24").alias("icao24")).dropna().distinct())}
+    for table, (build, members) in codes.items():
+        before = wh.read(table).count()
+        counts.append((table, members.count(), build(wh).count() - before))
+    facts_loaded = load_schedule_facts(wh, incremental=False).count()
+    counts.append(("fact_flights", facts_loaded, facts_loaded))
+    load_weather(wh, metar_messages)
+    weather_load = wh.read_appended("load_metrics", "weather-").agg(F.sum("offered"), F.sum("inserted")).first()
+    counts.append(("dim_weather", weather_load[0] or 0, weather_load[1] or 0))
+    cleaned = clean_weather(wh).count()
+    counts.append(("stg_avwx", cleaned, cleaned))
+    return wh.spark.createDataFrame([(target, offered, inserted, offered - inserted) for target, offered, inserted in counts],
+                                    "target string, offered bigint, inserted bigint, ignored bigint")
+
+
 # -- positions --
 
 def load_positions(wh: Warehouse, envelopes: DataFrame, segment: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Aircraft state snapshots: scan, decode positional state vectors, documents and key resolution.
 
 A snapshot body is ``{time, states: [[...], ...]}`` where each state vector is
-a positional array of mixed JSON types. Vectors are read as arrays of text and
-each slot is picked with ``get`` (NULL past the end of a short array) and cast
-with ``try_cast``. Per-snapshot counts and documents use array functions on
+a positional array of mixed JSON types. Vectors are read as arrays of variants
+and each slot is picked with ``get`` (NULL past the end of a short array); a
+value that isn't of the slot's JSON type counts as NULL. Per-snapshot counts and documents use array functions on
 the row itself, so they need no shuffle at all.
 """
 
@@ -29,11 +29,16 @@ BOUNDING_BOX = {"lamin": 45.0, "lamax": 50.0, "lomin": 1.5, "lomax": 7.0}
 # The seeded calendar spans these days, both included.
 CALENDAR_START, CALENDAR_END = "2026-01-01", "2030-12-31"
 
-def _slot(s: Column, i: int, type_name: str | None = None) -> Column:
-    v = F.get(s, i)
-    if type_name == "boolean":  # a cast would also take words such as "yes"
-        return F.when(v.isin("true", "false"), v == "true")
-    return v.try_cast(type_name) if type_name else v
+
+def json_value(v: Column, type_name: str = "string") -> Column:
+    """A variant as text, double or boolean; NULL if its JSON type is another one, such as a number written as text."""
+    kind = F.schema_of_variant(v)
+    fits = {"string": kind == "STRING", "boolean": kind == "BOOLEAN", "double": ~kind.isin("STRING", "BOOLEAN")}[type_name]
+    return F.when(fits, F.try_variant_get(v, "$", type_name))
+
+
+def _slot(s: Column, i: int, type_name: str = "string") -> Column:
+    return json_value(F.get(s, i), type_name)
 
 
 def _good(envelopes: DataFrame) -> DataFrame:
@@ -45,10 +50,10 @@ def scan_state_feed(envelopes: DataFrame) -> DataFrame:
     p = parse_state_bodies(envelopes)
     states = F.col("j.states")
     ok = F.col("parsed") & states.isNotNull()
-    codes = F.filter(F.transform(states, lambda s: F.lower(F.get(s, SLOT_ICAO24))), lambda c: c.isNotNull())
+    codes = F.filter(F.transform(states, lambda s: F.lower(F.try_variant_get(F.get(s, SLOT_ICAO24), "$", "string"))), lambda c: c.isNotNull())
     return p.select(
         "response_id", "ingested_at", "http_status", "parsed",
-        F.when(F.col("parsed"), epoch_seconds_to_ntz(F.col("j.time"))).alias("body_time"),
+        F.when(F.col("parsed"), epoch_seconds_to_ntz(json_value(F.col("j.time"), "double"))).alias("body_time"),
         F.when(ok, F.size(states)).cast("int").alias("n_states"),
         F.when(ok, F.size(F.array_distinct(codes))).cast("int").alias("n_distinct_icao24"))
 
@@ -62,7 +67,7 @@ def snapshot_flight_counts(envelopes: DataFrame) -> DataFrame:
 
 def snapshot_clock_skew(envelopes: DataFrame) -> DataFrame:
     """Seconds between a snapshot's arrival and the feed's own time in its body."""
-    body_time = epoch_seconds_to_ntz(F.col("j.time"))
+    body_time = epoch_seconds_to_ntz(json_value(F.col("j.time"), "double"))
     return (_good(envelopes).withColumn("body_time", body_time).where(F.col("body_time").isNotNull())
             .select("response_id", "ingested_at", "body_time",
                     F.timestamp_diff("SECOND", F.col("body_time"), F.col("ingested_at"))
@@ -205,13 +210,14 @@ WITH ok AS (
          unnest(json_extract(b, '$.states[*]')) AS s
   FROM ok
 ), raw AS (
-  SELECT response_id, ingested_at, CAST(pos AS INTEGER) AS pos, json_extract_string(s, '$[0]') AS icao24,
-         json_extract_string(s, '$[1]') AS cs,
-         TRY_CAST(json_extract_string(s, '$[5]') AS DOUBLE) AS longitude,
-         TRY_CAST(json_extract_string(s, '$[6]') AS DOUBLE) AS latitude,
-         TRY_CAST(json_extract_string(s, '$[7]') AS DOUBLE) AS baro_altitude,
-         TRY_CAST(json_extract_string(s, '$[8]') AS BOOLEAN) AS on_ground,
-         TRY_CAST(json_extract_string(s, '$[9]') AS DOUBLE) AS velocity
+  SELECT response_id, ingested_at, CAST(pos AS INTEGER) AS pos,
+         CASE WHEN json_type(s, '$[0]') = 'VARCHAR' THEN json_extract_string(s, '$[0]') END AS icao24,
+         CASE WHEN json_type(s, '$[1]') = 'VARCHAR' THEN json_extract_string(s, '$[1]') END AS cs,
+         CASE WHEN json_type(s, '$[5]') <> 'VARCHAR' THEN TRY_CAST(json_extract_string(s, '$[5]') AS DOUBLE) END AS longitude,
+         CASE WHEN json_type(s, '$[6]') <> 'VARCHAR' THEN TRY_CAST(json_extract_string(s, '$[6]') AS DOUBLE) END AS latitude,
+         CASE WHEN json_type(s, '$[7]') <> 'VARCHAR' THEN TRY_CAST(json_extract_string(s, '$[7]') AS DOUBLE) END AS baro_altitude,
+         CASE WHEN json_type(s, '$[8]') = 'BOOLEAN' THEN json_extract_string(s, '$[8]') = 'true' END AS on_ground,
+         CASE WHEN json_type(s, '$[9]') <> 'VARCHAR' THEN TRY_CAST(json_extract_string(s, '$[9]') AS DOUBLE) END AS velocity
   FROM el
 )
 SELECT response_id, pos, icao24,

@@ -52,20 +52,39 @@ def check_unique_keys(tables: dict[str, DataFrame],
     return out
 
 
+SCHEDULE_FACT_VALUES = ["flight_number", "flight_status", "scheduled_departure", "actual_departure", "departure_delay_min"]
+
+
+def reconcile_schedule_facts(stg: DataFrame, fact: DataFrame) -> DataFrame:
+    """Flights whose number of staged rows and of schedule facts differ: lost or stored too often.
+
+    Both sides are counted in one grouping by the five values they share, in
+    which nulls are equal. A correct load gives no rows.
+    """
+    staged = stg.select("flight_number", F.col("status").alias("flight_status"), "scheduled_departure", "actual_departure",
+                        F.col("departure_delay").alias("departure_delay_min"), F.lit(1).alias("staged"), F.lit(0).alias("stored"))
+    stored = fact.where(F.col("snapshot_time").isNull()).select(*SCHEDULE_FACT_VALUES, F.lit(0).alias("staged"), F.lit(1).alias("stored"))
+    counted = staged.unionByName(stored).groupBy(*SCHEDULE_FACT_VALUES).agg(F.sum("staged").alias("n_staged"), F.sum("stored").alias("n_facts"))
+    return counted.where(F.col("n_staged") != F.col("n_facts"))
+
+
 def check_foreign_keys(fact: DataFrame, dims: dict[str, DataFrame],
                        references: list[tuple[str, str, str]] | None = None) -> DataFrame:
-    """Fact references that are not NULL and match no dimension key."""
+    """Fact references that are not NULL and match no dimension key.
+
+    Only distinct values are compared with the dimensions; the few that are
+    missing there then find their facts.
+    """
     references = references or schemas.FACT_REFERENCES
-    refs = F.explode(F.array(*[
-        F.struct(F.lit(col).alias("column"), F.lit(dim).alias("_dim"), F.col(col).cast("bigint").alias("value"))
-        for col, dim, _ in references]))
+    missing = None
+    for column, dim, key in references:
+        used = fact.select(F.col(column).cast("bigint").alias("value")).where(F.col("value").isNotNull()).distinct()
+        lost = used.join(dims[dim].select(F.col(key).cast("bigint").alias("value")), "value", "left_anti")
+        lost = lost.select(F.lit(column).alias("column"), "value")
+        missing = lost if missing is None else missing.unionByName(lost)
+    refs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("bigint").alias("value")) for c, _, _ in references]))
     facts = fact.select("flight_key", refs.alias("r")).select("flight_key", "r.*").where(F.col("value").isNotNull())
-    keys = None
-    for dim, key in sorted({(d, k) for _, d, k in references}):
-        part = dims[dim].select(F.lit(dim).alias("_dim"), F.col(key).cast("bigint").alias("value"))
-        keys = part if keys is None else keys.unionByName(part)
-    keys = keys.distinct()
-    return facts.join(keys, ["_dim", "value"], "left_anti").select("flight_key", "column", "value")
+    return facts.join(missing, ["column", "value"]).select("flight_key", "column", "value")
 
 
 def quarantine_bad_payloads(envelopes: dict[str, DataFrame]) -> DataFrame:
@@ -142,3 +161,12 @@ FAILED_RESPONSES_SQL = " UNION ALL ".join(
     f"count(*) FILTER (WHERE http_status = 200) AS n_ok, count(*) FILTER (WHERE http_status = 429) AS n_rate_limited, "
     f"count(*) FILTER (WHERE http_status NOT IN (200, 429)) AS n_other_failed FROM {t} GROUP BY CAST(ingested_at AS DATE)"
     for feed, t in _FEED_TABLES)
+
+# Reference SQL (DuckDB): flights with unequal numbers of staged rows and schedule facts.
+RECONCILE_SCHEDULE_FACTS_SQL = """
+SELECT flight_number, flight_status, scheduled_departure, actual_departure, departure_delay_min,
+       CAST(sum(s) AS BIGINT) AS n_staged, CAST(sum(f) AS BIGINT) AS n_facts
+FROM (SELECT flight_number, status AS flight_status, scheduled_departure, actual_departure, departure_delay AS departure_delay_min, 1 AS s, 0 AS f FROM stg_flights
+      UNION ALL SELECT flight_number, flight_status, scheduled_departure, actual_departure, departure_delay_min, 0, 1 FROM fact_flights WHERE snapshot_time IS NULL)
+GROUP BY ALL HAVING sum(s) <> sum(f)
+"""

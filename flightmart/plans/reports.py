@@ -182,21 +182,21 @@ CURRENT_FLIGHT_COLUMNS = ["airline_iata", "flight_number", "scheduled_departure"
 
 
 def merge_current_flights(current: DataFrame, stg_new: DataFrame) -> DataFrame:
-    """Upsert newer staging rows into a current-flights table (as ``latest_flight_status``).
+    """Upsert staging rows into a current-flights table (as ``latest_flight_status``).
 
-    A flight in both keeps the row with the larger ``last_id`` and adds up the
-    versions; the result equals one run over all staging rows.
+    Each flight keeps the ids of the rows it was staged by, so rows count once
+    however often and in whatever order they are merged; the result equals one
+    run over all staging rows.
     """
-    updates = latest_flight_status(stg_new).select(*CURRENT_FLIGHT_COLUMNS, "arrival_iata", "scheduled_arrival")
-    both = current.select(*CURRENT_FLIGHT_COLUMNS, "arrival_iata", "scheduled_arrival").unionByName(updates)
-    rest = [c for c in both.columns if c not in ("airline_iata", "flight_number", "scheduled_departure",
-                                                 "last_id", "n_versions")]
-    merged = both.groupBy("airline_iata", "flight_number", "scheduled_departure").agg(
-        F.max(F.struct("last_id", *rest)).alias("_l"), F.sum("n_versions").alias("n_versions"))
-    return merged.select("airline_iata", "flight_number", "scheduled_departure",
-                         *[F.col(f"_l.{c}").alias(c) for c in rest],
-                         F.col("n_versions").cast("bigint").alias("n_versions"),
-                         F.col("_l.last_id").alias("last_id"))
+    keys = ["airline_iata", "flight_number", "scheduled_departure"]
+    rest = ["status", "actual_departure", "actual_arrival", "departure_delay", "arrival_delay", "arrival_iata", "scheduled_arrival"]
+    updates = stg_new.withColumn("airline_iata", normalize_iata("airline_iata")).dropna(subset=keys).groupBy(*keys).agg(
+        F.max(F.struct(F.col("id").alias("last_id"), *rest)).alias("_l"), F.collect_set("id").alias("staged_ids"))
+    held = current.select(*keys, F.struct("last_id", *rest).alias("_l"), "staged_ids")
+    merged = held.unionByName(updates).groupBy(*keys).agg(
+        F.max("_l").alias("_l"), F.array_distinct(F.flatten(F.collect_list("staged_ids"))).alias("staged_ids"))
+    return merged.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in rest], F.size("staged_ids").cast("bigint").alias("n_versions"),
+                         F.col("_l.last_id").alias("last_id"), "staged_ids")
 
 
 def gva_arrivals_by_hour(stg: DataFrame, airport: str = "GVA", late_minutes: int = ON_TIME_MINUTES) -> DataFrame:

@@ -42,6 +42,13 @@ def scan_metar_feed(envelopes: DataFrame, with_ingested_at: bool = False) -> Dat
     return out if with_ingested_at else out.drop("ingested_at")
 
 
+def reported_flight_rules(envelopes: DataFrame) -> DataFrame:
+    """Station, time and flight rules of every good message."""
+    good = parse_metar_bodies(envelopes).where((F.col("http_status") == 200) & F.col("parsed"))
+    return good.select("response_id", F.col("j.station").alias("station"), wall_clock(F.col("j.time.dt")).alias("observation_time"),
+                       F.col("j.flight_rules").alias("flight_rules"))
+
+
 def filter_stations(reports: DataFrame, stations: list[str] | None = None) -> DataFrame:
     """Reports of the listed stations, exact and case-sensitive."""
     return reports.where(F.col("station").isin(stations or DEFAULT_STATIONS))

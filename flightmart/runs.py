@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.operators import max_key
-from flightmart.plans import dimensions, loads, positions, reports, weather
+from flightmart.plans import dimensions, enrichment, loads, positions, reports, weather
 from flightmart.plans.delay_model import predict_departure_delay as _predict
 from flightmart.session import run_folder
 from flightmart.sources import FEEDS, Warehouse, read_envelopes, stream_envelopes
 from flightmart.streaming import jobs as streams
+from flightmart.streaming import takeoffs
 
 # Topics the raw payloads are published to, per feed.
 TOPICS = {"states": "opensky-raw", "weather": "weather-raw"}
@@ -131,8 +132,30 @@ def publish_raw_payloads(spark: SparkSession, tables_dir: str, feed: str = "stat
     return messages
 
 
+def build_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar of a new warehouse: its seeded days, and those on which snapshots arrived outside them."""
+    wh = Warehouse(spark, f"{run_folder(spark, 'dim-date')}/warehouse")
+    loads.create_warehouse(wh, ["dim_date"])
+    return loads.extend_calendar(wh, read_envelopes(spark, tables_dir, "states"))
+
+
+def enrich_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh, _ = _open(spark, tables_dir, "enrich-dimensions")
+    return enrichment.enrich_dimensions(wh, read_envelopes(spark, tables_dir, "flights"))
+
+
+def warehouse_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh, _ = _open(spark, tables_dir, "load-counts")
+    return loads.load_all_counted(wh, read_envelopes(spark, tables_dir, "flights"), read_envelopes(spark, tables_dir, "weather"))
+
+
 # -- streams --
 
+def stream_takeoffs_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh, run = _open(spark, tables_dir, "stream-takeoffs")
+    streams.run_to_end(takeoffs.stream_takeoffs_landings(wh, _source(spark, tables_dir, "states"), f"{run}/checkpoints/takeoffs"))
+    return wh.read("ground_changes")
+
 def stream_snapshot_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh, run = _open(spark, tables_dir, "stream-documents")
     streams.run_to_end(streams.stream_snapshot_documents(wh, _source(spark, tables_dir, "states"),

@@ -4,7 +4,8 @@ Body schemas read every scalar leaf as text. Spark's JSON reader turns numbers
 and booleans into their text when the field is a string, so a value of an
 unexpected type never marks the whole payload corrupt; columns are cast
 afterwards with ``try_cast``. Only the fields the warehouse reads are declared,
-which lets the JSON parser skip the rest.
+which lets the JSON parser skip the rest. State vectors are arrays of mixed
+types, so their slots are read as variants, which keep each value's JSON type.
 """
 
 from __future__ import annotations
@@ -42,8 +43,8 @@ FLIGHT_BODY = T.StructType([
 ])
 
 STATE_BODY = T.StructType([
-    T.StructField("time", S),
-    T.StructField("states", T.ArrayType(T.ArrayType(S))),
+    T.StructField("time", T.VariantType()),
+    T.StructField("states", T.ArrayType(T.ArrayType(T.VariantType()))),
     T.StructField(CORRUPT_COLUMN, S),
 ])
 
@@ -57,6 +58,7 @@ METAR_BODY = T.StructType([
     T.StructField("wind_direction", _VALUE),
     T.StructField("visibility", _VALUE),
     T.StructField("raw", S),
+    T.StructField("flight_rules", S),
     T.StructField("units", _struct("visibility")),
     T.StructField(CORRUPT_COLUMN, S),
 ])
@@ -65,6 +67,7 @@ METAR_BODY = T.StructType([
 _TYPES = {
     "bigint": T.LongType(), "int": T.IntegerType(), "string": S, "double": T.DoubleType(),
     "date": T.DateType(), "timestamp_ntz": T.TimestampNTZType(), "boolean": T.BooleanType(),
+    "array<bigint>": T.ArrayType(T.LongType()),
 }
 
 
@@ -76,7 +79,7 @@ def _type(name: str) -> T.DataType:
 
 
 def _table(columns: str) -> T.StructType:
-    """Schema from flat "name type, name type" text (flat columns only)."""
+    """Schema from "name type, name type" text (no structs)."""
     fields = []
     for item in columns.split(", "):
         name, type_name = item.split(" ")
@@ -145,11 +148,14 @@ TABLES: dict[str, T.StructType] = {
     "key_marks": _table("table string, segment string, last_key bigint"),
     # High-water marks of incremental loads, e.g. the last staging id turned into facts.
     "load_state": _table("job string, last_id bigint, recorded_at timestamp_ntz, segment string"),
+    # Take-offs and landings seen in the state feed.
+    "ground_changes": _table("icao24 string, response_id bigint, event string, previous_seen_at timestamp_ntz, "
+                             "seen_at timestamp_ntz, latitude double, longitude double"),
     # Current row per scheduled flight, maintained by upsert.
     "current_flights": _table(
         "airline_iata string, flight_number string, scheduled_departure timestamp_ntz, status string, "
         "actual_departure timestamp_ntz, actual_arrival timestamp_ntz, departure_delay int, arrival_delay int, "
-        "n_versions bigint, last_id bigint, arrival_iata string, scheduled_arrival timestamp_ntz"),
+        "n_versions bigint, last_id bigint, arrival_iata string, scheduled_arrival timestamp_ntz, staged_ids array<bigint>"),
     # Newest observation per station, for dashboards.
     "latest_weather": _table(
         "station string, observation_time timestamp_ntz, response_id bigint, temperature double, "

@@ -53,6 +53,17 @@ def read_envelopes(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     return spread(spark.read.schema(schema).parquet(table_path(folder, table)))
 
 
+def kafka_arrival_id() -> Column:
+    """An id for a Kafka record that is unique in its topic and rises with its arrival time.
+
+    Milliseconds since 2020 come first, then the partition (up to 4,096), then
+    the last 11 bits of the offset, which tell a partition's records of one
+    millisecond apart.
+    """
+    millis = F.unix_millis("timestamp") - 1_577_836_800_000
+    return F.shiftleft(millis, 23) + F.shiftleft(F.col("partition").cast("bigint"), 11) + F.col("offset") % 2048
+
+
 def stream_envelopes(spark: SparkSession, feed: str, folder: str | None = None, *,
                      file_glob: str | None = None, fmt: str = "parquet",
                      max_files_per_trigger: int | None = None,
@@ -68,8 +79,7 @@ def stream_envelopes(spark: SparkSession, feed: str, folder: str | None = None,
     if kafka is not None:
         raw = (spark.readStream.format("kafka").option("subscribe", topic)
                .option("startingOffsets", starting_offsets).options(**kafka).load())
-        # offsets repeat across partitions: the partition goes into the upper bits
-        cols = [(F.shiftleft(F.col("partition").cast("bigint"), 44) + F.col("offset")).alias("response_id"),
+        cols = [kafka_arrival_id().alias("response_id"),
                 instant_to_ntz(F.col("timestamp")).alias("ingested_at"),
                 F.lit(200).alias("http_status")]
         if feed == "flights":
@@ -81,12 +91,16 @@ def stream_envelopes(spark: SparkSession, feed: str, folder: str | None = None,
     return reader.format(fmt).load(folder)
 
 
+# JSON as its standard has it: Spark's reader would also take single quotes and NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json_object(body: Column) -> Column:
     """True when the whole text is one JSON object, whatever its fields hold; never null.
 
     Read as the only element of an array, a text with anything after the object fails.
     """
-    read = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<_none:string>>")
+    read = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<_none:string>>", STRICT_JSON)
     closed = F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
     return F.coalesce(closed & (F.size(read) == 1) & F.get(read, 0).isNotNull(), F.lit(False))
 
@@ -101,7 +115,7 @@ def _parse(df: DataFrame, schema) -> DataFrame:
     """
     if "j" in df.columns and "parsed" in df.columns:
         return df
-    j = F.from_json("body", schema, {"columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN, "mode": "PERMISSIVE"})
+    j = F.from_json("body", schema, STRICT_JSON | {"columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN, "mode": "PERMISSIVE"})
     return df.withColumns({"j": j, "parsed": is_json_object(F.col("body"))})
 
 
