@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightmart.llm.encoders import load_encoder, vocabulary_path
+from flightmart.llm.encoders import load_encoder, starts_words_at_spaces, vocabulary_path
 from flightmart.llm.shared import Workspace, ordered_scan
 from flightmart.llm.token_counts import split_safely
 from flightmart.sources.feeds import read_table
@@ -118,10 +118,9 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     struct of the document's ``order`` columns.
     """
     path = vocabulary or vocabulary_path()
-    cuttable = path.endswith(".tiktoken") or "byte_bpe" in path
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoder(path)
+        encode, cuttable = load_encoder(path), starts_words_at_spaces(path)
         for batch in batches:
             rows, numbers = [], []
             for i, text in enumerate(batch.column(1)):

@@ -61,6 +61,7 @@ class PieceCodec:
         special = {i for i in range(len(names)) if model.is_control(i) or model.is_unknown(i) or model.is_byte(i)}
         self.ids = {name: i for i, name in enumerate(names) if i not in special}
         self.scores = {name: model.get_score(i) for name, i in self.ids.items()}
+        self.spaced = {i for name, i in self.ids.items() if name.startswith(SPACE)}
         self.bytes = [0] * 256
         self.surfaces = [b"" if i in special else name.replace(SPACE, " ").encode() for i, name in enumerate(names)]
         for i in special:
@@ -125,8 +126,11 @@ class PieceCodec:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids; begin and end tokens have none, and the space put before the text goes."""
-        joined = b"".join(map(self.surfaces.__getitem__, ids.tolist()))
-        return joined.removeprefix(b" ").decode("utf-8", errors="replace_each_byte")
+        surfaces = list(map(self.surfaces.__getitem__, ids.tolist()))
+        first = next((i for i, surface in enumerate(surfaces) if surface), None)
+        if first is not None and ids[first] in self.spaced:
+            surfaces[first] = surfaces[first][1:]
+        return b"".join(surfaces).decode("utf-8", errors="replace_each_byte")
 
 
 @functools.lru_cache(maxsize=2)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.llm.encoders import load_encoder, vocabulary_path
+from flightmart.llm.encoders import load_counter, starts_words_at_spaces, vocabulary_path
 from flightmart.sources.feeds import read_table
 
 LONG_TEXT_CHARS = 65_536
@@ -47,25 +48,24 @@ def count_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  vocabulary: str | None = None, limit: int = 1024) -> DataFrame:
     """Per row: id, ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens).
 
-    Texts reach Python as Arrow batches, are taken out of Arrow in slices of
-    about equal bytes, and only three numbers per row go back. Texts over 65,536
+    Texts reach Python as Arrow batches, are encoded together in slices of about
+    equal bytes, and only three numbers per row go back. Texts over 65,536
     characters are encoded in parts cut at spaces between words, which bounds
     memory and changes no count for byte-level vocabularies; for others each
     text stays whole. A null text counts as empty (0 tokens). Repeated rows each
     get their row; an empty table gives an empty result.
     """
     path = vocabulary or vocabulary_path()
-    cuttable = path.endswith(".tiktoken") or "byte_bpe" in path
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoder(path)
+        count, cuttable = load_counter(path), starts_words_at_spaces(path)
         for batch in batches:
             ids, texts, sizes = batch.column(0), batch.column(1), batch.column(2).to_pylist()
             tokens: list[int] = []
             for start, end in byte_slices(sizes):
-                for text in texts.slice(start, end - start).to_pylist():
-                    parts = split_safely(text) if cuttable else (text,)
-                    tokens.append(sum(len(encode(part)) for part in parts))
+                parts = [list(split_safely(text)) if cuttable else [text] for text in texts.slice(start, end - start).to_pylist()]
+                counted = iter(count([part for text in parts for part in text]))
+                tokens += [sum(itertools.islice(counted, len(text))) for text in parts]
             yield pa.RecordBatch.from_arrays([ids, batch.column(2), pa.array(tokens, pa.int64())],
                                              names=["id", "n_bytes", "n_tokens"])
 

@@ -32,3 +32,22 @@ def test_sequences_follow_the_written_order(spark):
         first[r["sequence_id"]] = min(first.get(r["sequence_id"], 60), shuffled.index(r["doc_id"]))
     assert sorted(first) == list(range(len(first))) and len(first) > 10
     assert [first[s] for s in sorted(first)] == sorted(first.values())
+
+
+def test_columns_may_have_any_name(spark):
+    line = "This line stands in very many documents of the corpus."
+    names = ["kept", "row", "document", "_row", "slot", "place", "others", "n", "tokens"]
+    rows = [(i, f"{line}\nown words {i} {i * 7}", "s", 0, *range(len(names))) for i in range(6)]
+    docs = spark.createDataFrame(rows, DOCS + "".join(f", {n} int" for n in names))
+    for stage in (corpus_pipeline.drop_shared_lines, corpus_pipeline.drop_near_copies, corpus_pipeline.order_by_mix):
+        out = stage(spark, docs, "")
+        assert out.columns == docs.columns
+        assert {tuple(r[n] for n in names) for r in out.collect()} == {tuple(range(len(names)))}
+        assert out.count() == 6
+
+
+def test_stages_take_empty_tables(spark):
+    none = made_up(spark, [])
+    for stage in (corpus_pipeline.drop_shared_lines, corpus_pipeline.drop_near_copies, corpus_pipeline.order_by_mix, corpus_pipeline.pack):
+        written = Workspace(spark, "test").save(none, "documents")
+        assert stage(spark, written, "").isEmpty()
