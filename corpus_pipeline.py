@@ -15,7 +15,7 @@ from flightmart.llm.line_dedup import dedup_lines
 from flightmart.llm.mixing import mix_sources
 from flightmart.llm.packing import pack_documents
 from flightmart.llm.quality_rules import keep_good
-from flightmart.llm.shared import Workspace
+from flightmart.llm.shared import Workspace, members_only
 from flightmart.sources.feeds import read_table
 
 
@@ -25,16 +25,21 @@ def keep_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Take lines that five or more documents share out of all but one of them."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    cleaned = dedup_lines(docs, carry=others).withColumns(
-        {"text": F.col("kept"), "n_chars": F.char_length("kept").cast("long")})
-    return cleaned.select(*docs.columns)
+    """Take lines that five or more documents share out of all but one of them.
+
+    Documents with a null id or text stay as they are, but for a null text,
+    which becomes empty; all rows of a repeated id stay.
+    """
+    # the other columns travel as one, so that none can have a name that the operator uses
+    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    new = {"text": F.col("kept"), "n_chars": F.char_length("kept").cast("long")}
+    return dedup_lines(whole, carry=["document"]).select(*[new.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row (``_row``), which tells rows with a null or repeated id apart."""
-    return Workspace(spark, "numbered").save(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
+    """(row, document): every row as a struct with a number that tells rows with a null or repeated id apart."""
+    return Workspace(spark, "numbered").save(
+        docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("document")), "documents")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -44,17 +49,25 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
     """
     numbered = number_rows(spark, docs)
     wordless, named = F.col("n_shingles") == 0, F.col("doc_id").isNotNull()
-    grouped = join_similar(numbered, id_col="_row").join(numbered.select("_row", "doc_id"), "_row").select(
-        "_row", "doc_id", F.when(~(wordless & named), F.col("component_id")).alias("group"), F.when(wordless, F.col("doc_id")).alias("same_id"))
-    kept = grouped.groupBy("group", "same_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
-    return numbered.join(kept.select("_row"), "_row", "left_semi").select(*docs.columns)
+    grouped = Workspace(spark, "near-copies").save(
+        join_similar(numbered.select("row", "document.text"), id_col="row").join(numbered.select("row", "document.doc_id"), "row").select(
+            "row", "doc_id", F.when(~(wordless & named), F.col("component_id")).alias("group"), F.when(wordless, F.col("doc_id")).alias("same_id")), "groups")
+    kept = grouped.groupBy("group", "same_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row"))
+    dropped = Workspace(spark, "near-copies").save(grouped.select("row").join(kept, "row", "left_anti"), "dropped")
+    # only rows that may be among the dropped ones take part in the join; most texts stay where they are
+    doubtful = members_only(dropped, "row")(F.col("row"))
+    left = numbered.where(~doubtful).unionByName(numbered.where(doubtful).join(dropped, "row", "left_anti"))
+    return left.select("document.*")
 
 
 def order_by_mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Put the documents in an order in which every stretch holds the sources in their target proportions."""
+    """Put the documents in an order in which every stretch holds the sources in their target proportions.
+
+    Every row stays, also those with null or repeated ids; a null source is one of its own.
+    """
     numbered = number_rows(spark, docs)
-    places = mix_sources(numbered, carry=["_row"]).select("_row", F.struct("slot", "place").alias("_place"))
-    return numbered.join(places, "_row").orderBy("_place").select(*docs.columns)
+    places = mix_sources(numbered.select("row", "document.doc_id", "document.source", "document.text"), carry=["row"])
+    return numbered.join(places.select("row", "slot", "place"), "row").orderBy("slot", "place").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
