@@ -26,6 +26,7 @@ from flightmart.sources.feeds import read_table
 
 PIECES = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space inside pieces
+NO_PIECE = float("-inf")  # score of two parts that together are no piece
 CACHED = 500_000  # stretches and pairs of pieces that a worker remembers
 
 # Each byte that belongs to no character is shown as one replacement character.
@@ -81,19 +82,27 @@ class PieceCodec:
         self.fit = functools.lru_cache(CACHED)(self._fit)
         self.stretches = Stretches(self._encode_stretch)
 
-    def merge(self, text: str) -> list[str]:
-        """Merge neighbours, always the pair with the best score, the leftmost of equals, until none is in the vocabulary."""
-        parts = list(text)
-        while len(parts) > 1:
-            pairs = [(-self.scores[pair], i) for i, pair in enumerate(map("".join, zip(parts, parts[1:]))) if pair in self.scores]
-            if not pairs:
-                break
-            i = min(pairs)[1]
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return parts
-
     def _fit(self, left: str, right: str) -> bool:
-        return not left or self.merge(left + right) == [left, right]
+        """Whether merging both pieces' characters anew gives the two again.
+
+        Always the pair with the best score is merged, the leftmost of equals.
+        """
+        if not left:
+            return True
+        parts, border, score = [*left, *right], len(left) - 1, self.scores.get
+        gains = [score(a + b, NO_PIECE) for a, b in zip(parts, parts[1:])]
+        while gains and (best := max(gains)) > NO_PIECE:
+            i = gains.index(best)
+            if i == border:
+                return False
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del gains[i]
+            border -= i < border
+            if i:
+                gains[i - 1] = score(parts[i - 1] + parts[i], NO_PIECE)
+            if i < len(gains):
+                gains[i] = score(parts[i] + parts[i + 1], NO_PIECE)
+        return len(parts) == 2
 
     def _encode_stretch(self, stretch: str) -> list[int]:
         size = len(stretch)
