@@ -22,8 +22,7 @@ from flightmart.llm.shared import Workspace
 from flightmart.sources.feeds import read_table
 
 PIECES = "piece_bpe_32k.model"
-LONGEST_PIECE, LONGEST_PART = 10, 24
-TRAIN_DOCS, TRAIN_WORDS = 20_000, 20_000
+TRAIN_DOCS = 20_000
 UNKNOWN_LETTER = 1e-7
 CACHED_WORDS = 400_000
 UNDETERMINED = "und"
@@ -36,70 +35,94 @@ def load_pieces(path: str) -> dict[str, int]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = sorted({p for p in (model.id_to_piece(i).lstrip("▁").lower() for i in range(model.get_piece_size()))
-                     if p.isalpha() and len(p) <= LONGEST_PIECE})
+                     if p.isalpha()})
     return {p: i + 1 for i, p in enumerate(pieces)}
 
 
 class Lattice:
-    """All pieces that occur in a list of word parts (at most 24 letters each), ready for forward and backward passes."""
-
-    def __init__(self, parts: list[str], pieces: dict[str, int]):
-        self.n, self.sizes = len(parts), np.array([len(p) for p in parts])
-        rows, starts, ends, ids = [], [], [], []
-        for row, part in enumerate(parts):
-            for i in range(len(part)):
-                for j in range(i + 1, min(len(part), i + LONGEST_PIECE) + 1):
-                    piece = pieces.get(part[i:j])
+    """All pieces that occur in a list of words, ready for forward and backward passes.
+
+    Every word has a position before each letter and one at its end. Pieces are
+    kept by the position at which they end, so that one pass serves all words
+    at once. Chances are kept as logarithms, so words may have any length.
+    """
+
+    def __init__(self, words: list[str], pieces: dict[str, int]):
+        longest = max(map(len, pieces), default=1)
+        sizes = np.array([len(w) for w in words], dtype=np.int64)
+        first = np.cumsum(sizes + 1) - sizes - 1
+        self.last, self.n_positions = first + sizes, int((sizes + 1).sum())
+        rows, begins, ends, ids = [], [], [], []
+        for row, word in enumerate(words):
+            for i in range(len(word)):
+                for j in range(i + 1, min(len(word), i + longest) + 1):
+                    piece = pieces.get(word[i:j])
                     if piece is not None or j == i + 1:  # a letter outside the vocabulary is piece 0
                         rows.append(row)
-                        starts.append(i)
+                        begins.append(i)
                         ends.append(j)
                         ids.append(piece or 0)
-        self.rows, self.starts, self.ends, self.ids = (np.array(x, dtype=np.int64) for x in (rows, starts, ends, ids))
-
-    def forward(self, chances: np.ndarray) -> np.ndarray:
-        """Probability of every beginning of every part: (parts, letters + 1)."""
-        reached = np.zeros((self.n, LONGEST_PART + 1))
-        reached[:, 0] = 1
-        for end in range(1, LONGEST_PART + 1):
-            at = self._by_end[end]
-            reached[:, end] = np.bincount(self.rows[at], reached[self.rows[at], self.starts[at]] * chances[self.ids[at]], self.n)
+        rows, begins, ends, ids = (np.array(x, dtype=np.int64) for x in (rows, begins, ends, ids))
+        order = np.argsort(ends, kind="stable")
+        self.rows, self.ids = rows[order], ids[order]
+        self.begins, self.ends = (first[rows] + begins)[order], (first[rows] + ends)[order]
+        steps = np.searchsorted(ends[order], np.arange(1, sizes.max(initial=0) + 2))
+        self.steps = [slice(a, b) for a, b in zip(steps, steps[1:])]
+
+    def forward(self, logs: np.ndarray) -> np.ndarray:
+        """Log-probability of every beginning of every word; ``logs`` has a row for each piece found, a column a model."""
+        reached = np.zeros((self.n_positions, logs.shape[1]))
+        for step in self.steps:
+            ends = self.ends[step]
+            groups = np.flatnonzero(np.diff(ends, prepend=-1))
+            summed = np.add.reduceat(np.exp(reached[self.begins[step]] + logs[step] - reached[ends - 1]), groups, axis=0)
+            reached[ends[groups]] = reached[ends[groups] - 1] + np.log(summed)
         return reached
 
-    @functools.cached_property
-    def _by_end(self) -> list[np.ndarray]:
-        return [np.flatnonzero(self.ends == e) for e in range(LONGEST_PART + 1)]
-
-    def chance(self, chances: np.ndarray) -> np.ndarray:
-        return self.forward(chances)[np.arange(self.n), self.sizes]
-
-    def expected(self, chances: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """How often each piece is expected to be used, when part i occurs ``counts[i]`` times."""
-        reached = self.forward(chances)
-        total = reached[np.arange(self.n), self.sizes]
-        left = np.zeros((self.n, LONGEST_PART + 1))
-        left[np.arange(self.n), self.sizes] = 1
-        for start in range(LONGEST_PART - 1, -1, -1):
-            at = np.flatnonzero(self.starts == start)
-            left[:, start] += np.bincount(self.rows[at], left[self.rows[at], self.ends[at]] * chances[self.ids[at]], self.n)
-        use = reached[self.rows, self.starts] * chances[self.ids] * left[self.rows, self.ends]
-        return np.bincount(self.ids, use * (counts / total)[self.rows], len(chances))
-
-
-def parts_of(word: str) -> list[str]:
-    return [word[i:i + LONGEST_PART] for i in range(0, len(word), LONGEST_PART)]
-
-
-def learn_pieces(words: list[tuple[str, int]], pieces: dict[str, int], rounds: int = 4) -> np.ndarray:
-    """Piece probabilities of one language from its word counts; every piece keeps a small chance."""
-    parts = [(part, n) for word, n in words for part in parts_of(word)]
-    lattice, counts = Lattice([p for p, _ in parts], pieces), np.array([n for _, n in parts], dtype=float)
-    chances = np.full(len(pieces) + 1, 1 / len(pieces))
-    for _ in range(rounds):
-        used = lattice.expected(chances, counts) + 0.1
-        chances = used / used.sum()
+    def log_chances(self, models: np.ndarray) -> np.ndarray:
+        """Log-probability of every word under every model (a column of log-probabilities of pieces each)."""
+        return self.forward(models[self.ids])[self.last]
+
+    def expected(self, logs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """How often each piece found is expected to be used, when word i occurs ``counts[i]`` times."""
+        reached = self.forward(logs[:, None])[:, 0]
+        visits, used = np.zeros(self.n_positions), np.zeros(len(logs))
+        visits[self.last] = counts
+        for step in reversed(self.steps):
+            begins, ends = self.begins[step], self.ends[step]
+            used[step] = visits[ends] * np.exp(reached[begins] + logs[step] - reached[ends])
+            visits[begins] += used[step]  # pieces that end at the same letter of a word begin at different ones
+        return used
+
+
+def learn_pieces(counted: DataFrame, langs: list[str], pieces: dict[str, int], passes: int = 4) -> np.ndarray:
+    """Log-probabilities (piece, language) from word counts (lang, word, count); every piece keeps a small chance.
+
+    Each pass shares the words out over the cluster and brings back one number
+    for each language and piece.
+    """
+    number = {lang: i for i, lang in enumerate(langs)}
+    logs = np.full((len(pieces) + 1, len(langs)), -np.log(len(pieces)))
+    for _ in range(passes):
+        def expect(batches: Iterator[pa.RecordBatch], logs: np.ndarray = logs) -> Iterator[pa.RecordBatch]:
+            used = np.zeros(logs.shape)
+            for batch in batches:
+                owner = np.array([number[lang] for lang in batch.column(0).to_pylist()], dtype=np.int64)
+                lattice = Lattice(batch.column(1).to_pylist(), pieces)
+                cells = lattice.ids, owner[lattice.rows]
+                np.add.at(used, cells, lattice.expected(logs[cells], np.asarray(batch.column(2), dtype=float)))
+            piece, lang = np.nonzero(used)
+            yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(lang), pa.array(used[piece, lang])],
+                                             names=["piece", "lang", "used"])
+
+        sums = counted.select("lang", "word", "count").mapInArrow(expect, "piece long, lang long, used double")
+        chances = np.full(logs.shape, 0.1)
+        for row in sums.groupBy("piece", "lang").agg(F.sum("used").alias("used")).toLocalIterator():
+            chances[row["piece"], row["lang"]] += row["used"]
+        chances /= chances.sum(axis=0)
         chances[0] = UNKNOWN_LETTER
-    return chances
+        logs = np.log(chances)
+    return logs
 
 
 def letter_words(text_col: str) -> Column:
@@ -107,12 +130,12 @@ def letter_words(text_col: str) -> Column:
 
 
 def learn_languages(labelled: DataFrame, pieces: dict[str, int], text_col: str = "text", lang_col: str = "lang",
-                    max_docs: int = TRAIN_DOCS, max_words: int = TRAIN_WORDS) -> dict[str, np.ndarray]:
-    """A model for every language in ``lang_col``.
+                    max_docs: int = TRAIN_DOCS) -> dict[str, np.ndarray]:
+    """A model for every language in ``lang_col``: the log-probability of every piece.
 
-    Learns from about ``max_docs`` documents a language, picked by a hash of
-    their text, and of those from the ``max_words`` most frequent words. Both
-    bounds keep the driver's part the same for any corpus.
+    Learns from all words of about ``max_docs`` documents a language, picked by
+    a hash of their text. Rows without a language are left out; without any
+    language there are no models.
     """
     labelled = labelled.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -122,13 +145,13 @@ def learn_languages(labelled: DataFrame, pieces: dict[str, int], text_col: str =
     for lang, n in sizes.items():
         share = F.when(F.col("lang") == lang, min(1.0, max_docs / n)).otherwise(share)
     picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    counted = Workspace(labelled.sparkSession, "languages").save(
-        picked.select("lang", F.explode(letter_words("text")).alias("word")).groupBy("lang", "word").count(), "words")
-    models = {}
-    for lang in sorted(sizes):
-        top = counted.where(F.col("lang") == lang).orderBy(F.desc("count"), "word").limit(max_words).collect()
-        models[lang] = learn_pieces([(r["word"], r["count"]) for r in top], pieces)
-    return models
+    work = Workspace(labelled.sparkSession, "languages")
+    counted = work.save(picked.select("lang", F.explode(letter_words("text")).alias("word")).groupBy("lang", "word").count()
+                        .repartition(labelled.sparkSession.sparkContext.defaultParallelism, "word"), "words")
+    langs = sorted(sizes)
+    logs = learn_pieces(counted, langs, pieces)
+    work.discard()
+    return {lang: logs[:, i] for i, lang in enumerate(langs)}
 
 
 def identify_languages(docs: DataFrame, models: dict[str, np.ndarray], id_col: str = "doc_id", text_col: str = "text",
@@ -140,7 +163,7 @@ def identify_languages(docs: DataFrame, models: dict[str, np.ndarray], id_col: s
     """
     path = vocabulary or vocabulary_path(PIECES)
     langs = sorted(models)
-    chances = [models[lang] for lang in langs]
+    logs = np.stack([models[lang] for lang in langs], axis=1) if langs else None
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, known = load_pieces(path), {}
@@ -153,11 +176,7 @@ def identify_languages(docs: DataFrame, models: dict[str, np.ndarray], id_col: s
             fresh = [w for w in distinct if w not in known]
             for begin in range(0, len(fresh), 20_000):
                 some = fresh[begin:begin + 20_000]
-                cut = [(i, part) for i, word in enumerate(some) for part in parts_of(word)]
-                lattice = Lattice([part for _, part in cut], pieces)
-                owner = np.array([i for i, _ in cut])
-                logs = np.stack([np.bincount(owner, np.log(lattice.chance(c)), len(some)) for c in chances], axis=1)
-                known.update(zip(some, logs))
+                known.update(zip(some, Lattice(some, pieces).log_chances(logs)))
             n = len(words)
             totals = np.zeros((n, len(langs)))
             sizes = np.asarray(words.value_lengths(), dtype=np.int64)

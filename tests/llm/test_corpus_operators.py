@@ -288,7 +288,34 @@ def test_all_documents_are_kept_without_labels_of_both_kinds(spark, texts):
 def test_lattice_sums_all_segmentations():
     pieces = {"a": 1, "b": 2, "ab": 3, "ba": 4}
     chances = np.array([1e-7, 0.4, 0.3, 0.2, 0.1])
-    assert languages.Lattice(["aba"], pieces).chance(chances)[0] == pytest.approx(0.4 * 0.3 * 0.4 + 0.2 * 0.4 + 0.4 * 0.1)
+    found = np.exp(languages.Lattice(["aba"], pieces).log_chances(np.log(chances)[:, None]))
+    assert found[0, 0] == pytest.approx(0.4 * 0.3 * 0.4 + 0.2 * 0.4 + 0.4 * 0.1)
+
+
+def cuts(word):
+    """All ways to cut a word into pieces."""
+    return [[word]] + [[word[:i], *rest] for i in range(1, len(word)) for rest in cuts(word[i:])] if word else [[]]
+
+
+def test_expected_pieces_equal_a_sum_over_all_segmentations():
+    pieces = {"a": 1, "b": 2, "ab": 3, "bab": 4, "ababababab": 5, "abababababab": 6}
+    chances = np.array([1e-7, 0.3, 0.2, 0.2, 0.1, 0.1, 0.1])
+    words, counts = ["abababababab", "b", "xab", "abab"], np.array([3.0, 1.0, 2.0, 5.0])
+    wanted = np.zeros(7)
+    for word, n in zip(words, counts):
+        ways = [[pieces.get(p, 0) for p in way] for way in cuts(word) if all(p in pieces or len(p) == 1 for p in way)]
+        weights = [np.prod(chances[way]) for way in ways]
+        for way, weight in zip(ways, weights):
+            np.add.at(wanted, way, n * weight / sum(weights))
+    lattice = languages.Lattice(words, pieces)
+    found = np.bincount(lattice.ids, lattice.expected(np.log(chances)[lattice.ids], counts), 7)
+    assert found == pytest.approx(wanted)
+
+
+def test_a_word_of_any_length_is_scored_whole():
+    logs = np.log(np.array([[1e-7, 1e-7], [0.9, 0.1], [0.1, 0.9]]))
+    found = languages.Lattice(["a" * 30_000 + "b", "b"], {"a": 1, "b": 2}).log_chances(logs)
+    assert found[0] == pytest.approx([30_000 * np.log(0.9) + np.log(0.1), 30_000 * np.log(0.1) + np.log(0.9)])
 
 
 @pytest.mark.parametrize("run", [
