@@ -11,16 +11,20 @@ After each whole turn of A slots the ideal mix has served whole blocks only, so
 turns are independent: a turn's order is worked out once and holds for every
 turn with the same sources left. A source changes the turn at most twice (its
 last, partly filled turn and its absence), so the whole timetable has at most
-(2 * sources + 1) * A rows however many documents there are.
+(2 * sources + 1) * A rows however many documents there are. A is the smallest
+number of slots with which rounding to whole shares moves no source by more than
+half a block over the whole mix, as far as the timetable's largest size allows.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections import Counter
 from collections.abc import Mapping
 from fractions import Fraction
 from math import ceil, floor
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,23 +32,22 @@ from flightmart.llm.shared import Workspace, ordered_scan
 from flightmart.sources.feeds import read_table
 
 BLOCK_CHARS = 65_536
-SHARES = 1_000
+TIMETABLE_ROWS = 500_000
 TEMPERATURE = 0.5
 
 
 def turn_order(blocks: Mapping[str, int], shares: Mapping[str, int]) -> list[tuple[str, int]]:
     """The order of one turn in which each source serves ``blocks`` (at most its share): (source, its k-th block)."""
     total = sum(blocks.values())
-    ends = sorted({Fraction(blocks[s], shares[s]) for s in blocks} | {Fraction(0)})
-
-    def slot(moment: Fraction) -> Fraction:
-        return sum((min(shares[s] * moment, Fraction(blocks[s])) for s in blocks), Fraction(0))
-
-    at = {m: slot(m) for m in ends}
-
-    def quick_slot(moment: Fraction, segment: int) -> Fraction:
-        low, high = ends[segment], ends[segment + 1]
-        return at[low] + (at[high] - at[low]) * (moment - low) / (high - low)
+    leaving = Counter()
+    for source, n in blocks.items():
+        leaving[Fraction(n, shares[source])] += shares[source]
+    ends = [Fraction(0), *sorted(leaving)]
+    at, speeds, speed = [Fraction(0)], [], sum(shares[s] for s in blocks)
+    for low, high in zip(ends, ends[1:]):  # the slots pass more slowly each time a source ends
+        speeds.append(speed)
+        at.append(at[-1] + speed * (high - low))
+        speed -= leaving[high]
 
     windows = []
     for source, n in blocks.items():
@@ -54,7 +57,7 @@ def turn_order(blocks: Mapping[str, int], shares: Mapping[str, int]) -> list[tup
             moment = Fraction(k, shares[source])
             while ends[segment + 1] < moment:
                 segment += 1
-            edges.append(quick_slot(moment, segment))
+            edges.append(at[segment] + speeds[segment] * (moment - ends[segment]))
         windows += [(floor(edges[k]), ceil(edges[k + 1]), source, k) for k in range(n)]
     windows.sort(key=lambda w: w[0])
     order, open_blocks, i = [], [], 0
@@ -83,16 +86,39 @@ def timetable(n_blocks: Mapping[str, int], shares: Mapping[str, int]) -> list[tu
     return rows
 
 
-def whole_shares(weights: Mapping[str, float], total: int = SHARES) -> dict[str, int]:
-    """Target weights as whole shares of about ``total``, at least one for every source."""
-    scale = sum(weights.values()) or 1
-    return {s: max(1, round(total * w / scale)) for s, w in weights.items()}
+def whole_shares(weights: Mapping[str, float], n_slots: int, max_rows: int = TIMETABLE_ROWS) -> dict[str, int]:
+    """Target weights as whole shares, at least one for every source, in the smallest total that is true enough.
+
+    That is the first total with which no source drifts from its weight by more
+    than half a block over ``n_slots`` blocks. Where a timetable of ``max_rows``
+    rows has no room for it, the truest total that fits is taken. More sources
+    than fit there are an error: larger blocks make fewer slots.
+    """
+    if not weights:
+        return {}
+    target = np.array(list(weights.values()), dtype=float)
+    target = target / target.sum() if target.sum() > 0 else np.full(len(target), 1 / len(target))
+    most = max(n_slots, len(target)) if n_slots <= max_rows else max_rows // (2 * len(target) + 1)
+    if most < len(target):
+        raise ValueError(f"{len(target)} sources in {n_slots} blocks need a timetable of over {max_rows} rows; use larger blocks")
+    best, least = None, np.inf
+    step = max(1, 1_000_000 // len(target))
+    for first in range(len(target), most + 1, step):
+        totals = np.arange(first, min(first + step, most + 1))
+        shares = np.maximum(1, np.rint(totals[:, None] * target))
+        drift = np.abs(shares / shares.sum(axis=1, keepdims=True) - target).max(axis=1) * n_slots
+        good = np.flatnonzero(drift <= 0.5)
+        at = good[0] if len(good) else drift.argmin()
+        if drift[at] < least:
+            best, least = shares[at], drift[at]
+        if len(good):
+            break
+    return {source: int(share) for source, share in zip(weights, best)}
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, id_col: str = "doc_id",
                 source_col: str = "source", text_col: str = "text", block_chars: int = BLOCK_CHARS,
-                shares: int = SHARES, temperature: float = TEMPERATURE,
-                carry: list[str] | None = None) -> DataFrame:
+                temperature: float = TEMPERATURE, carry: list[str] | None = None) -> DataFrame:
     """Place every document in a mix that follows the sources' target weights from start to end.
 
     Returns id, ``source``, ``n_chars``, ``block`` (within the source), ``slot``
@@ -125,12 +151,13 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, id_
         targets = {s: max(1, r["chars"]) ** temperature for s, r in sizes.items()}
     else:
         targets = {s: weights.get(s, min(weights.values())) for s in sizes}
-    whole = whole_shares(targets, shares)
+    n_blocks = {s: r["last"] + 1 for s, r in sizes.items()}
+    whole = whole_shares(targets, sum(n_blocks.values()))
     plan = spark.createDataFrame(
-        timetable({s: r["last"] + 1 for s, r in sizes.items()}, whole),
+        timetable(n_blocks, whole),
         "first_turn long, turns long, first_slot long, width long, source string, k long, position long")
     share = spark.createDataFrame(list(whole.items()), "source string, share long")
-    # both tables are bounded by the number of sources and shares, not by the documents
+    # the timetable has at most TIMETABLE_ROWS rows, and the shares one for each source
     turns = (scanned.join(F.broadcast(share), "source")
              .withColumn("turn", F.floor(F.col("block") / F.col("share"))).withColumn("k", F.col("block") % F.col("share")))
     placed = turns.join(F.broadcast(plan), ["source", "k"]).where(

@@ -198,6 +198,21 @@ def test_mix_stays_within_one_block_of_the_targets():
     assert Counter(s for s, _ in slots.values()) == Counter(blocks)
 
 
+@pytest.mark.parametrize("weights", [
+    {"a": 0.6004, "b": 0.3996}, {"a": 2 ** 0.5, "b": 1.0, "c": 0.01}, {"large": 0.3} | {f"s{i}": 0.7 / 5_000 for i in range(5_000)}])
+def test_shares_stay_true_over_the_whole_mix(weights):
+    shares = mixing.whole_shares(weights, 99_900)
+    for source, weight in weights.items():
+        assert abs(shares[source] / sum(shares.values()) - weight / sum(weights.values())) * 99_900 <= 0.5
+
+
+def test_a_timetable_has_a_largest_size():
+    shares = mixing.whole_shares({"a": 2 ** 0.5, "b": 1.0}, 10 ** 9)
+    assert 5 * sum(shares.values()) <= 1.01 * mixing.TIMETABLE_ROWS
+    with pytest.raises(ValueError, match="larger blocks"):
+        mixing.whole_shares({str(i): 1.0 for i in range(2_000)}, 10 ** 9)
+
+
 def test_mix_places_every_document_once(spark, texts):
     found = mixing.mix_sources(docs_of(spark, texts), block_chars=200).collect()
     assert sorted(r["doc_id"] for r in found) == list(range(len(texts)))
