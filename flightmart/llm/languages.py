@@ -9,8 +9,10 @@ by expectation maximisation from the word counts of labelled documents.
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +41,23 @@ def load_pieces(path: str) -> dict[str, int]:
     return {p: i + 1 for i, p in enumerate(pieces)}
 
 
+class Finder:
+    """Finds all occurrences of the vocabulary's pieces in a text, in one pass over it."""
+
+    def __init__(self, pieces: dict[str, int]):
+        self.sizes = np.ones(len(pieces) + 1, dtype=np.int64)
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for piece, number in pieces.items():
+            self.automaton.add_word(piece, number)
+            self.sizes[number] = len(piece)
+        self.automaton.make_automaton()
+
+    def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The position after every piece found, and its number."""
+        found = np.fromiter(itertools.chain.from_iterable(self.automaton.iter(text)), dtype=np.int64).reshape(-1, 2)
+        return found[:, 0] + 1, found[:, 1]
+
+
 class Lattice:
     """All pieces that occur in a list of words, ready for forward and backward passes.
 
@@ -47,26 +66,22 @@ class Lattice:
     at once. Chances are kept as logarithms, so words may have any length.
     """
 
-    def __init__(self, words: list[str], pieces: dict[str, int]):
-        longest = max(map(len, pieces), default=1)
+    def __init__(self, words: list[str], finder: Finder):
         sizes = np.array([len(w) for w in words], dtype=np.int64)
         first = np.cumsum(sizes + 1) - sizes - 1
         self.last, self.n_positions = first + sizes, int((sizes + 1).sum())
-        rows, begins, ends, ids = [], [], [], []
-        for row, word in enumerate(words):
-            for i in range(len(word)):
-                for j in range(i + 1, min(len(word), i + longest) + 1):
-                    piece = pieces.get(word[i:j])
-                    if piece is not None or j == i + 1:  # a letter outside the vocabulary is piece 0
-                        rows.append(row)
-                        begins.append(i)
-                        ends.append(j)
-                        ids.append(piece or 0)
-        rows, begins, ends, ids = (np.array(x, dtype=np.int64) for x in (rows, begins, ends, ids))
-        order = np.argsort(ends, kind="stable")
-        self.rows, self.ids = rows[order], ids[order]
-        self.begins, self.ends = (first[rows] + begins)[order], (first[rows] + ends)[order]
-        steps = np.searchsorted(ends[order], np.arange(1, sizes.max(initial=0) + 2))
+        ends, ids = finder("".join(word + "\n" for word in words))  # a position's number is that of the letter after it
+        alone = np.ones(self.n_positions + 1, dtype=bool)
+        alone[first] = alone[-1] = False
+        alone[ends[finder.sizes[ids] == 1]] = False
+        unknown = np.flatnonzero(alone)  # a letter outside the vocabulary is piece 0
+        ends, ids = np.concatenate([ends, unknown]), np.concatenate([ids, np.zeros_like(unknown)])
+        rows = np.repeat(np.arange(len(words)), sizes + 1)[ends]
+        into = ends - first[rows]
+        order = np.lexsort((ends, into))
+        self.rows, self.ids, self.ends = rows[order], ids[order], ends[order]
+        self.begins = self.ends - finder.sizes[self.ids]
+        steps = np.searchsorted(into[order], np.arange(1, sizes.max(initial=0) + 2))
         self.steps = [slice(a, b) for a, b in zip(steps, steps[1:])]
 
     def forward(self, logs: np.ndarray) -> np.ndarray:
@@ -105,10 +120,10 @@ def learn_pieces(counted: DataFrame, langs: list[str], pieces: dict[str, int], p
     logs = np.full((len(pieces) + 1, len(langs)), -np.log(len(pieces)))
     for _ in range(passes):
         def expect(batches: Iterator[pa.RecordBatch], logs: np.ndarray = logs) -> Iterator[pa.RecordBatch]:
-            used = np.zeros(logs.shape)
+            used, finder = np.zeros(logs.shape), Finder(pieces)
             for batch in batches:
                 owner = np.array([number[lang] for lang in batch.column(0).to_pylist()], dtype=np.int64)
-                lattice = Lattice(batch.column(1).to_pylist(), pieces)
+                lattice = Lattice(batch.column(1).to_pylist(), finder)
                 cells = lattice.ids, owner[lattice.rows]
                 np.add.at(used, cells, lattice.expected(logs[cells], np.asarray(batch.column(2), dtype=float)))
             piece, lang = np.nonzero(used)
@@ -166,7 +181,7 @@ def identify_languages(docs: DataFrame, models: dict[str, np.ndarray], id_col: s
     logs = np.stack([models[lang] for lang in langs], axis=1) if langs else None
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, known = load_pieces(path), {}
+        finder, known = Finder(load_pieces(path)), {}
         for batch in batches:
             words = batch.column(1)
             coded = words.flatten().dictionary_encode()
@@ -176,7 +191,7 @@ def identify_languages(docs: DataFrame, models: dict[str, np.ndarray], id_col: s
             fresh = [w for w in distinct if w not in known]
             for begin in range(0, len(fresh), 20_000):
                 some = fresh[begin:begin + 20_000]
-                known.update(zip(some, Lattice(some, pieces).log_chances(logs)))
+                known.update(zip(some, Lattice(some, finder).log_chances(logs)))
             n = len(words)
             totals = np.zeros((n, len(langs)))
             sizes = np.asarray(words.value_lengths(), dtype=np.int64)

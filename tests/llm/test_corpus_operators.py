@@ -303,7 +303,7 @@ def test_all_documents_are_kept_without_labels_of_both_kinds(spark, texts):
 def test_lattice_sums_all_segmentations():
     pieces = {"a": 1, "b": 2, "ab": 3, "ba": 4}
     chances = np.array([1e-7, 0.4, 0.3, 0.2, 0.1])
-    found = np.exp(languages.Lattice(["aba"], pieces).log_chances(np.log(chances)[:, None]))
+    found = np.exp(languages.Lattice(["aba"], languages.Finder(pieces)).log_chances(np.log(chances)[:, None]))
     assert found[0, 0] == pytest.approx(0.4 * 0.3 * 0.4 + 0.2 * 0.4 + 0.4 * 0.1)
 
 
@@ -322,14 +322,14 @@ def test_expected_pieces_equal_a_sum_over_all_segmentations():
         weights = [np.prod(chances[way]) for way in ways]
         for way, weight in zip(ways, weights):
             np.add.at(wanted, way, n * weight / sum(weights))
-    lattice = languages.Lattice(words, pieces)
+    lattice = languages.Lattice(words, languages.Finder(pieces))
     found = np.bincount(lattice.ids, lattice.expected(np.log(chances)[lattice.ids], counts), 7)
     assert found == pytest.approx(wanted)
 
 
 def test_a_word_of_any_length_is_scored_whole():
     logs = np.log(np.array([[1e-7, 1e-7], [0.9, 0.1], [0.1, 0.9]]))
-    found = languages.Lattice(["a" * 30_000 + "b", "b"], {"a": 1, "b": 2}).log_chances(logs)
+    found = languages.Lattice(["a" * 30_000 + "b", "b"], languages.Finder({"a": 1, "b": 2})).log_chances(logs)
     assert found[0] == pytest.approx([30_000 * np.log(0.9) + np.log(0.1), 30_000 * np.log(0.1) + np.log(0.9)])
 
 
