@@ -6,49 +6,40 @@ A window over each entity's whole history would put an entity holding a third
 of all rows into one task. Instead:
 
 1. repeated (entity, time) pairs are pre-aggregated into counts;
-2. times are split into day buckets, and ``lag`` runs per (entity, day);
-3. the first time of a bucket is compared with the last time of the entity's
-   previous non-empty bucket, found with a window over the small per-bucket
-   table (one row per entity and day);
-4. segment numbers are the count of starts in earlier buckets (again from the
-   per-bucket table) plus a running count within the bucket;
-5. segments are summarised by a grouped aggregate, so a segment that spans
-   days is still one row.
+2. times are split into day buckets, and each (entity, day) is cut into pieces
+   at its own gaps;
+3. an entity's pieces, at most a day divided by the gap for each day, are joined
+   up where one continues the last piece of an earlier day, and numbered.
+
+The events are scanned once; what is sorted by entity alone are only the pieces.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
 def gap_segments(df: DataFrame, entity: str, time: str, gap_seconds: int) -> DataFrame:
     """One row per segment: ``entity``, ``seq`` (1, 2, ...), ``started``, ``ended``, ``n_events``."""
-    points = (df.where(F.col(entity).isNotNull() & F.col(time).isNotNull())
-              .groupBy(entity, time).agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_bucket", F.to_date(F.col(time))))
-    in_bucket = Window.partitionBy(entity, "_bucket").orderBy(time)
-    points = points.withColumn("_prev", F.lag(time).over(in_bucket))
+    gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
 
-    buckets = points.groupBy(entity, "_bucket").agg(F.max(time).alias("_last"))
-    by_bucket = Window.partitionBy(entity).orderBy("_bucket")
-    buckets = buckets.withColumn("_prev_last", F.lag("_last").over(by_bucket)).drop("_last")
+    def starts(previous: Column, window: WindowSpec) -> Column:
+        before = F.lag(previous).over(window)
+        return (before.isNull() | (F.col(time) > before + gap)).cast("int")
 
-    gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
-    points = (points.join(buckets, [entity, "_bucket"])
-              .withColumn("_prev", F.coalesce("_prev", "_prev_last"))
-              .withColumn("_start", (F.col("_prev").isNull()
-                                     | (F.col(time) > F.col("_prev") + gap)).cast("int"))
-              .drop("_prev_last"))
-
-    starts = points.groupBy(entity, "_bucket").agg(F.sum("_start").alias("_starts"))
-    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.withColumn("_before", F.coalesce(F.sum("_starts").over(earlier), F.lit(0))) \
-        .drop("_starts")
-
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = (points.join(starts, [entity, "_bucket"])
-                .withColumn("seq", (F.col("_before") + F.sum("_start").over(running)).cast("int")))
-    return (numbered.groupBy(entity, "seq")
-            .agg(F.min(time).alias("started"), F.max(time).alias("ended"),
+    in_day = Window.partitionBy(entity, "_day").orderBy(time)
+    pieces = (df.where(F.col(entity).isNotNull() & F.col(time).isNotNull())
+              .groupBy(entity, time).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_day", F.to_date(F.col(time)))
+              .withColumn("_start", starts(F.col(time), in_day))
+              .withColumn("_piece", F.sum("_start").over(in_day))
+              .groupBy(entity, "_day", "_piece")
+              .agg(F.min(time).alias(time), F.max(time).alias("_ended"), F.sum("_n").alias("_n")))
+
+    by_entity = Window.partitionBy(entity).orderBy(time)
+    return (pieces.withColumn("_start", starts(F.col("_ended"), by_entity))
+            .withColumn("seq", F.sum("_start").over(by_entity).cast("int"))
+            .groupBy(entity, "seq")
+            .agg(F.min(time).alias("started"), F.max("_ended").alias("ended"),
                  F.sum("_n").cast("bigint").alias("n_events")))

@@ -103,6 +103,19 @@ def test_documents_stream_replay_adds_nothing(spark, sf):
     assert 0 not in counts
 
 
+def test_a_retried_batch_can_be_told_apart_in_a_document_store(spark, sf):
+    run = run_folder(spark, "test")
+    wh, ck, store = Warehouse(spark, f"{run}/wh"), f"{run}/ck", f"{run}/store"
+    for _ in range(2):
+        src = stream_envelopes(spark, "states", sf, file_glob="state_snapshots.parquet")
+        streams.run_to_end(streams.stream_snapshot_documents(wh, src, ck, document_store={"format": "parquet", "path": store}))
+        hadoop_delete(spark, f"{ck}/commits/{last_commit(spark, ck)}")  # as if stopped before the batch was noted as done
+    stored, n = spark.read.parquet(store), wh.read_appended("live_flights").count()
+    latest = stored.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    assert stored.count() == 2 * n > 0
+    assert stored.join(latest, ["batch", "attempt"]).count() == n
+
+
 def test_fan_out_consumers_each_see_every_message(spark, sf):
     from flightmart import runs
     out = {r.consumer: r for r in runs.stream_fan_out(spark, sf).collect()}
