@@ -8,7 +8,7 @@ only together with another of its class. As a class's first token then proves
 nothing, prefixes are extended until the keys cannot all be missed.
 
 Documents with equal sets count once. The documents of a key are not paired as
-rows: they meet in the group of the key's smallest document, its centre. Short
+rows: they meet in the group of one of them, the key's centre. Short
 bit patterns of their tokens, which bound how much two sets differ, first drop
 the documents that cannot have a partner there. The others are compared with
 one centre each, which joins up most groups; only what is still apart then, and
@@ -239,7 +239,7 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     copies if they are equal. Rows with a null id are linked with nothing and have
     a null ``component_id``. An empty table gives an empty result.
     """
-    work = Workspace(docs.sparkSession, "jaccard")
+    work, results = Workspace(docs.sparkSession, "jaccard"), Workspace(docs.sparkSession, "jaccard-results")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sets = shingle_sets(texts, words)
     summary = work.save(sets.mapInArrow(summarise, "doc_id long, n long, set_hash long, set_check long, bits binary, cell long"), "summary")
@@ -249,35 +249,32 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     # a cell that holds several times its share: at most a quarter of the cells, whatever the corpus
     for row in cells.where(F.col("n") > max(50, FREQUENT * total / CELLS)).select("cell").collect():
         frequent[row[0]] = True
-    known = summary.where("cell is null")
     same = ["n", "set_hash", "set_check"]
-    classes = known.where("n > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
+    known = results.save(summary.where("cell is null").select("doc_id", *same), "known")
+    classes = results.save(known.where("n > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first_id")), "classes")
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in itertools.chain.from_iterable(map(in_slices, batches)):
             tokens, sizes = _flat(part.column(1))
             sums = _set_sums(tokens, np.repeat(np.arange(len(sizes)), sizes), len(sizes))
-            ids = np.asarray(part.column(0))
-            order = np.lexsort((ids, sums))
-            first = np.ones(len(order), dtype=bool)
-            first[1:] = sums[order][1:] != sums[order][:-1]
-            copies = np.ones(len(order), dtype=bool)
-            copies[order[first]] = False  # of equal sets in a slice, the smallest id speaks for all
-            sizes_kept = np.where(copies, 0, sizes)
-            owner, key = index_keys(tokens[np.repeat(~copies, sizes)], sizes_kept, frequent, percent)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key.view(np.int64), ids[owner], sums[owner].view(np.int64))],
-                                             names=["key", "id", "set_hash"])
-
-    found = sets.where("doc_id is not null").mapInArrow(keys, "key long, id long, set_hash long")
-    by_key = Window.partitionBy("key").orderBy("set_hash", "id")
+            alone = np.zeros(len(sizes), dtype=bool)
+            alone[np.unique(sums, return_index=True)[1]] = True  # of equal sets in a slice, one speaks for all
+            owner, key = index_keys(tokens[np.repeat(alone, sizes)], np.where(alone, sizes, 0), frequent, percent)
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(sums[owner].view(np.int64))], names=["key", "set_hash"])
+
+    # by far the most rows of all steps, so they name a document by nothing but the hash of its set
+    found = sets.where("doc_id is not null").mapInArrow(keys, "key long, set_hash long")
+    by_key = Window.partitionBy("key").orderBy("set_hash")
     whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shared = found.select("*", F.lag("set_hash").over(by_key).alias("previous"), F.first("set_hash").over(whole).alias("low"),
-                          F.last("set_hash").over(whole).alias("high"), F.min("id").over(whole).alias("centre"))
-    shared = shared.where("low <> high and not (previous <=> set_hash)")
-    # documents that share a key meet in the group of the key's smallest document
-    groups = work.save(shared.select("centre", "id").distinct(), "groups")
+    shared = found.select("set_hash", F.lag("set_hash").over(by_key).alias("previous"), F.first("set_hash").over(whole).alias("low"),
+                          F.last("set_hash").over(whole).alias("high"))
+    # documents that share a key meet in the group of the one with the smallest hash
+    met = work.save(shared.where("low <> high and not (previous <=> set_hash)").select("low", "set_hash").distinct(), "met")
+    work.release()
+    groups = work.save(met.join(classes.select("set_hash", F.col("first_id").alias("id")), "set_hash").join(
+        classes.select(F.col("set_hash").alias("low"), F.col("first_id").alias("centre")), "low").select("centre", "id").distinct(), "groups")
     tasks = max(1, -(-groups.count() // TASK_ROWS))
-    patterns = known.where("n > 0").select(F.col("doc_id").alias("id"), "n", "bits").dropDuplicates(["id"])
+    patterns = summary.where("cell is null and n > 0").select(F.col("doc_id").alias("id"), "n", "bits").dropDuplicates(["id"])
 
     def in_blocks(rows: DataFrame, most_rows: int, most_weight: int, payload: DataFrame) -> GroupedData:
         """Deal groups out to tasks; one over a limit as pairs of blocks, so that any two of its rows meet somewhere.
@@ -337,10 +334,10 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
         a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
-    def token_sets(members: DataFrame, name: str) -> DataFrame:
+    def token_sets(members: DataFrame) -> DataFrame:
+        """(id, tokens) of all members and a few others, which the next join drops."""
         likely = texts.where(members_only(members, "id")(F.col("doc_id")))
-        chosen = likely.join(members.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
-        return work.save(shingle_sets(chosen, words).withColumnRenamed("doc_id", "id").dropDuplicates(["id"]), name)
+        return shingle_sets(likely, words).withColumnRenamed("doc_id", "id").dropDuplicates(["id"])
 
     hopeful = hopeful_rows(groups.withColumn("part", F.col("id")), "hopeful")
     # first each document with one centre; the centre's set goes to every block of its documents
@@ -349,19 +346,19 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     rays = stars.join(blocks, "centre").select("centre", "id", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"))
     hubs = blocks.select("centre", F.col("centre").alias("id"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     near = rays.unionByName(hubs)
-    near_sets = token_sets(near.select("id").distinct(), "near-sets")
-    links = work.save(near.join(near_sets, "id").groupBy(F.pmod(F.xxhash64("centre"), F.lit(tasks)).alias("task"), "block").applyInArrow(
+    links = work.save(near.join(token_sets(near), "id").groupBy(F.pmod(F.xxhash64("centre"), F.lit(tasks)).alias("task"), "block").applyInArrow(
         compare_with_centre, "a long, b long"), "links")
+    work.release()
 
     # then what is still apart: only groups that hold documents of several components
     joined = connected_components(work, links).select(F.col("node").alias("id"), "component")
     parted = hopeful.select("centre", "id").join(joined, "id", "left").select("centre", "id", F.coalesce("component", "id").alias("part"))
     several = parted.groupBy("centre").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("centre")
     apart = hopeful_rows(parted.join(several, "centre"), "apart").drop("direct")
-    apart_sets = token_sets(apart.select("id").distinct(), "apart-sets")
-    sized = apart.join(apart_sets.select("id", F.size("tokens").alias("weight")), "id")
-    more = in_blocks(sized, MATRIX_ROWS, BLOCK_TOKENS, apart_sets).applyInArrow(compare_all, "a long, b long")
-    final = connected_components(work, links.unionByName(more))
+    sized = apart.join(patterns.select("id", F.col("n").alias("weight")), "id")
+    more = in_blocks(sized, MATRIX_ROWS, BLOCK_TOKENS, token_sets(apart)).applyInArrow(compare_all, "a long, b long")
+    final = results.save(connected_components(work, links.unionByName(more)), "components")
+    work.discard()
 
     labelled = classes.join(final, F.col("first_id") == F.col("node"), "left").select(
         *same, F.coalesce("component", "first_id").alias("component_id"))

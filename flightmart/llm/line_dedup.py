@@ -95,8 +95,9 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             batch = batch.where(F.col("doc_id") <= high)
         runs.add(batch)
 
-    dropped = (repeated.join(runs.runs(), KEY).where(F.col("doc_id") != F.col("keeper"))
-               .groupBy("doc_id").agg(F.collect_set("pos").alias("drop")))
+    dropped = Workspace(docs.sparkSession, "line-dedup-results").save(
+        repeated.join(runs.runs(), KEY).where(F.col("doc_id") != F.col("keeper")).groupBy("doc_id").agg(F.collect_set("pos").alias("drop")), "dropped")
+    work.discard()
     everything = source.join(dropped, "doc_id", "left").withColumn("lines", lines_of(F.col("text")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("drop"))
     return everything.select(

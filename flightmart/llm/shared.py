@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 
 import numpy as np
@@ -21,7 +22,8 @@ class Workspace:
     """Intermediate tables of one run, in a new folder below the session's shared checkpoint folder.
 
     A written table cuts the lineage: losing an executor costs the tasks it was
-    running, not the steps before. ``discard`` removes tables this run wrote.
+    running, not the steps before. ``discard`` removes the tables this run wrote,
+    ``release`` the shuffles of steps that are over.
     """
 
     def __init__(self, spark: SparkSession, label: str):
@@ -39,6 +41,12 @@ class Workspace:
             folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(conf).delete(folder, True)
         self._made = []
+        self.release()
+
+    def release(self) -> None:
+        """Let Spark delete shuffle files that no plan needs any more; it does so only after the driver's garbage is collected."""
+        gc.collect()
+        self.spark._jvm.System.gc()
 
 
 def members_only(members: DataFrame, column: str) -> Callable[[Column], Column]:

@@ -1,8 +1,13 @@
 """The pipeline's stages on rows with null and repeated ids. All texts here are made up for the tests."""
 
+import hashlib
+import uuid
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from flightmart.llm import shared
 from flightmart.llm.shared import Workspace
 
 DOCS = "doc_id long, text string, source string, n_chars long"
@@ -51,3 +56,17 @@ def test_stages_take_empty_tables(spark):
     for stage in (corpus_pipeline.drop_shared_lines, corpus_pipeline.drop_near_copies, corpus_pipeline.order_by_mix, corpus_pipeline.pack):
         written = Workspace(spark, "test").save(none, "documents")
         assert stage(spark, written, "").isEmpty()
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_near_copies, corpus_pipeline.order_by_mix, corpus_pipeline.drop_shared_lines])
+def test_stages_leave_no_second_copy_of_the_documents(spark, tmp_path, monkeypatch, stage):
+    monkeypatch.setattr(shared, "run_folder", lambda spark, label: str(tmp_path / "runs" / f"{label}-{uuid.uuid4().hex}"))
+    line = "This line stands in very many documents of the corpus."
+    texts = [f"{line}\n" + " ".join(hashlib.sha256(f"{i // 2} {k}".encode()).hexdigest() for k in range(80)) for i in range(400)]
+    made_up(spark, [(i, text + " end" * (i % 2), "s") for i, text in enumerate(texts)]).write.parquet(str(tmp_path / "documents"))
+    stage(spark, spark.read.parquet(str(tmp_path / "documents")), "").write.parquet(str(tmp_path / "result"))
+
+    def size(folder):
+        return sum(p.stat().st_size for p in (tmp_path / folder).rglob("*.parquet") if p.is_file())
+
+    assert size("result") > 0 and size("runs") < size("documents") / 4
