@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightmart.llm import (chat_windows, encoders, fingerprints, jaccard_join, languages, line_dedup, mixing, neighbours,
-                            packing, quality_rules, token_counts)
+                            packing, quality_rules, shared, token_counts)
 from flightmart.llm.shared import Workspace, ordered_scan
 
 DOCS = "doc_id long, text string, source string, rank int, score double"
@@ -281,6 +281,23 @@ def test_neighbours_equal_brute_force(spark):
         assert ids == np.lexsort((np.arange(700), away))[:10].tolist()
 
 
+def test_long_vectors_are_searched_in_parts_and_no_tree_is_stored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shared, "run_folder", lambda spark, label: str(tmp_path / label))
+    for name, numbers in (("SHARD_NUMBERS", 200_000), ("BLOCK_NUMBERS", 40_000)):
+        monkeypatch.setattr(neighbours, name, numbers)
+    vectors = np.random.default_rng(5).normal(size=(900, 600)) * 10.0 ** np.arange(900)[:, None] ** 0.2
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = defaultdict(list)
+    for r in neighbours.nearest_neighbours(df, df.where("vec_id % 3 = 0"), k=4).orderBy("rank").collect():
+        found[r["query_id"]].append((r["vec_id"], r["score"]))
+    assert len(found) == 300
+    for q, near in found.items():
+        away = np.sqrt(((vectors - vectors[q]) ** 2).sum(axis=1))
+        away[q] = np.inf
+        assert near == [(i, pytest.approx(away[i], rel=1e-12)) for i in np.argsort(away)[:4].tolist()]
+    assert not list(tmp_path.iterdir())
+
+
 def test_quality_and_language_on_held_out_documents(spark, sf):
     docs, labels = (spark.read.parquet(f"{sf}/{t}.parquet") for t in ("documents", "labels"))
     judged = quality_rules.score_quality(docs, labels).where("held_out").join(labels, "doc_id")
