@@ -84,12 +84,21 @@ def bit_patterns(tokens: np.ndarray, sizes: np.ndarray) -> list[bytes]:
 
 def possible_partners(patterns: list[bytes], sizes: np.ndarray, groups: np.ndarray, percent: int) -> Iterator[np.ndarray]:
     """For each set, which sets of other groups could be similar enough, judging by their sizes and bit patterns."""
-    least = min(map(len, patterns))
-    folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(p, dtype=np.uint64).reshape(-1, least // 8), axis=0) for p in patterns])
+    lengths = np.array([len(p) for p in patterns])
+    folded = {length: np.zeros((len(patterns), length // 8), dtype=np.uint64) for length in np.unique(lengths).tolist()}
+    for length, table in folded.items():
+        for i in np.flatnonzero(lengths >= length):
+            table[i] = np.bitwise_xor.reduce(np.frombuffer(patterns[i], dtype=np.uint64).reshape(-1, length // 8), axis=0)
     for i in range(len(patterns)):
-        apart = np.bitwise_count(folded ^ folded[i]).sum(axis=1, dtype=np.int64)
-        apart = np.maximum(apart, np.abs(sizes - sizes[i]))
-        yield (apart * (100 + percent) <= (sizes + sizes[i]) * (100 - percent)) & (groups != groups[i])
+        most = (sizes + sizes[i]) * (100 - percent)
+        possible = (np.abs(sizes - sizes[i]) * (100 + percent) <= most) & (groups != groups[i])
+        # two patterns are compared at the length of the shorter one; folded further, large sets would all look alike
+        shorter = np.minimum(lengths, lengths[i])
+        for length, table in folded.items():
+            at = np.flatnonzero(possible & (shorter == length))
+            if len(at):
+                possible[at] = np.bitwise_count(table[at] ^ table[i]).sum(axis=1, dtype=np.int64) * (100 + percent) <= most[at]
+        yield possible
 
 
 def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,15 +158,18 @@ def index_keys(tokens: np.ndarray, sizes: np.ndarray, frequent: np.ndarray, perc
 def prefix_keys(tokens: np.ndarray, sizes: np.ndarray, classes: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of sets that deal their frequent tokens into the given numbers of classes.
 
+    ``frequent`` says for each cell how far it lies above the limit for frequent
+    tokens. The rarest tokens come first, so that a phrase known from elsewhere is
+    seldom a key, also where it stays below the limit.
     A prefix ends when its keys outnumber the tokens a similar set may lack: a
     rare token counts one, a frequent one counts if its class came up before.
     Sets too small for that use single tokens throughout; sizes near the limit
     use both ways, because their partners may be on either side of it.
     """
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    often = frequent[(tokens % np.uint64(CELLS)).astype(np.int64)]
-    order = np.lexsort((tokens, often, owner))
-    tokens, often = tokens[order], often[order]
+    excess = frequent[(tokens % np.uint64(CELLS)).astype(np.int64)]
+    order = np.lexsort((tokens, excess, owner))
+    tokens, often = tokens[order], excess[order] > 0
     begins = np.repeat(np.cumsum(sizes) - sizes, sizes)
     lacking = (sizes - needed(sizes, percent))[owner]
     least = -(-(CLASSES + 1) * 100 // percent)
@@ -244,11 +256,11 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     sets = shingle_sets(texts, words)
     summary = work.save(sets.mapInArrow(summarise, "doc_id long, n long, set_hash long, set_check long, bits binary, cell long"), "summary")
     cells = summary.where("cell is not null").groupBy("cell").agg(F.sum("n").alias("n"))
-    total = cells.agg(F.sum("n")).first()[0] or 0
-    frequent = np.zeros(CELLS, dtype=bool)
-    # a cell that holds several times its share: at most a quarter of the cells, whatever the corpus
-    for row in cells.where(F.col("n") > max(50, FREQUENT * total / CELLS)).select("cell").collect():
-        frequent[row[0]] = True
+    counted = cells.toArrow()  # a row for each cell, whatever the corpus
+    counts = np.zeros(CELLS)
+    counts[counted.column("cell").to_numpy()] = counted.column("n").to_numpy()
+    # frequent is a cell that holds several times its share: at most a quarter of them
+    frequent = (counts - max(50, FREQUENT * counts.mean())).astype(np.float32)
     same = ["n", "set_hash", "set_check"]
     known = results.save(summary.where("cell is null").select("doc_id", *same), "known")
     classes = results.save(known.where("n > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first_id")), "classes")

@@ -142,6 +142,24 @@ def test_bit_patterns_never_rule_out_a_similar_pair():
             assert size < 40 or not possible[0][2]
 
 
+def test_a_small_set_does_not_make_large_ones_look_alike():
+    rng = np.random.default_rng(4)
+    sizes = np.array([150, 1000, 1000, 990])
+    small, large, other = (rng.integers(0, 2**63, size, dtype=np.uint64) for size in sizes[:3])
+    patterns = jaccard_join.bit_patterns(np.concatenate([small, large, other, large[:990]]), sizes)
+    possible = np.stack(list(jaccard_join.possible_partners(patterns, sizes, np.arange(4), 80)))
+    assert np.argwhere(possible).tolist() == [[1, 3], [3, 1]]
+
+
+def test_phrases_known_from_elsewhere_are_no_keys_while_there_are_rarer_ones():
+    rng = np.random.default_rng(5)
+    phrases, *own = (rng.integers(0, 2**63, size, dtype=np.uint64) for size in (100, 200, 200))
+    above = np.full(jaccard_join.CELLS, -300, dtype=np.float32)  # all below the limit for frequent tokens
+    above[(phrases % np.uint64(jaccard_join.CELLS)).astype(np.int64)] = -10
+    owner, key = jaccard_join.index_keys(np.concatenate([own[0], phrases, own[1], phrases]), np.array([300, 300]), above, 80)
+    assert set(owner) == {0, 1} and not set(key[owner == 0]) & set(key[owner == 1])
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_index_keys_never_miss_a_similar_pair(percent):
     rng = np.random.default_rng(1)
