@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.llm.shared import ASCII_SPACE, Workspace, lower_ascii, wide_hash
+from flightmart.llm.shared import ASCII_SPACE, Workspace, lower_ascii, mark_members, wide_hash
 from flightmart.sources.feeds import read_table
 
 KEY = ["h1", "h2"]
@@ -79,10 +79,13 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         source.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("pos", "line"))
         .select("doc_id", "pos", line.alias("key")).where(F.char_length("key") >= min_chars)
         .select("doc_id", "pos", *wide_hash(F.col("key"))), "lines")
-    # written first, so that the join below reads two plain shuffles and a line in very many documents can be split up
-    shared = work.save((lines.groupBy(*KEY, "doc_id").agg(F.lit(1).alias("one")).groupBy(*KEY).agg(F.count("one").alias("n_docs"))
+    # Most lines occur once: those that occur too seldom go first, then documents are counted for the others.
+    # Each list is written first, so that the joins read two plain shuffles and a line in very many documents can be split up.
+    often = work.save(lines.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_docs).select(*KEY), "often")
+    candidates = work.save(lines.join(often, KEY, "left_semi"), "candidates")
+    shared = work.save((candidates.groupBy(*KEY, "doc_id").agg(F.lit(1).alias("one")).groupBy(*KEY).agg(F.count("one").alias("n_docs"))
               .where(F.col("n_docs") >= min_docs).select(*KEY)), "shared")
-    repeated = work.save(lines.join(shared, KEY, "left_semi"), "repeated")
+    repeated = work.save(candidates.join(shared, KEY, "left_semi"), "repeated")
 
     runs = LineRuns(work, fanout)
     cuts = repeated.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)], 1000)).first()[0] or []
@@ -98,7 +101,10 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     dropped = Workspace(docs.sparkSession, "line-dedup-results").save(
         repeated.join(runs.runs(), KEY).where(F.col("doc_id") != F.col("keeper")).groupBy("doc_id").agg(F.collect_set("pos").alias("drop")), "dropped")
     work.discard()
-    everything = source.join(dropped, "doc_id", "left").withColumn("lines", lines_of(F.col("text")))
+    # only documents that may lose lines take part in the join; the other texts stay where they are
+    marked = mark_members(source, dropped, "doc_id", "doubtful")
+    everything = marked.where(~F.col("doubtful")).withColumn("drop", F.lit(None).cast("array<int>")).unionByName(
+        marked.where("doubtful").join(dropped, "doc_id", "left")).withColumn("lines", lines_of(F.col("text")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("drop"))
     return everything.select(
         F.col("doc_id").alias(id_col), F.size("lines").cast("long").alias("n_lines"),

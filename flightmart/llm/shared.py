@@ -49,19 +49,34 @@ class Workspace:
         self.spark._jvm.System.gc()
 
 
+def _slot(value: Column) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(MEMBER_BITS)) + 1  # Spark's bitmaps count from 1
+
+
+def _member_pages(members: DataFrame, column: str) -> DataFrame:
+    """(page, bits): a table of 2^24 bits in which the ids in ``members`` are marked."""
+    marked = members.where(F.col(column).isNotNull()).select(_slot(F.col(column)).alias("slot"))
+    return marked.groupBy(F.expr("bitmap_bucket_number(slot)").alias("page")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits"))
+
+
+def mark_members(df: DataFrame, members: DataFrame, column: str, mark: str) -> DataFrame:
+    """Add the column ``mark``, which is true where ``members_only`` holds, without Python on the executors."""
+    at = _slot(F.col(column)) - 1
+    pages = _member_pages(members, column).select((F.col("page") - 1).alias("_page"), F.col("bits").alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(at % PAGE_BITS, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    listed = F.col(column).isNotNull() & (F.getbit(byte, (at % 8).cast("int")) == 1)
+    return df.join(F.broadcast(pages), F.floor(at / PAGE_BITS) == F.col("_page"), "left").select(
+        *df.columns, F.coalesce(listed, F.lit(False)).alias(mark))
+
+
 def members_only(members: DataFrame, column: str) -> Callable[[Column], Column]:
     """A condition that every id in ``members`` meets and most others don't, to thin out a large table before joining it.
 
     Ids are marked in a table of 2^24 bits, two megabytes whatever their number;
     the more there are, the more others pass. Null ids never do.
     """
-    def slot(value: Column) -> Column:
-        return F.pmod(F.xxhash64(value), F.lit(MEMBER_BITS)) + 1  # Spark's bitmaps count from 1
-
-    marked = members.where(F.col(column).isNotNull()).select(slot(F.col(column)).alias("slot"))
-    pages = marked.groupBy(F.expr("bitmap_bucket_number(slot)").alias("page")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits"))
     table = np.zeros((MEMBER_BITS // PAGE_BITS, PAGE_BITS // 8), dtype=np.uint8)
-    for page, bits in pages.collect():
+    for page, bits in _member_pages(members, column).collect():
         table[page - 1] = np.frombuffer(bits, dtype=np.uint8)
     table = table.ravel()
 
@@ -70,7 +85,7 @@ def members_only(members: DataFrame, column: str) -> Callable[[Column], Column]:
         at = slots.to_numpy() - 1
         return pd.Series((table[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
 
-    return lambda value: value.isNotNull() & listed(slot(F.coalesce(value, F.lit(0))))
+    return lambda value: value.isNotNull() & listed(_slot(value))
 
 
 def lower_ascii(text: Column) -> Column:

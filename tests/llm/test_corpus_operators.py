@@ -68,6 +68,21 @@ def test_line_dedup_keeps_the_copy_of_the_largest_id(spark, texts):
     assert sum(r["n_dropped"] for r in found.values()) >= 6
 
 
+def test_texts_without_shared_lines_stay_where_they_are(spark):
+    """Only texts that lose lines are moved to meet the list of those lines; the texts are made up."""
+    line = "This line stands in very many documents of the corpus."
+    order = [(i * 37) % 100 for i in range(100)]
+    docs = spark.createDataFrame([(i, f"own text {i}" + f"\n{line}" * (i % 10 == 0)) for i in order], "doc_id long, text string").coalesce(1)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = line_dedup.dedup_lines(docs).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [r["doc_id"] for r in found if r["doc_id"] % 10] == [i for i in order if i % 10]
+    assert {r["doc_id"]: r["n_dropped"] for r in found} == {i: int(i % 10 == 0 and i != 90) for i in order}
+
+
 @pytest.mark.parametrize("words,percent", [(3, 90), (5, 80)])
 def test_similarity_join_equals_brute_force(spark, texts, words, percent):
     rng = random.Random(9)
